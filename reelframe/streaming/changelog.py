@@ -1,0 +1,57 @@
+"""Batch-numbered output folders for streaming jobs.
+
+A micro-batch writes its rows to ``<base>/batch_id=<n>`` with overwrite, so
+a batch replayed after a failure replaces its own earlier attempt instead of
+adding to it.  Readers see every batch as one table with a ``batch_id``
+column (partition discovery), which makes two reads cheap:
+
+* all rows of batches before n (for "was this key seen before?" checks);
+* the newest row per key (for update-mode aggregates, where each batch
+  writes only the keys it changed).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch_id={batch_id}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
+    """Every written batch as one table with a batch_id column; None before the first batch."""
+    if not _exists(spark, base):
+        return None
+    try:
+        return spark.read.option("basePath", base).parquet(base)
+    except AnalysisException:
+        # Only empty batches so far: no file to take a schema from.
+        return None
+
+
+def read_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches numbered below batch_id (the folder filter prunes the rest)."""
+    df = read_batches(spark, base)
+    return None if df is None else df.filter(F.col("batch_id") < batch_id)
+
+
+def newest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the highest batch_id per key, without the batch_id column.
+
+    A max over a struct inside a hash aggregation, so a key changed in every
+    batch is combined map-side.
+    """
+    rest = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in rest]))
+    return changes.groupBy(*keys).agg(best.alias("_n")).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in rest])
