@@ -14,8 +14,22 @@ from pyspark.sql import functions as F
 # that the catalogue's cleaning strips from both ends of a value.
 WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
-# The same set as a Java regular-expression character class, for collapsing runs.
-WHITESPACE_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]"
+
+
+def _class_of(chars: str) -> str:
+    """A Java regex character class for chars, consecutive code points merged into ranges."""
+    points = sorted(map(ord, chars))
+    ranges, start = [], points[0]
+    for prev, cur in zip(points, points[1:] + [None]):
+        if cur != prev + 1:
+            ranges.append(f"\\u{start:04x}" if start == prev else f"\\u{start:04x}-\\u{prev:04x}")
+            start = cur
+    return "[" + "".join(ranges) + "]"
+
+
+# The same set as a Java regular-expression character class, for splitting and
+# collapsing runs.
+WHITESPACE_CLASS = _class_of(WHITESPACE)
 
 # The same set written for DuckDB's trim(x, characters), used by the SQL checks.
 WHITESPACE_SQL = "".join(ch if ch != "'" else "''" for ch in WHITESPACE)
@@ -39,11 +53,11 @@ def first_int(c: Column, pattern: str) -> Column:
 def items(c: Column) -> Column:
     """Split on every comma and strip each item; order, repeats and empty items stay.
 
-    Stripping the whole text and then splitting on commas together with the
-    white space around them gives the same items as stripping each piece, and
-    keeps the projection inside generated code (a lambda would not).
+    A literal split plus a per-item trim measured faster than one regex split
+    on white-space-padded commas, even though the lambda is evaluated outside
+    generated code.
     """
-    return F.split(strip(c), WHITESPACE_CLASS + "*," + WHITESPACE_CLASS + "*", -1)
+    return F.transform(F.split(c, ",", -1), strip)
 
 
 def whole_int(c: Column) -> Column:

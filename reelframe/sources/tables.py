@@ -31,7 +31,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FILM_RECORDS)
+    """The raw film records, spread over the cluster's cores when they arrive in few splits."""
+    return spread(read_table(spark, tables_dir, FILM_RECORDS), "record_id")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when its scan yields fewer splits than there are cores.
+
+    A small table, or one stored as a single row group, is read by one task,
+    which would then run all of the cleaning alone.  A large table already
+    arrives in many splits and is returned unchanged, so this never adds a
+    shuffle at scale.  Partitioning by record_id also serves the per-record
+    deduplication that many jobs start with.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def state_dictionary(labels: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS) -> dict[str, str] | None:
