@@ -109,6 +109,12 @@ def longest_series_top_k(raw: DataFrame, k: int = 10) -> DataFrame:
         "link", "FilmName", "EpisodeCount", "series_rank")
 
 
+def current_condition_counts(raw: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+    """Current films (one per link) per series flag and lifecycle condition."""
+    return (current_catalogue(raw, labels).groupBy("IsMovies", "Condition")
+            .agg(F.count(F.lit(1)).alias("films")))
+
+
 def _pairs_sorted(arr: F.Column) -> F.Column:
     """All (x, y) with x before y in an array, as structs a, b."""
     return F.flatten(F.transform(arr, lambda x, i: F.transform(
@@ -286,6 +292,9 @@ CATALOGUE_UPSERT_BY_LINK_SQL = _CURRENT + """
 SELECT LinkFilm AS link, record_id, scraped_at, FilmName, IsMovies, ReleaseYear, Status, EpisodeCount,
        Condition, Genres, Director, Actors, Rating FROM cur"""
 
+CURRENT_CONDITION_COUNTS_SQL = _CURRENT + """
+SELECT IsMovies, Condition, count(*) AS films FROM cur GROUP BY 1, 2"""
+
 LONGEST_SERIES_TOP_K_SQL = _CURRENT + """
 SELECT link, FilmName, EpisodeCount, series_rank FROM (
   SELECT LinkFilm AS link, FilmName, EpisodeCount,

@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-7, max_iterations: int = 500, check_every: int = 5) -> DataFrame:
+             tolerance: float = 1e-6, max_iterations: int = 500, check_every: int = 5) -> DataFrame:
     """Weighted PageRank with the mass of edgeless nodes spread evenly.
 
     p(v) = (1 - d)/N + d * (sum_u p(u) w(u,v) / W(u) + D/N), where W(u) is
@@ -60,7 +60,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     the driver tracks without touching the data.  Every ``check_every``
     iterations the ranks are checkpointed and the largest relative change of
     any node since the previous check is measured; iteration stops below
-    ``tolerance``.
+    ``tolerance``.  The remaining error is then at most about
+    tolerance / (1 - damping**check_every), about 2e-6 relative by default.
     """
     n = nodes.count()
     if n == 0:

@@ -245,6 +245,27 @@ def rank_by_histogram(df: DataFrame, group: list[str], value: str, k: int, rank_
     return df.join(cut, [*group, value], "inner")
 
 
+def director_career_span(clean: DataFrame) -> DataFrame:
+    """First and last known release year and titled record count per director string."""
+    return (clean.filter(F.col("Director").isNotNull())
+            .groupBy("Director")
+            .agg(F.min("ReleaseYear").alias("first_year"), F.max("ReleaseYear").alias("last_year"),
+                 F.count("FilmName").alias("films")))
+
+
+def genre_rating_trend(clean: DataFrame) -> DataFrame:
+    """Known ratings per (genre occurrence, release year): how many and their mean.
+
+    Rows without a year are left out; a genre repeated in one list counts
+    once per entry, as in the other genre reports.
+    """
+    r = F.when(~F.isnan("Rating"), F.col("Rating"))
+    return (clean.filter(F.col("ReleaseYear").isNotNull())
+            .select(F.explode("Genres").alias("Genres"), "ReleaseYear", r.alias("r"))
+            .groupBy("Genres", "ReleaseYear")
+            .agg(F.count("r").alias("rated"), F.avg(F.col("r").cast("double")).alias("avg_rating")))
+
+
 def cleaning_quality_summary(clean: DataFrame) -> DataFrame:
     """Non-null count of every clean column next to the total row count."""
     from reelframe.operators.clean import CLEAN_COLUMNS
@@ -357,6 +378,16 @@ SELECT Genres, Actors, films, CAST(actor_rank AS INTEGER) AS actor_rank FROM (
   SELECT *, rank() OVER (PARTITION BY Genres ORDER BY films DESC) AS actor_rank FROM p)
 WHERE actor_rank <= 10"""
 
+DIRECTOR_CAREER_SPAN_SQL = _CLEAN + """
+SELECT Director, min(ReleaseYear) AS first_year, max(ReleaseYear) AS last_year, count(FilmName) AS films
+FROM clean WHERE Director IS NOT NULL GROUP BY Director"""
+
+GENRE_RATING_TREND_SQL = _CLEAN + """
+SELECT g AS Genres, ReleaseYear, count(r) AS rated, avg(CAST(r AS DOUBLE)) AS avg_rating
+FROM (SELECT unnest(Genres) AS g, ReleaseYear, CASE WHEN NOT isnan(Rating) THEN Rating END AS r
+      FROM clean WHERE ReleaseYear IS NOT NULL)
+GROUP BY 1, 2"""
+
 CLEANING_QUALITY_SUMMARY_SQL = _CLEAN + """
 SELECT column_name, non_null, total FROM (
   SELECT count(*) AS total,

@@ -8,7 +8,8 @@ Steps, as one run over a landed-JSON table:
    earlier copy (latest landed_at, then larger doc_id);
 3. read the eleven fixed-schema fields and clean them; the clean table is
    persisted because every later step reads it;
-4. write the clean table as JSON Lines;
+4. write the clean table as JSON Lines (the published copy) and as Parquet
+   with its file_name and item_index (what the job returns);
 5. compute the ten sorted reports and write eleven bulk-load folders
    ('recruit' for the clean table, one per report).
 
@@ -55,6 +56,7 @@ def run_batch_job(landed: DataFrame, output_dir: str) -> DataFrame:
         (parsed.filter(~F.col("p.valid")).select("doc_id", "file_name", "item_index")
          .write.mode("overwrite").parquet(f"{base}/quarantine"))
         clean = clean_from_landed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+        clean.select(*BATCH_COLUMNS).write.mode("overwrite").parquet(f"{base}/clean_table")
         S.sink_json(clean, f"{base}/clean_films")
         recruit = clean.select(S.with_document_id(clean, ["file_name", "item_index"]).alias("doc_id"),
                                S.json_document(clean, CLEAN_COLUMNS).alias("doc"))
@@ -63,7 +65,7 @@ def run_batch_job(landed: DataFrame, output_dir: str) -> DataFrame:
         if clean is not None:
             clean.unpersist()
         parsed.unpersist()
-    return clean_from_landed(RJ.parse_landed(landed)).select(*BATCH_COLUMNS)
+    return landed.sparkSession.read.parquet(f"{base}/clean_table")
 
 
 def catalogue_batch_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

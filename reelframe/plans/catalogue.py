@@ -27,6 +27,10 @@ def catalogue_upsert_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CAT.catalogue_upsert_by_link(film_records(spark, tables_dir))
 
 
+def current_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CAT.current_condition_counts(film_records(spark, tables_dir), _labels(spark, tables_dir))
+
+
 def longest_series_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CAT.longest_series_top_k(film_records(spark, tables_dir))
 

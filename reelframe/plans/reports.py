@@ -160,5 +160,13 @@ def yearly_genre_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.yearly_genre_share(clean_table(spark, tables_dir))
 
 
+def director_career_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.director_career_span(clean_table(spark, tables_dir))
+
+
+def genre_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.genre_rating_trend(clean_table(spark, tables_dir))
+
+
 def cleaning_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.cleaning_quality_summary(clean_table(spark, tables_dir))

@@ -13,6 +13,7 @@ from reelframe.plans import catalogue as P
 
 SQL_CHECKS = [
     ("catalogue_upsert_by_link", CAT.CATALOGUE_UPSERT_BY_LINK_SQL),
+    ("current_condition_counts", CAT.CURRENT_CONDITION_COUNTS_SQL),
     ("longest_series_top_k", CAT.LONGEST_SERIES_TOP_K_SQL),
     ("genre_cooccurrence", CAT.GENRE_COOCCURRENCE_SQL),
     ("director_actor_links", CAT.DIRECTOR_ACTOR_LINKS_SQL),

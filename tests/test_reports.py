@@ -31,6 +31,8 @@ UNORDERED = [
     ("yearly_genre_share", R.YEARLY_GENRE_SHARE_SQL),
     ("top_actors_per_genre", R.TOP_ACTORS_PER_GENRE_SQL),
     ("cleaning_quality_summary", R.CLEANING_QUALITY_SUMMARY_SQL),
+    ("director_career_span", R.DIRECTOR_CAREER_SPAN_SQL),
+    ("genre_rating_trend", R.GENRE_RATING_TREND_SQL),
 ]
 
 
