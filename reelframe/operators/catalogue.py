@@ -14,7 +14,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.text import first_int
 from reelframe.operators.clean import CLEAN_FILMS_SQL as _CLEAN_SQL
 from reelframe.operators.clean import RAW_COLUMNS, TRACKED_COLUMNS, clean_films
 from reelframe.operators.sequence import with_neighbour, with_running_number
@@ -256,10 +255,16 @@ def completion_transitions(clean_with_times: DataFrame) -> DataFrame:
             .groupBy("link", "first_ongoing_at").agg(F.min("scraped_at").alias("completed_at")))
 
 
+def first_fitting_int(text: F.Column) -> F.Column:
+    """The first run of ASCII digits that fits in a 32-bit integer, else null."""
+    runs = F.transform(F.regexp_extract_all(text, F.lit("[0-9]+"), 0), lambda r: r.try_cast("int"))
+    return F.get(F.filter(runs, lambda n: n.isNotNull()), 0)
+
+
 def series_progress_snapshots(raw: DataFrame) -> DataFrame:
     """Highest aired episode and latest scrape time per (link, crawl)."""
     recs = raw.select("record_id", "link", "crawl_id", "scraped_at", "progress").dropDuplicates(["record_id"])
-    aired = first_int(F.col("progress"), "[0-9]+")
+    aired = first_fitting_int(F.col("progress"))
     return (recs.select("link", "crawl_id", "scraped_at", aired.alias("aired"))
             .filter(F.col("aired").isNotNull())
             .groupBy("link", "crawl_id")
@@ -355,7 +360,9 @@ GROUP BY 1, 2"""
 
 SERIES_PROGRESS_SNAPSHOTS_SQL = """
 WITH r AS (SELECT DISTINCT record_id, link, crawl_id, scraped_at,
-                  TRY_CAST(regexp_extract(progress, '[0-9]+') AS INTEGER) AS a FROM film_records)
+                  list_filter(list_transform(regexp_extract_all(progress, '[0-9]+'),
+                                             lambda x: TRY_CAST(x AS INTEGER)),
+                              lambda x: x IS NOT NULL)[1] AS a FROM film_records)
 SELECT link, crawl_id, max(scraped_at) AS seen_at, max(a) AS aired FROM r WHERE a IS NOT NULL GROUP BY 1, 2"""
 
 NEW_EPISODE_EVENTS_SQL = "WITH s AS (" + SERIES_PROGRESS_SNAPSHOTS_SQL + """)
