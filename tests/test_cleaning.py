@@ -13,7 +13,7 @@ from reelframe.operators import reports as R
 from reelframe.operators.catalogue import first_fitting_int
 from reelframe.operators.clean import clean_films
 
-NBSP = " "
+NBSP = "\u00a0"
 NFD_SERIES = unicodedata.normalize("NFD", "Phim bộ")
 
 
@@ -57,7 +57,7 @@ def test_genre_list(spark):
 
 
 def test_director_name(spark):
-    assert _one(spark, C.director_name, ["Đang cập nhật", " Đang cập nhật ", "N/A", "A, B", None, "\tX　"]) == \
+    assert _one(spark, C.director_name, ["Đang cập nhật", " Đang cập nhật ", "N/A", "A, B", None, "\tX\u3000"]) == \
         ["Updating", "Đang cập nhật", "N/A", "A, B", None, "X"]
 
 
