@@ -132,3 +132,41 @@ def read_bulk_documents(spark: SparkSession, base_path: str, names: Sequence[str
             F.lit(name).alias("index_name"), F.col("value").alias("doc"))
         out = docs if out is None else out.unionByName(docs)
     return out
+
+
+# Spark data source name of the public Elasticsearch connector (elasticsearch-spark).
+SEARCH_ENGINE_FORMAT = "org.elasticsearch.spark.sql"
+
+
+def documents_with_id(docs: DataFrame) -> DataFrame:
+    """(doc_id, doc) as one JSON text per row with the id added as field doc_id.
+
+    Ids made by this module are hex digests or digits and dashes, so they
+    need no escaping.
+    """
+    body = F.expr("substr(doc, 1, length(doc) - 1)")
+    sep = F.when(F.col("doc") == F.lit("{}"), F.lit("")).otherwise(F.lit(","))
+    return docs.select(F.concat(body, sep, F.lit('"doc_id":"'), F.col("doc_id"), F.lit('"}')).alias("value"))
+
+
+def index_into_search_engine(indices: Mapping[str, DataFrame], options: Mapping[str, str]) -> None:
+    """Load each (doc_id, doc) frame into the index of its name through the connector.
+
+    Needs the connector on the classpath and a reachable cluster (``options``
+    holds es.nodes, es.port and the like).  The doc_id field becomes the
+    document id, so a rerun overwrites documents instead of adding
+    duplicates.  Every index is attempted; then one error names all failed
+    indices.  The bulk-load folders of write_search_indices hold the same
+    documents for loading without the connector.
+    """
+    failed = {}
+    for name, docs in indices.items():
+        try:
+            (documents_with_id(docs).write.format(SEARCH_ENGINE_FORMAT).options(**options)
+             .option("es.resource", name).option("es.input.json", "true")
+             .option("es.mapping.id", "doc_id").mode("append").save())
+        except Exception as exc:  # any failure of one index must not stop the others
+            failed[name] = exc
+    if failed:
+        raise RuntimeError("search engine load failed for: " + ", ".join(sorted(failed))) from next(
+            iter(failed.values()))

@@ -198,3 +198,16 @@ def test_batch_job_keeps_latest_copy(spark, scratch):
     assert set(got) == {0, 2}
     assert got[0].FilmName == "New" and got[0].IsMovies == 1 and math.isclose(got[0].Rating, 8.5)
     assert got[2].FilmName is None and got[2].IsMovies == 0 and got[2].Condition == "Unknown"
+
+
+def test_documents_with_id(spark):
+    docs = spark.createDataFrame([("1-1", '{"a":1,"b":"x"}'), ("ab", "{}")], "doc_id string, doc string")
+    got = [json.loads(r.value) for r in S.documents_with_id(docs).collect()]
+    assert got == [{"a": 1, "b": "x", "doc_id": "1-1"}, {"doc_id": "ab"}]
+
+
+def test_search_engine_load_names_every_failed_index(spark):
+    # No connector is installed here, so every index fails and all are named.
+    docs = spark.createDataFrame([("1", "{}")], "doc_id string, doc string")
+    with pytest.raises(RuntimeError, match="first, second"):
+        S.index_into_search_engine({"first": docs, "second": docs}, {"es.nodes": "localhost"})

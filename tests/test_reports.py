@@ -78,3 +78,23 @@ def test_report_previews(spark, tables_dir):
                     assert got[k] == pytest.approx(exp[k], rel=1e-6, nan_ok=True)
                 else:
                     assert got[k] == exp[k]
+
+
+def _physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["clean_table", *R.SORTED_REPORTS])
+def test_no_python_in_cleaning_or_reports(spark, tables_dir, name):
+    plan = _physical_plan(getattr(P, name)(spark, tables_dir))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInArrow" not in plan
+
+
+def test_repartitioning_changes_no_report(spark, tables_dir):
+    from conftest import norm_rows
+
+    clean = P.clean_table(spark, tables_dir)
+    for build in R.SORTED_REPORTS.values():
+        one = norm_rows(build(clean.coalesce(1)).collect())
+        many = norm_rows(build(clean.repartition(13)).collect())
+        assert one == many
