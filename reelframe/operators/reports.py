@@ -130,15 +130,19 @@ def report_previews(clean: DataFrame, n: int = 5) -> DataFrame:
 
     Each report contributes through its own top-n (TakeOrderedAndProject), so
     no report is ever fully sorted; the rank is numbered over those n rows.
+    Rows are written like search documents (a NaN rating as the bare NaN token).
     """
+    from reelframe.sources.sinks import json_document
+
     out = None
     for name, build in SORTED_REPORTS.items():
         rep = build(clean)
         cols = rep.columns
         keys = [f"_k{i}" for i in range(len(cols))]
-        top = rep.limit(n).select(
+        top = rep.limit(n)
+        top = top.select(
             F.lit(name).alias("report_name"),
-            F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_json"),
+            json_document(top).alias("row_json"),
             *[F.col(c).alias(k) for c, k in zip(cols, keys)])
         rank = F.row_number().over(Window.partitionBy("report_name").orderBy(*_report_order(name, keys)))
         part = top.select("report_name", rank.cast("int").alias("preview_rank"), "row_json")
