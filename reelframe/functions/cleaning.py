@@ -46,14 +46,17 @@ def episode_count(episodes: Column) -> Column:
     return first_int(episodes, "[0-9]+")
 
 
-def aired_episode(progress: Column, episodes: Column) -> Column:
+def aired_episode(progress: Column, episodes: Column, lenient_total: bool = False) -> Column:
     """First number of the progress text when strictly below the whole-number total.
 
     The total must read whole as an integer ('16', ' 16 '); anything else
     ('16 Tập', '? Tập', '5/16', null) counts as 0, so no episode qualifies.
+    With ``lenient_total`` the total is the episode count instead (its first
+    run of digits), so '16 Tập' counts as 16.
     """
     n = first_int(progress, "[0-9]+")
-    total = F.coalesce(whole_int(episodes), F.lit(0).cast("bigint"))
+    read = episode_count(episodes).cast("bigint") if lenient_total else whole_int(episodes)
+    total = F.coalesce(read, F.lit(0).cast("bigint"))
     return F.when(n.cast("bigint") < total, n)
 
 

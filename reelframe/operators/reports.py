@@ -96,9 +96,18 @@ def actor_pair_strings(actors: F.Column) -> F.Column:
                                  lambda y: F.concat(x, F.lit(" & "), y))))
 
 
-def actor_pair(clean: DataFrame) -> DataFrame:
-    """Occurrences of each ordered pair of cast positions, titled or not."""
-    return (clean.select(F.explode(actor_pair_strings(F.col("Actors"))).alias("ActorPairs"))
+def actor_pair(clean: DataFrame, unordered: bool = False) -> DataFrame:
+    """Occurrences of each ordered pair of cast positions, titled or not.
+
+    By default pairs follow billing order, so 'A & B' and 'B & A' differ and
+    a name repeated in a cast pairs with itself.  With ``unordered`` each cast
+    is first reduced to its distinct names in code-point order, so a pair is
+    counted once per cast whatever the billing.
+    """
+    cast = F.col("Actors")
+    if unordered:
+        cast = F.array_sort(F.array_distinct(cast))
+    return (clean.select(F.explode(actor_pair_strings(cast)).alias("ActorPairs"))
             .groupBy("ActorPairs").agg(F.count(F.lit(1)).alias("Appearances"))
             .orderBy(F.desc("Appearances"), F.asc("ActorPairs")))
 

@@ -136,3 +136,16 @@ def test_director_genre_diversity(spark):
 @pytest.mark.parametrize("build", list(R.SORTED_REPORTS.values()))
 def test_reports_on_empty_input(spark, build):
     assert build(_clean(spark, [])).count() == 0
+
+
+def test_aired_episode_lenient_total(spark):
+    rows = [("Tập 5", "10 Tập"), ("Tập 5", "? Tập"), ("Tập 12", "10 Tập"), ("Tập 5", "10")]
+    df = spark.createDataFrame(rows, "p string, e string")
+    got = [r[0] for r in df.select(C.aired_episode(F.col("p"), F.col("e"), lenient_total=True)).collect()]
+    assert got == [5, None, None, 5]
+
+
+def test_actor_pairs_unordered(spark):
+    clean = _clean(spark, [_film(actors="B, A, B"), _film(actors="A, B")])
+    got = {r.ActorPairs: r.Appearances for r in R.actor_pair(clean, unordered=True).collect()}
+    assert got == {"A & B": 2}
