@@ -27,7 +27,7 @@ from reelframe.plans.io import index_frames
 from reelframe.session import job_output_dir
 from reelframe.sources import raw_json as RJ
 from reelframe.sources import sinks as S
-from reelframe.sources.tables import LANDED_JSON, read_table
+from reelframe.sources.tables import landed_json
 
 BATCH_COLUMNS = ["file_name", "item_index", *CLEAN_COLUMNS]
 
@@ -70,4 +70,4 @@ def run_batch_job(landed: DataFrame, output_dir: str) -> DataFrame:
 
 def catalogue_batch_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or job_output_dir(spark, "catalogue_batch_job")
-    return run_batch_job(read_table(spark, tables_dir, LANDED_JSON), out)
+    return run_batch_job(landed_json(spark, tables_dir), out)

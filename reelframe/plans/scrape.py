@@ -8,15 +8,15 @@ from reelframe.operators import extraction as X
 from reelframe.operators.records import rejected_pages
 from reelframe.session import job_output_dir
 from reelframe.sources import sinks as S
-from reelframe.sources.tables import DETAIL_PAGES, LISTING_PAGES, read_table
+from reelframe.sources.tables import detail_pages, listing_pages
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LISTING_PAGES)
+    return listing_pages(spark, tables_dir)
 
 
 def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, DETAIL_PAGES)
+    return detail_pages(spark, tables_dir)
 
 
 def listing_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

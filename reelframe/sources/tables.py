@@ -35,6 +35,21 @@ def film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, FILM_RECORDS), "record_id")
 
 
+def detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched detail pages, spread over the cores when few splits hold them (parsing is per page)."""
+    return spread(read_table(spark, tables_dir, DETAIL_PAGES), "page_id")
+
+
+def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched listing pages, spread over the cores when few splits hold them."""
+    return spread(read_table(spark, tables_dir, LISTING_PAGES), "page_id")
+
+
+def landed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed raw JSON bodies, spread over the cores when few splits hold them (parsing is per body)."""
+    return spread(read_table(spark, tables_dir, LANDED_JSON), "doc_id")
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` when its scan yields fewer splits than there are cores.
 
