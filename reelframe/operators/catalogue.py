@@ -70,31 +70,16 @@ def merge_catalogue(target: DataFrame | None, new_raw: DataFrame) -> DataFrame:
 def upsert_catalogue(spark, new_raw: DataFrame, target_dir: str) -> str:
     """Merge ``new_raw`` into the catalogue stored under ``target_dir``; returns the new version's path.
 
-    Every merge writes a new numbered version (version=000001, ...) next to the
-    previous ones, so a reader never sees a half-written table and nothing is
-    overwritten while it is being read.
+    Every merge publishes a new numbered version next to the previous ones, so
+    a reader never sees a half-written table and nothing is overwritten while
+    it is being read.
     """
-    current = latest_version(spark, target_dir)
+    from reelframe.sources import versions
+
+    current = versions.latest(spark, target_dir)
     target = spark.read.parquet(current) if current else None
     merged = merge_catalogue(target, new_raw)
-    number = 1 if current is None else int(current.rsplit("=", 1)[1]) + 1
-    path = f"{target_dir.rstrip('/')}/version={number:06d}"
-    merged.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def latest_version(spark, target_dir: str) -> str | None:
-    """Path of the newest version folder under target_dir, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("version=")
-                      and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target_dir.rstrip('/')}/{n}/_SUCCESS")))
-    return f"{target_dir.rstrip('/')}/{versions[-1]}" if versions else None
+    return versions.publish(spark, target_dir, lambda out: merged.write.parquet(out))
 
 
 def longest_series_top_k(raw: DataFrame, k: int = 10) -> DataFrame:

@@ -111,10 +111,12 @@ def raw_record_validation(clean_with_name: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("issues") == 0))
 
 
-def split_validated(validated: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid records and flagged records to two separate Parquet tables."""
-    validated.filter("valid").write.mode("overwrite").parquet(valid_path)
-    validated.filter("NOT valid").write.mode("overwrite").parquet(quarantine_path)
+def split_validated(validated: DataFrame, valid_path: str, quarantine_path: str) -> tuple[str, str]:
+    """Publish valid records and flagged records as two separate Parquet tables."""
+    from reelframe.sources.sinks import write_parquet
+
+    return (write_parquet(validated.filter("valid"), valid_path),
+            write_parquet(validated.filter("NOT valid"), quarantine_path))
 
 
 def landing_latency_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -13,7 +13,9 @@ Steps, as one run over a landed-JSON table:
 5. compute the ten sorted reports and write eleven bulk-load folders
    ('recruit' for the clean table, one per report).
 
-Every output folder is overwritten, so a rerun replaces instead of adding.
+Every output is published as a new version of its folder, so a rerun
+replaces the current outputs instead of adding to them, and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -53,10 +55,10 @@ def run_batch_job(landed: DataFrame, output_dir: str) -> DataFrame:
         .drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     clean = None
     try:
-        (parsed.filter(~F.col("p.valid")).select("doc_id", "file_name", "item_index")
-         .write.mode("overwrite").parquet(f"{base}/quarantine"))
+        S.write_parquet(parsed.filter(~F.col("p.valid")).select("doc_id", "file_name", "item_index"),
+                        f"{base}/quarantine")
         clean = clean_from_landed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-        clean.select(*BATCH_COLUMNS).write.mode("overwrite").parquet(f"{base}/clean_table")
+        S.write_parquet(clean.select(*BATCH_COLUMNS), f"{base}/clean_table")
         S.sink_json(clean, f"{base}/clean_films")
         recruit = clean.select(S.with_document_id(clean, ["file_name", "item_index"]).alias("doc_id"),
                                S.json_document(clean, CLEAN_COLUMNS).alias("doc"))
@@ -65,7 +67,7 @@ def run_batch_job(landed: DataFrame, output_dir: str) -> DataFrame:
         if clean is not None:
             clean.unpersist()
         parsed.unpersist()
-    return landed.sparkSession.read.parquet(f"{base}/clean_table")
+    return S.read_latest_parquet(landed.sparkSession, f"{base}/clean_table")
 
 
 def catalogue_batch_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -47,12 +47,12 @@ def assemble_raw_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_scrape_job(listing_pages: DataFrame, detail_pages: DataFrame, output_dir: str) -> DataFrame:
     """Extract raw films from fetched pages and write them as crawler-keyed JSON Lines.
 
-    Writes ``records`` (the raw films, replacing earlier output) and
-    ``skipped_pages`` (every page with another status, with its url and
-    status) under ``output_dir``; returns the raw films.
+    Publishes ``records`` (the raw films) and ``skipped_pages`` (every page
+    with another status, with its url and status) as new versions under
+    ``output_dir``; returns the raw films.
     """
     base = output_dir.rstrip("/")
-    rejected_pages(listing_pages, detail_pages).write.mode("overwrite").parquet(f"{base}/skipped_pages")
+    S.write_parquet(rejected_pages(listing_pages, detail_pages), f"{base}/skipped_pages")
     films = X.assemble_raw_films(listing_pages, detail_pages)
     S.land_raw_records(films, f"{base}/records")
     return films

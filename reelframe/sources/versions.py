@@ -1,0 +1,65 @@
+"""Numbered versions of an output folder: publish without deleting anything.
+
+A job that "replaces its earlier output" writes a new folder
+``<target>/version=<n>`` next to the earlier ones, and readers take the
+newest complete version (one with Spark's _SUCCESS marker).  Nothing is
+removed, a half-written version is never read, and a rerun publishes
+exactly one current copy.  Old versions can be expired by whoever owns the
+storage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+PREFIX = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _numbers(spark: SparkSession, target: str, complete_only: bool) -> list[int]:
+    fs, p, jvm = _fs(spark, target)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit()):
+            continue
+        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        out.append(int(name[len(PREFIX):]))
+    return sorted(out)
+
+
+def version_path(target: str, number: int) -> str:
+    return f"{target.rstrip('/')}/{PREFIX}{number:06d}"
+
+
+def latest(spark: SparkSession, target: str) -> str | None:
+    """Path of the newest complete version under target, or None."""
+    numbers = _numbers(spark, target, complete_only=True)
+    return version_path(target, numbers[-1]) if numbers else None
+
+
+def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> str:
+    """Call ``write(path)`` with the next free version path under target and return that path.
+
+    ``write`` must fail rather than overwrite (Spark's default save mode), so
+    two writers racing for one number cannot mix their files.
+    """
+    numbers = _numbers(spark, target, complete_only=False)
+    path = version_path(target, (numbers[-1] + 1) if numbers else 1)
+    write(path)
+    return path

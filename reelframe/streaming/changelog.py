@@ -1,8 +1,10 @@
 """Batch-numbered output folders for streaming jobs.
 
-A micro-batch writes its rows to ``<base>/batch_id=<n>`` with overwrite, so
-a batch replayed after a failure replaces its own earlier attempt instead of
-adding to it.  Readers see every batch as one table with a ``batch_id``
+A micro-batch writes its rows to ``<base>/batch_id=<n>`` once: a batch
+replayed after a failure finds its folder complete (Spark's _SUCCESS marker)
+and writes nothing, because a replay recomputes the same rows; an attempt
+that failed before committing left no visible files, so the replay writes
+into the same folder.  Nothing is ever deleted.  Readers see every batch as one table with a ``batch_id``
 column (partition discovery), which makes two reads cheap:
 
 * all rows of batches before n (for "was this key seen before?" checks);
@@ -20,7 +22,10 @@ from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/batch_id={batch_id}")
+    path = f"{base.rstrip('/')}/batch_id={batch_id}"
+    if _exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

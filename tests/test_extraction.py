@@ -155,7 +155,8 @@ def test_scrape_job_writes_records_and_skipped(spark, scratch, tables_dir):
     back = read_landed_records(spark, os.path.join(out, "records")).collect()
     assert len(back) == len(films)
     assert sorted((r.name, r.link) for r in back) == sorted((r.name, r.link) for r in films)
-    skipped = spark.read.parquet(os.path.join(out, "skipped_pages"))
+    skipped_dir = os.path.join(out, "skipped_pages")
+    skipped = spark.read.parquet(os.path.join(skipped_dir, max(os.listdir(skipped_dir))))
     total = sum(spark.read.parquet(f"{tables_dir}/{t}.parquet").filter("status_code IS NULL OR status_code <> 200")
                 .count() for t in ("listing_pages", "detail_pages"))
     assert skipped.count() == total

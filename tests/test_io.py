@@ -19,6 +19,10 @@ from reelframe.sources import raw_json as RJ
 from reelframe.sources import sinks as S
 
 
+def _latest_dir(folder):
+    return os.path.join(folder, max(f for f in os.listdir(folder) if f.startswith("version=")))
+
+
 def _py_value(v):
     if v is None or isinstance(v, str):
         return v
@@ -82,12 +86,13 @@ def test_land_raw_records_round_trip(spark, scratch, tables_dir):
         "genres", "director", "actors", "rating", "content")
     assert back.columns == src.columns
     assert sorted(norm_rows(back.collect()), key=repr) == sorted(norm_rows(src.collect()), key=repr)
-    line = open(next(os.path.join(out, f) for f in sorted(os.listdir(out)) if f.endswith(".json")),
+    current = _latest_dir(out)
+    line = open(next(os.path.join(current, f) for f in sorted(os.listdir(current)) if f.endswith(".json")),
                 encoding="utf-8").readline()
     assert '"Năm phát hành"' in line or '"type"' in line
     assert "\\u" not in line
     # The fixed-schema file reader reads the same records back.
-    files = RJ.read_raw_json_files(spark, out)
+    files = RJ.read_raw_json_files(spark, current)
     assert files.count() == src.count()
 
 
@@ -97,8 +102,9 @@ def test_sink_json_round_trip(spark, scratch, tables_dir):
     back = IO.sink_json(spark, tables_dir, out)
     clean = clean_table(spark, tables_dir).drop("record_id")
     assert sorted(norm_rows(back.collect()), key=repr) == sorted(norm_rows(clean.collect()), key=repr)
-    text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
-                   for f in os.listdir(out) if f.endswith(".json"))
+    current = _latest_dir(out)
+    text = "".join(open(os.path.join(current, f), encoding="utf-8").read()
+                   for f in os.listdir(current) if f.endswith(".json"))
     assert "8.300000190734863" not in text and "null" not in text
 
 
@@ -153,9 +159,10 @@ def test_sink_search_indices(spark, scratch, tables_dir):
         got = _doc_rows(by_index[name], rep)
         assert sorted(got, key=repr) == sorted(norm_rows(_as_float32(rep.collect(), rep)), key=repr), name
     for name, docs in by_index.items():
+        current = _latest_dir(os.path.join(out, name))
         ids = [json.loads(line)["index"]["_id"]
-               for f in os.listdir(os.path.join(out, name)) if f.startswith("part-")
-               for line in open(os.path.join(out, name, f), encoding="utf-8") if line.startswith('{"index"')]
+               for f in os.listdir(current) if f.startswith("part-")
+               for line in open(os.path.join(current, f), encoding="utf-8") if line.startswith('{"index"')]
         assert len(ids) == len(set(ids)) == len(docs), name
 
 
@@ -165,8 +172,8 @@ def test_failing_index_does_not_stop_others(spark, scratch):
     bad = ok.select("doc_id", F.raise_error(F.lit("made-up failure for the test")).cast("string").alias("doc"))
     with pytest.raises(RuntimeError, match="bad_index"):
         S.write_search_indices({"first": ok, "bad_index": bad, "last": ok}, out)
-    assert os.path.exists(os.path.join(out, "first", "_SUCCESS"))
-    assert os.path.exists(os.path.join(out, "last", "_SUCCESS"))
+    assert os.path.exists(os.path.join(_latest_dir(os.path.join(out, "first")), "_SUCCESS"))
+    assert os.path.exists(os.path.join(_latest_dir(os.path.join(out, "last")), "_SUCCESS"))
 
 
 def test_batch_job_outputs(spark, scratch, tables_dir):
@@ -176,11 +183,13 @@ def test_batch_job_outputs(spark, scratch, tables_dir):
     assert len(rows) == len(first)
     keys = {(r.file_name, r.item_index) for r in rows}
     assert len(keys) == len(rows)
-    assert spark.read.json(os.path.join(out, "clean_films")).count() == len(rows)
+    assert spark.read.json(_latest_dir(os.path.join(out, "clean_films"))).count() == len(rows)
     for name in ["recruit", *R.SORTED_REPORTS]:
-        assert os.path.exists(os.path.join(out, "search", name, "_SUCCESS"))
-    assert spark.read.text(os.path.join(out, "search", "recruit")).count() == 2 * len(rows)
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
+        assert os.path.exists(os.path.join(_latest_dir(os.path.join(out, "search", name)), "_SUCCESS"))
+    assert spark.read.text(_latest_dir(os.path.join(out, "search", "recruit"))).count() == 2 * len(rows)
+    # The rerun published a second version and removed nothing.
+    assert sorted(os.listdir(os.path.join(out, "clean_films"))) == ["version=000001", "version=000002"]
+    quarantined = spark.read.parquet(_latest_dir(os.path.join(out, "quarantine"))).count()
     assert quarantined == IO.json_quarantine(spark, tables_dir).count()
 
 
