@@ -1,0 +1,33 @@
+"""Numbered output versions: publish without deleting, read the newest complete one."""
+
+from __future__ import annotations
+
+import os
+
+from reelframe.sources import versions
+from reelframe.streaming import changelog as CL
+
+
+def test_publish_and_latest(spark, scratch):
+    target = os.path.join(scratch, "versions-demo")
+    assert versions.latest(spark, target) is None
+    first = versions.publish(spark, target, lambda p: spark.range(3).write.parquet(p))
+    second = versions.publish(spark, target, lambda p: spark.range(5).write.parquet(p))
+    assert first.endswith("version=000001") and second.endswith("version=000002")
+    # A version without its completion marker (a crashed write) is never read.
+    os.makedirs(os.path.join(target, "version=000003"))
+    assert versions.latest(spark, target) == second
+    assert spark.read.parquet(versions.latest(spark, target)).count() == 5
+    third = versions.publish(spark, target, lambda p: spark.range(1).write.parquet(p))
+    assert third.endswith("version=000004")
+    assert sorted(os.listdir(target)) == ["version=000001", "version=000002", "version=000003", "version=000004"]
+
+
+def test_batch_folders_are_written_once(spark, scratch):
+    base = os.path.join(scratch, "batches-demo")
+    CL.write_batch(spark.range(3), base, 0)
+    CL.write_batch(spark.range(7), base, 0)  # a replay of batch 0 writes nothing
+    CL.write_batch(spark.range(2), base, 1)
+    df = CL.read_batches(spark, base)
+    assert df.filter("batch_id = 0").count() == 3 and df.filter("batch_id = 1").count() == 2
+    assert CL.read_before(spark, base, 1).count() == 3
