@@ -172,3 +172,10 @@ def assemble_raw_films(listing_pages: DataFrame, detail_pages: DataFrame) -> Dat
     cols["content"] = notice_content(F.col("notice"))
     return joined.select("crawl_id", "listing_page_id", "header_index",
                          *[cols[c].alias(c) for c in RAW_FILM_COLUMNS[3:]])
+
+
+# DuckDB statement of the listing-kind rule, used by the tests as an independent check.
+LISTING_KIND_SQL = """
+SELECT page_id AS listing_page_id, url,
+       CASE WHEN strpos(url, 'phim-le') > 0 THEN 'Phim lẻ' ELSE 'Phim bộ' END AS kind
+FROM listing_pages WHERE status_code = 200"""

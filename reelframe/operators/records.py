@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.cleaning import NOT_AVAILABLE, UPDATING_TEXT
+from reelframe.functions.text import WHITESPACE_SQL
+from reelframe.operators.clean import CLEAN_FILMS_SQL
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -218,6 +220,20 @@ SELECT field_name, marker, count(*) AS row_count FROM (
                                               director, actors, rating)))
 WHERE marker IS NOT NULL GROUP BY 1, 2"""
 
+RAW_RECORD_VALIDATION_SQL = """
+WITH c AS (SELECT DISTINCT ON (record_id) * FROM (""" + CLEAN_FILMS_SQL + """)),
+f AS (SELECT c.record_id, list_filter([
+          CASE WHEN c.FilmName IS NULL OR trim(c.FilmName, '""" + WHITESPACE_SQL + """') = ''
+               THEN 'name_missing' END,
+          CASE WHEN c.ReleaseYear IS NULL THEN 'year_unreadable' END,
+          CASE WHEN c.EpisodeCount IS NULL THEN 'episodes_unreadable' END,
+          CASE WHEN c.Condition = 'Unknown' THEN 'state_unknown' END,
+          CASE WHEN c.Genres IS NULL OR len(list_filter(c.Genres, lambda g: g <> '')) = 0
+               THEN 'genres_missing' END,
+          CASE WHEN c.Rating IS NULL OR isnan(c.Rating) THEN 'rating_unreadable' END], lambda x: x IS NOT NULL)
+        AS issues FROM c)
+SELECT record_id, issues, len(issues) = 0 AS valid FROM f"""
+
 PAGE_FETCH_STATUS_SUMMARY_SQL = """
 SELECT crawl_id, page_kind, status_code, count(*) AS pages FROM (
   SELECT crawl_id, 'listing' AS page_kind, status_code FROM listing_pages

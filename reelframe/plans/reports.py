@@ -15,6 +15,27 @@ from reelframe.operators import clean as clean_ops
 from reelframe.operators import reports as R
 from reelframe.sources.tables import STATE_LABELS, film_records, read_table
 
+_CLEAN_SQL = clean_ops.CLEAN_FILMS_SQL
+
+
+def _per_record_sql(column: str) -> str:
+    return f"SELECT DISTINCT record_id, {column} FROM ({_CLEAN_SQL})"
+
+
+# DuckDB statements of the per-record rules, used by the tests as independent
+# checks; they read a view named film_records.
+SERIES_FLAG_SQL = _per_record_sql("IsMovies")
+RELEASE_YEAR_SQL = _per_record_sql("ReleaseYear")
+AIRED_EPISODE_SQL = _per_record_sql("Status")
+EPISODE_COUNT_SQL = _per_record_sql("EpisodeCount")
+CONDITION_LABEL_SQL = _per_record_sql("Condition")
+GENRE_LIST_SQL = _per_record_sql("Genres")
+DIRECTOR_NAME_SQL = _per_record_sql("Director")
+ACTOR_LIST_SQL = _per_record_sql("Actors")
+RATING_VALUE_SQL = _per_record_sql("Rating")
+CONDITION_COUNTS_SQL = (f"SELECT IsMovies, Condition, count(FilmName) AS FilmCount FROM ({_CLEAN_SQL}) "
+                        "GROUP BY IsMovies, Condition")
+
 
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every film record cleaned, duplicates kept, record_id passed through."""

@@ -161,3 +161,9 @@ def test_scrape_job_writes_records_and_skipped(spark, scratch, tables_dir):
                 .count() for t in ("listing_pages", "detail_pages"))
     assert skipped.count() == total
     assert set(skipped.columns) >= {"url", "status_code", "page_kind"}
+
+
+def test_listing_kind_matches_sql(spark, duck, tables_dir):
+    from conftest import assert_same_rows
+
+    assert_same_rows(SC.listing_kind(spark, tables_dir), duck, X.LISTING_KIND_SQL)

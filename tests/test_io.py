@@ -220,3 +220,9 @@ def test_search_engine_load_names_every_failed_index(spark):
     docs = spark.createDataFrame([("1", "{}")], "doc_id string, doc string")
     with pytest.raises(RuntimeError, match="first, second"):
         S.index_into_search_engine({"first": docs, "second": docs}, {"es.nodes": "localhost"})
+
+
+def test_round_trips_match_sql(spark, duck, scratch, tables_dir):
+    assert_same_rows(IO.land_raw_records(spark, tables_dir, os.path.join(scratch, "landed_sql")), duck,
+                     IO.LAND_RAW_RECORDS_SQL)
+    assert_same_rows(IO.sink_json(spark, tables_dir, os.path.join(scratch, "clean_sql")), duck, IO.SINK_JSON_SQL)

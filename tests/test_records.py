@@ -21,6 +21,7 @@ SQL_CHECKS = [
     ("page_fetch_status_summary", REC.PAGE_FETCH_STATUS_SUMMARY_SQL),
     ("usable_pages", REC.USABLE_PAGES_SQL),
     ("crawl_run_summary", REC.CRAWL_RUN_SUMMARY_SQL),
+    ("raw_record_validation", REC.RAW_RECORD_VALIDATION_SQL),
 ]
 
 

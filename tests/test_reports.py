@@ -33,6 +33,16 @@ UNORDERED = [
     ("cleaning_quality_summary", R.CLEANING_QUALITY_SUMMARY_SQL),
     ("director_career_span", R.DIRECTOR_CAREER_SPAN_SQL),
     ("genre_rating_trend", R.GENRE_RATING_TREND_SQL),
+    ("series_flag", P.SERIES_FLAG_SQL),
+    ("release_year", P.RELEASE_YEAR_SQL),
+    ("aired_episode", P.AIRED_EPISODE_SQL),
+    ("episode_count", P.EPISODE_COUNT_SQL),
+    ("condition_label", P.CONDITION_LABEL_SQL),
+    ("genre_list", P.GENRE_LIST_SQL),
+    ("director_name", P.DIRECTOR_NAME_SQL),
+    ("actor_list", P.ACTOR_LIST_SQL),
+    ("rating_value", P.RATING_VALUE_SQL),
+    ("condition_counts", P.CONDITION_COUNTS_SQL),
 ]
 
 
