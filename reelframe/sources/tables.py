@@ -7,6 +7,7 @@ columns and push filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 FILM_RECORDS = "film_records"
@@ -59,8 +60,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     shuffle at scale.  Partitioning by record_id also serves the per-record
     deduplication that many jobs start with.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # A Spark Connect session exposes neither; read the table as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 
