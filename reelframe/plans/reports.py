@@ -37,9 +37,15 @@ CONDITION_COUNTS_SQL = (f"SELECT IsMovies, Condition, count(FilmName) AS FilmCou
                         "GROUP BY IsMovies, Condition")
 
 
-def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_table(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
     """Every film record cleaned, duplicates kept, record_id passed through."""
-    return clean_ops.clean_films(film_records(spark, tables_dir))
+    return clean_ops.clean_films(film_records(spark, tables_dir, spread_out))
+
+
+def _light_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # For reports that read no list column: their cleaning is a few cheap
+    # expressions per row, so the rows are not spread first.
+    return clean_table(spark, tables_dir, spread_out=False)
 
 
 def clean_table_with_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +112,7 @@ def rating_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.yearly_film_counts(clean_table(spark, tables_dir))
+    return R.yearly_film_counts(_light_clean(spark, tables_dir))
 
 
 def genre_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +120,7 @@ def genre_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.type_film_counts(clean_table(spark, tables_dir))
+    return R.type_film_counts(_light_clean(spark, tables_dir))
 
 
 def actor_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,15 +128,15 @@ def actor_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rating_film_counts(clean_table(spark, tables_dir))
+    return R.rating_film_counts(_light_clean(spark, tables_dir))
 
 
 def episode_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.episode_distribution(clean_table(spark, tables_dir))
+    return R.episode_distribution(_light_clean(spark, tables_dir))
 
 
 def most_episodes_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.most_episodes_per_year(clean_table(spark, tables_dir))
+    return R.most_episodes_per_year(_light_clean(spark, tables_dir))
 
 
 def average_film_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,9 +31,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw film records, spread over the cluster's cores when they arrive in few splits."""
-    return spread(read_table(spark, tables_dir, FILM_RECORDS), "record_id")
+def film_records(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
+    """The raw film records, spread over the cluster's cores when they arrive in few splits.
+
+    ``spread_out=False`` reads them as they are, for jobs whose per-row work
+    is too light to pay for the extra exchange.
+    """
+    df = read_table(spark, tables_dir, FILM_RECORDS)
+    return spread(df, "record_id") if spread_out else df
 
 
 def detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
