@@ -25,7 +25,8 @@ def distinct_records(raw: DataFrame, *cols: str) -> DataFrame:
     return src.dropDuplicates(["record_id"])
 
 
-def delay_micros(raw: DataFrame | None = None) -> F.Column:
+def delay_micros() -> F.Column:
+    """Microseconds from scraping to landing."""
     return F.unix_micros("ingested_at") - F.unix_micros("scraped_at")
 
 
