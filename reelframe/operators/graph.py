@@ -22,16 +22,18 @@ def undirected(edges: DataFrame, a: str = "actor_a", b: str = "actor_b", weight:
             .unionByName(edges.select(F.col(b).alias("src"), F.col(a).alias("dst"), *extra)))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src``, ``dst`` in both
     directions.  Each round takes the minimum label over a node's neighbours
     and then jumps labels to their own labels (pointer jumping), which halves
-    long chains every round.
+    long chains every round.  Labels only ever get smaller, so the rounds end;
+    they go on until none changes.
     """
+    edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         nbr = (edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
                .groupBy("src").agg(F.min("nl").alias("m")))
         hooked = (labels.join(nbr.withColumnRenamed("src", "id"), "id", "left")
@@ -41,11 +43,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
                   .select(F.col("x.id").alias("id"), F.least("x.label", "y.label").alias("label")))
         jumped = cut_lineage(jumped)
         changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
+                   .filter(F.col("n.label") != F.col("o.label")).take(1))
         labels = jumped
-        if changed == 0:
-            break
-    return labels
+        if not changed:
+            return labels
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
