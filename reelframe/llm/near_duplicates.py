@@ -65,7 +65,7 @@ def _sets(width: int, permutations: int, full: bool):
     return read
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, permutations: int, percent: int) -> DataFrame:
+def confirmed_pairs(pairs: DataFrame, docs: DataFrame, width: int, permutations: int, percent: int) -> DataFrame:
     """Those (a, b) pairs of class ids whose full shingle sets have the wanted similarity."""
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = (docs.join(T.broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id", "left_semi")
@@ -116,7 +116,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, pe
     centres = postings.groupBy("pair").agg(F.min(F.struct("id", "n")).alias("c")).select("pair", F.col("c.id").alias("a"), F.col("c.n").alias("m"))
     stars = cut_lineage(postings.join(centres, "pair").filter(near & (F.col("id") > F.col("a")))
                         .select("a", F.col("id").alias("b")).distinct())
-    links = cut_lineage(_confirmed(stars, texts, width, permutations, percent))
+    links = cut_lineage(confirmed_pairs(stars, texts, width, permutations, percent))
     nodes = postings.select("id").distinct()
     groups = cut_lineage(_groups(nodes, links))
 
@@ -135,7 +135,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, pe
     likely = cut_lineage(
         rest.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("s")), "a")
         .join(signatures.select(F.col("id").alias("b"), "signature"), "b").filter(agree >= matches).select("a", "b"))
-    more = cut_lineage(_confirmed(likely, texts, width, permutations, percent))
+    more = cut_lineage(confirmed_pairs(likely, texts, width, permutations, percent))
     groups = _groups(nodes, links.unionByName(more))
 
     component = (classes.join(groups, "id", "left")
