@@ -27,6 +27,9 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Everything in ASCII but letters and digits, for words without their punctuation.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[:128] = [not chr(i).isalnum() for i in range(128)]
 
 # The byte values and the odd base of the polynomial hash, and the base's inverse modulo 2**64.
 _VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -80,8 +83,8 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; the tables are kept for a task's next steps."""
-    if len(_POWERS.get(base, ())) < n:
-        out = np.full(n + (n >> 3), base, np.uint64)
+    if len(_POWERS.get(base, ())) <= n:
+        out = np.full(n + (n >> 3) + 1, base, np.uint64)
         out[:1] = 1
         _POWERS[base] = np.multiply.accumulate(out)
     return _POWERS[base][:n]
@@ -105,9 +108,9 @@ class RollingHash:
         return mix((self.prefix[width:] - self.prefix[:n]) * self.unshift[:n]) if n > 0 else np.zeros(0, np.uint64)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word (A-Z lower-cased) in order, and how many words each text has."""
-    space = _SPACE[data]
+    space = separators[data]
     before = np.ones(len(data), bool)
     before[1:] = space[:-1]
     after = np.ones(len(data), bool)
@@ -172,6 +175,18 @@ def minhashes(sets: np.ndarray, sizes: np.ndarray, permutations: int, seed: int)
     return out
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, learn: "F.Column", most: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``most`` labelled rows, picked by a hash of the id among those where ``learn`` holds."""
+    chosen = (labels.filter(learn & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality and toxicity marks of some documents."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     """Mark a stored, narrow ``side`` for broadcasting when it has at most ``max_rows`` rows; else Spark shuffles it."""
     return F.broadcast(side) if len(side.limit(max_rows + 1).select(F.lit(1)).groupBy().count().filter(F.col("count") <= max_rows).take(1)) else side
