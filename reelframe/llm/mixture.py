@@ -145,15 +145,15 @@ class Mixture:
         return taken.unionByName(texts.filter("size = 0").withColumn("taken", F.lit(0).cast("long"))).drop("source_no", "begin")
 
     def blocks(self) -> DataFrame:
-        """The mix itself: (shard, slot, source, text), one block of words a row."""
+        """The mix itself: (shard, slot, source, doc_ids, text), one block of words a row, with the ids of its texts in order."""
         blocks, low, length = self._pieces()
         piece = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(T.WORD), F.lit(0)), (low + 1).cast("int"), length.cast("int")), " ")
-        packed = (self.texts.filter("size > 0").select("source_no", "source", "text", "begin", "size", F.explode(blocks).alias("block"))
-                  .select("source_no", "source", "block", "begin", piece.alias("piece"))
+        packed = (self.texts.filter("size > 0").select("source_no", "source", "doc_id", "text", "begin", "size", F.explode(blocks).alias("block"))
+                  .select("source_no", "source", "block", "begin", "doc_id", piece.alias("piece"))
                   .groupBy("source_no", "block").agg(F.first("source").alias("source"),
-                                                     F.array_sort(F.collect_list(F.struct("begin", "piece"))).alias("pieces"))
-                  .select("source_no", "block", "source", F.array_join("pieces.piece", " ").alias("text")))
-        return packed.join(self.slots, ["source_no", "block"]).select("shard", "slot", "source", "text")
+                                                     F.array_sort(F.collect_list(F.struct("begin", "doc_id", "piece"))).alias("pieces"))
+                  .select("source_no", "block", "source", F.col("pieces.doc_id").alias("doc_ids"), F.array_join("pieces.piece", " ").alias("text")))
+        return packed.join(self.slots, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "text")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
