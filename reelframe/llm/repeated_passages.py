@@ -57,10 +57,11 @@ def _runs(data: np.ndarray, offsets: np.ndarray, width: int):
     first = np.flatnonzero(new)
     stops = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) + 1
     count, anchor = stops - first, low[first]
-    cover = count + span - 1
-    begin = np.cumsum(cover) - cover
-    same = grams[np.repeat(first - begin, cover) + np.arange(cover.sum())] == np.repeat(anchor, cover)
-    twice = (np.add.reduceat(same, begin, dtype=np.int64) if len(first) else none) > 1
+    # Two equal passages within one run: then some suffix of the run, not its last, begins with the anchor itself.
+    leads = low == grams[:len(low)]
+    leads[stops - 1] = False
+    twice = np.zeros(len(first), bool)
+    twice[np.searchsorted(first, np.flatnonzero(leads & inside), "right") - 1] = True
     return np.searchsorted(offsets, first, "right") - 1, first, count, anchor.view(np.int64), twice
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.shipping import ship_by_value
 
 # Bytes of text that one vectorised step works on; a longer text is a step of its own.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 20
 
 # A word is a run of bytes other than the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,7 +60,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def steps(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def steps(batch: pa.RecordBatch, text: str = "text", step_bytes: int = STEP_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into steps: (rows, the bytes of their texts end to end, n + 1 offsets). Null is empty."""
     at = batch.schema.get_field_index(text)
     column = pc.fill_null(batch.column(at), "").cast(pa.large_string())
@@ -72,7 +72,7 @@ def steps(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.Record
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + STEP_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + step_bytes, "right")) - 1
         last = min(max(last, first + 1), n)
         yield batch.slice(first, last - first), data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
@@ -105,7 +105,7 @@ class RollingHash:
     def every(self, width: int) -> np.ndarray:
         """Hash of the ``width`` bytes from each position on."""
         n = len(self.prefix) - width
-        return mix((self.prefix[width:] - self.prefix[:n]) * self.unshift[:n]) if n > 0 else np.zeros(0, np.uint64)
+        return (self.prefix[width:] - self.prefix[:n]) * self.unshift[:n] if n > 0 else np.zeros(0, np.uint64)
 
 
 def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
