@@ -22,6 +22,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Cells of one matrix of trigram counts.
 COUNT_CELLS = 4 << 20
+# Up to so many possible trigrams are numbered through a table, more by sorting.
+TABLE_CELLS = 4 << 20
 
 
 def letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -47,7 +49,12 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     middle = np.flatnonzero(at[1:-1]) + 1
     code = (at[middle - 1] * n + at[middle]) * n + at[middle + 1]
     owner = owner[middle - 1]
-    grams, index = np.unique(code, return_inverse=True)
+    if n ** 3 <= TABLE_CELLS:
+        there = np.zeros(n ** 3, bool)
+        there[code] = True
+        grams, index = np.flatnonzero(there), (np.cumsum(there) - 1)[code]
+    else:
+        grams, index = np.unique(code, return_inverse=True)
     vectors = letter_vectors(letters)
     bound = (np.roll(vectors, 2, axis=1)[grams // (n * n)] * np.roll(vectors, 1, axis=1)[grams // n % n] * vectors[grams % n])
     return owner, index, bound, np.bincount(owner, minlength=len(texts))
@@ -57,8 +64,9 @@ def bundle(groups: np.ndarray, n_groups: int, index: np.ndarray, bound: np.ndarr
     """Sum of the trigram vectors of each group, through matrices of counts of bounded size."""
     out = np.zeros((n_groups, DIMENSIONS), np.float32)
     step = max(1, COUNT_CELLS // max(1, len(bound)))
-    order = np.argsort(groups, kind="stable")
-    groups, index = groups[order], index[order]
+    if (groups[1:] < groups[:-1]).any():
+        order = np.argsort(groups, kind="stable")
+        groups, index = groups[order], index[order]
     for low in range(0, n_groups, step):
         high = min(low + step, n_groups)
         a, b = np.searchsorted(groups, [low, high])
