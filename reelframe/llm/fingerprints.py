@@ -59,7 +59,7 @@ def similar_texts(docs: DataFrame, percent: int = 80, band_places: int = 8) -> D
     bands = fingerprint(texts.filter(F.regexp_like("text", F.lit(T.WORD)))).select("doc_id", F.explode(band).alias("band"))
     first = bands.groupBy("band").agg(F.min("doc_id").alias("a"))
     pairs = bands.join(first, "band").filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    return confirmed_pairs(pairs, texts, SHINGLE_WORDS, PLACES, percent)
+    return confirmed_pairs(pairs, texts, SHINGLE_WORDS, percent)
 
 
 def _compare(ids: list, texts: list[str]) -> pa.RecordBatch:

@@ -10,8 +10,10 @@ never posted.  Candidates are confirmed on their full shingle sets.
 
 A large family of near copies is linked through one centre per posting list
 first; afterwards only lists that still hold several groups are looked at
-again, and there only classes of different groups are compared.  That finds
-the same groups as comparing all pairs, without ever listing them.
+again, and there only classes of different groups are compared: pair by pair
+in short lists, and in long ones block by block inside the tasks, where only
+true links come out.  That finds the same groups as comparing all pairs,
+without ever listing them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from reelframe.session import cut_lineage
 
 # Narrow side tables of ids (16 bytes a row) up to this many rows may be broadcast.
 BROADCAST_ROWS = 1_000_000
+# A posting list is short if so many pairs of its classes at most are left to compare.
+SHORT_LIST_PAIRS = 4096
+# Classes of one family that a task compares with as many others at a time.
+BLOCK_CLASSES = 1024
 
 
 def least_matches(permutations: int, similarity: float, miss: float = 2e-6) -> int:
@@ -65,17 +71,65 @@ def _sets(width: int, permutations: int, full: bool):
     return read
 
 
-def confirmed_pairs(pairs: DataFrame, docs: DataFrame, width: int, permutations: int, percent: int) -> DataFrame:
-    """Those (a, b) pairs of class ids whose full shingle sets have the wanted similarity."""
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = (docs.join(T.broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id", "left_semi")
-            .mapInArrow(_sets(width, permutations, True), "doc_id long, members array<long>"))
+def _full_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, members): the whole shingle sets of the stored ``ids``."""
+    return (docs.join(T.broadcast_if_small(ids, BROADCAST_ROWS), "doc_id", "left_semi")
+            .mapInArrow(_sets(width, 0, True), "doc_id long, members array<long>"))
+
+
+def confirmed_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those (a, b) pairs of ids whose full shingle sets have the wanted similarity."""
+    sets = _full_sets(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), docs, width)
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("set_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("set_a")), "a"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _compare_blocks(percent: int):
+    """Links between the classes of two blocks of one family, by their full sets."""
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = []
+        if left.num_rows and right.num_rows:
+            sets = right["members"].combine_chunks()
+            shingles, at = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+            sizes = np.diff(sets.offsets.to_numpy())
+            begin, ids, groups = np.cumsum(sizes) - sizes, right["id"].to_numpy(), right["group"].to_numpy()
+            for row in left.to_pylist():
+                own = np.array(row["members"], np.int64)
+                place = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+                has = np.zeros(len(shingles), np.int64)
+                has[place[shingles[place] == own]] = 1
+                common = np.add.reduceat(has[at], begin)
+                near = (100 * common >= percent * (sizes + len(own) - common)) & (groups != row["group"])
+                found += [(min(row["id"], i), max(row["id"], i)) for i in ids[near].tolist()]
+        return pa.table([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return compare
+
+
+def _family_links(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between different groups of each family.
+
+    ``families`` has ``centre``, ``id`` and ``group``.  Classes outside a
+    family's largest group are compared with all of the family, in pairs of
+    blocks, so that no task holds more than two blocks.
+    """
+    sizes = families.groupBy("centre", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("centre").agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("n"))
+    blocks = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
+    sets = _full_sets(cut_lineage(families.select(F.col("id").alias("doc_id")).distinct()), docs, width)
+    rows = (families.join(largest.select("centre", F.col("most.group").alias("largest"), blocks.alias("blocks")), "centre")
+            .join(sets.withColumnRenamed("doc_id", "id"), "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
+    columns = [F.col(c).alias(c) for c in ("centre", "x", "y", "id", "group", "members")]  # new columns for each side
+    left = rows.filter("group != largest").withColumn("x", F.col("own")).withColumn("y", other).select(*columns)
+    right = rows.withColumn("y", F.col("own")).withColumn("x", other).select(*columns)
+    keys = ["centre", "x", "y"]
+    return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(_compare_blocks(percent), "a long, b long").distinct()
+
+
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(id, group): the smallest id that links lead to, for every node."""
     linked = connected_components(links.select(F.explode(F.array("a", "b")).alias("id")).distinct(), undirected(links, "a", "b"))
@@ -116,16 +170,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, pe
     centres = postings.groupBy("pair").agg(F.min(F.struct("id", "n")).alias("c")).select("pair", F.col("c.id").alias("a"), F.col("c.n").alias("m"))
     stars = cut_lineage(postings.join(centres, "pair").filter(near & (F.col("id") > F.col("a")))
                         .select("a", F.col("id").alias("b")).distinct())
-    links = cut_lineage(confirmed_pairs(stars, texts, width, permutations, percent))
+    links = cut_lineage(confirmed_pairs(stars, texts, width, percent))
     nodes = postings.select("id").distinct()
     groups = cut_lineage(_groups(nodes, links))
 
     # Lists that still hold several groups: each group but the largest against all others.
     members = postings.join(groups, "id")
     sizes = members.groupBy("pair", "group").agg(F.count("*").alias("size"))
-    mixed = (sizes.groupBy("pair").agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("groups"))
-             .filter("groups > 1").select("pair", F.col("most.group").alias("largest")))
+    mixed = (sizes.groupBy("pair").agg(F.max(F.struct("size", "group")).alias("most"), F.sum("size").alias("size"), F.count("*").alias("groups"))
+             .filter("groups > 1").select("pair", F.col("most.group").alias("largest"),
+                                          ((F.col("size") - F.col("most.size")) * F.col("size") <= SHORT_LIST_PAIRS).alias("short")))
     members = cut_lineage(members.join(mixed, "pair"))
+    families = cut_lineage(members.filter("NOT short").join(centres.select("pair", F.col("a").alias("centre")), "pair")
+                           .select("centre", "id", "group").distinct())
+    members = members.filter("short")
     fewer = members.filter("group != largest").select("pair", F.col("id").alias("x"), F.col("n").alias("m"), F.col("group").alias("other"))
     rest = (members.join(fewer, "pair").filter(near & (F.col("group") != F.col("other")))
             .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
@@ -135,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, pe
     likely = cut_lineage(
         rest.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("s")), "a")
         .join(signatures.select(F.col("id").alias("b"), "signature"), "b").filter(agree >= matches).select("a", "b"))
-    more = cut_lineage(confirmed_pairs(likely, texts, width, permutations, percent))
+    more = cut_lineage(confirmed_pairs(likely, texts, width, percent).unionByName(_family_links(families, texts, width, percent)))
     groups = _groups(nodes, links.unionByName(more))
 
     component = (classes.join(groups, "id", "left")
