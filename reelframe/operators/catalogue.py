@@ -33,7 +33,7 @@ def latest_per_link(raw: DataFrame) -> DataFrame:
     return raw.groupBy("link").agg(latest_struct().alias("_r")).select("link", "_r.*")
 
 
-def current_catalogue(raw: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+def current_catalogue(raw: DataFrame, labels: Mapping[str, str] | DataFrame | None = None) -> DataFrame:
     """One clean row per link from its newest record; keeps link, record_id and the times."""
     return clean_films(latest_per_link(raw), keep=("link", "record_id", "scraped_at", "ingested_at"),
                        labels=labels)
@@ -93,7 +93,7 @@ def longest_series_top_k(raw: DataFrame, k: int = 10) -> DataFrame:
         "link", "FilmName", "EpisodeCount", "series_rank")
 
 
-def current_condition_counts(raw: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+def current_condition_counts(raw: DataFrame, labels: Mapping[str, str] | DataFrame | None = None) -> DataFrame:
     """Current films (one per link) per series flag and lifecycle condition."""
     return (current_catalogue(raw, labels).groupBy("IsMovies", "Condition")
             .agg(F.count(F.lit(1)).alias("films")))
@@ -201,7 +201,7 @@ def merge_history(history: DataFrame, records_of_changed_links: DataFrame) -> Da
 # -- snapshots and transitions ---------------------------------------------------
 
 
-def catalogue_snapshot_diff(raw: DataFrame, t1, t2, labels: Mapping[str, str] | None = None) -> DataFrame:
+def catalogue_snapshot_diff(raw: DataFrame, t1, t2, labels: Mapping[str, str] | DataFrame | None = None) -> DataFrame:
     """Links added or changed between the catalogue as of t1 and as of t2.
 
     Both snapshots come out of one aggregation: a conditional "latest" per

@@ -50,39 +50,42 @@ def clean_columns(labels: Mapping[str, str] | None = None) -> list:
 
 
 def clean_films(raw: DataFrame, keep: Sequence[str] = ("record_id",),
-                labels: Mapping[str, str] | None = None,
+                labels: Mapping[str, str] | DataFrame | None = None,
                 persist: bool = False) -> DataFrame:
     """Clean every raw row, duplicates included; ``keep`` columns pass through first.
 
-    ``labels`` overrides the built-in state dictionary (for instance with the
-    rows of a dictionary table).  ``persist`` keeps the result in memory and on
+    ``labels`` overrides the built-in state dictionary with another one or with
+    a dictionary table.  ``persist`` keeps the result in memory and on
     disk for a pipeline that reads it many times; the caller unpersists it.
     """
     keep = [k for k in keep if k in raw.columns]
-    out = raw.select(*keep, *clean_columns(labels))
+    if isinstance(labels, DataFrame):
+        out = clean_films_with_label_table(raw, labels, keep)
+    else:
+        out = raw.select(*keep, *clean_columns(labels))
     if persist:
         out = out.persist(StorageLevel.MEMORY_AND_DISK)
     return out
 
 
-def clean_films_with_label_table(raw: DataFrame, labels_table: DataFrame,
-                                 keep: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Clean with the condition taken from a dictionary table.
+def with_state_label(raw: DataFrame, labels_table: DataFrame) -> DataFrame:
+    """``raw`` plus ``_label``: the dictionary's label for the exact state text, or the unknown one.
 
-    A dictionary of bounded size becomes a literal CASE expression (no join at
-    all); a larger one is joined on the exact state text.
+    A left join; adaptive execution broadcasts the dictionary when its
+    measured size allows.
     """
-    from reelframe.sources.tables import state_dictionary
+    labels = labels_table.groupBy(F.col("state_text").alias("_state_text")).agg(F.max("label").alias("_label"))
+    return (raw.join(labels, raw["state"] == labels["_state_text"], "left").drop("_state_text")
+            .withColumn("_label", F.coalesce("_label", F.lit(C.UNKNOWN_CONDITION))))
+
 
-    labels = state_dictionary(labels_table)
-    if labels is not None:
-        return clean_films(raw, keep, labels)
-    lt = labels_table.select(F.col("state_text").alias("_state_text"), F.col("label").alias("_label"))
-    joined = raw.join(lt, raw["state"] == lt["_state_text"], "left")
+def clean_films_with_label_table(raw: DataFrame, labels_table: DataFrame,
+                                 keep: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Clean with the condition taken from a dictionary table of any size."""
     cols = clean_columns()
-    cols[6] = F.coalesce(F.col("_label"), F.lit(C.UNKNOWN_CONDITION)).alias("Condition")
+    cols[CLEAN_COLUMNS.index("Condition")] = F.col("_label").alias("Condition")
     keep = [k for k in keep if k in raw.columns]
-    return joined.select(*keep, *cols)
+    return with_state_label(raw, labels_table).select(*keep, *cols)
 
 
 # DuckDB statement of the cleaning, used by the tests as an independent check.

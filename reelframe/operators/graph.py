@@ -9,6 +9,8 @@ scalar row to the driver, never the graph.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-6, max_iterations: int = 500, check_every: int = 5) -> DataFrame:
+             tolerance: float = 1e-6, check_every: int = 5) -> DataFrame:
     """Weighted PageRank with the mass of edgeless nodes spread evenly.
 
     p(v) = (1 - d)/N + d * (sum_u p(u) w(u,v) / W(u) + D/N), where W(u) is
@@ -80,7 +82,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     dangling = edgeless / n
     base = (1.0 - damping) / n
     checked = None
-    for i in range(1, max_iterations + 1):
+    for i in itertools.count(1):
         # The previous ranks appear once in the plan (through the inflow), so
         # a chain of iterations between checkpoints stays linear.
         inflow = (share.join(rank.withColumnRenamed("id", "src"), "src")
@@ -89,7 +91,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                 .select("id", (F.lit(base) + F.lit(damping) * (F.coalesce("s", F.lit(0.0))
                                                                 + F.lit(dangling / n))).alias("p")))
         dangling = edgeless * (base + damping * dangling / n)
-        if i % check_every == 0 or i == max_iterations:
+        if i % check_every == 0:
             rank = cut_lineage(rank)
             if checked is not None:
                 delta = (rank.join(checked.withColumnRenamed("p", "old"), "id")

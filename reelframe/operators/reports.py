@@ -26,6 +26,15 @@ def _titled() -> F.Column:
     return F.count("FilmName").alias(COUNT)
 
 
+def each_item(df: DataFrame, column: str, *others) -> DataFrame:
+    """One row per item of a list column, next to ``others``.
+
+    The outer form, with missing items dropped afterwards, keeps Spark from
+    adding a "list not empty" filter that would build every list twice.
+    """
+    return df.select(F.explode_outer(column).alias(column), *others).filter(F.col(column).isNotNull())
+
+
 def yearly_film_counts(clean: DataFrame) -> DataFrame:
     """Titled film records per release year; the null year is one group."""
     return (clean.groupBy("ReleaseYear").agg(_titled())
@@ -34,7 +43,7 @@ def yearly_film_counts(clean: DataFrame) -> DataFrame:
 
 def genre_film_counts(clean: DataFrame) -> DataFrame:
     """Titled film records per genre, once per list entry (repeats count)."""
-    return (clean.select(F.explode("Genres").alias("Genres"), "FilmName")
+    return (each_item(clean, "Genres", "FilmName")
             .groupBy("Genres").agg(_titled())
             .orderBy(F.desc(COUNT), F.asc("Genres")))
 
@@ -46,7 +55,7 @@ def type_film_counts(clean: DataFrame) -> DataFrame:
 
 def actor_film_counts(clean: DataFrame) -> DataFrame:
     """Titled film records per actor entry, leaving out the exact 'N/A' placeholder."""
-    return (clean.select(F.explode("Actors").alias("Actors"), "FilmName")
+    return (each_item(clean, "Actors", "FilmName")
             .filter(F.col("Actors") != F.lit(NOT_AVAILABLE))
             .groupBy("Actors").agg(_titled())
             .orderBy(F.desc(COUNT), F.asc("Actors")))
@@ -84,7 +93,7 @@ def most_episodes_per_year(clean: DataFrame) -> DataFrame:
 def average_film_per_genre(clean: DataFrame) -> DataFrame:
     """Titled occurrences of a genre over the distinct years in which that genre appears."""
     avg = F.try_divide(F.count("FilmName"), F.count_distinct("ReleaseYear")).cast("double")
-    return (clean.select(F.explode("Genres").alias("Genres"), "FilmName", "ReleaseYear")
+    return (each_item(clean, "Genres", "FilmName", "ReleaseYear")
             .groupBy("Genres").agg(avg.alias("AvgFilmsPerYear"))
             .orderBy(F.desc_nulls_last("AvgFilmsPerYear"), F.asc("Genres")))
 
@@ -115,7 +124,7 @@ def actor_pair(clean: DataFrame, unordered: bool = False) -> DataFrame:
 
 def director_genre_diversity(clean: DataFrame) -> DataFrame:
     """Distinct genre strings per director (placeholders and null are directors too)."""
-    return (clean.select("Director", F.explode("Genres").alias("Genres"))
+    return (each_item(clean, "Genres", "Director")
             .groupBy("Director").agg(F.count_distinct("Genres").alias("GenreDiversity"))
             .orderBy(F.desc("GenreDiversity"), F.asc_nulls_first("Director")))
 
@@ -175,7 +184,7 @@ def _report_order(name: str, keys: list[str]) -> list[F.Column]:
 
 def genre_year_counts(clean: DataFrame) -> DataFrame:
     """Titled genre occurrences per (genre, release year)."""
-    return (clean.select(F.explode("Genres").alias("Genres"), "ReleaseYear", "FilmName")
+    return (each_item(clean, "Genres", "ReleaseYear", "FilmName")
             .groupBy("Genres", "ReleaseYear").agg(_titled()))
 
 
@@ -207,7 +216,7 @@ def actor_career_span(clean: DataFrame) -> DataFrame:
 def rating_stats_per_genre(clean: DataFrame) -> DataFrame:
     """Count, mean, lowest and highest known rating per genre occurrence."""
     r = F.when(~F.isnan("Rating"), F.col("Rating"))
-    return (clean.select(F.explode("Genres").alias("Genres"), r.alias("r"))
+    return (each_item(clean, "Genres", r.alias("r"))
             .groupBy("Genres")
             .agg(F.count("r").alias("rated"), F.avg(F.col("r").cast("double")).alias("avg_rating"),
                  F.min("r").alias("min_rating"), F.max("r").alias("max_rating")))

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from reelframe.operators import catalogue as CAT
 from reelframe.operators import graph as G
+from reelframe.operators.clean import with_state_label
 from reelframe.session import cut_lineage
-from reelframe.sources.tables import STATE_LABELS, film_records, read_table, state_dictionary
+from reelframe.sources.tables import STATE_LABELS, film_records, read_table
 
 MID_2024 = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 START_2025 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _labels(spark: SparkSession, tables_dir: str):
-    labels = state_dictionary(read_table(spark, tables_dir, STATE_LABELS))
-    if labels is None:
-        raise ValueError("state dictionary too large to inline; clean with the joined form instead")
-    return labels
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, STATE_LABELS)
 
 
 def catalogue_upsert_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,11 +83,8 @@ def completion_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from reelframe.functions.cleaning import condition_label
-
-    raw = film_records(spark, tables_dir)
-    return raw.select("link", "scraped_at",
-                      condition_label(F.col("state"), _labels(spark, tables_dir)).alias("Condition"))
+    raw = film_records(spark, tables_dir).select("link", "scraped_at", "state")
+    return with_state_label(raw, _labels(spark, tables_dir)).select("link", "scraped_at", F.col("_label").alias("Condition"))
 
 
 def series_progress_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

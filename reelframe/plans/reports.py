@@ -37,15 +37,9 @@ CONDITION_COUNTS_SQL = (f"SELECT IsMovies, Condition, count(FilmName) AS FilmCou
                         "GROUP BY IsMovies, Condition")
 
 
-def clean_table(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
+def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every film record cleaned, duplicates kept, record_id passed through."""
-    return clean_ops.clean_films(film_records(spark, tables_dir, spread_out))
-
-
-def _light_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # For reports that read no list column: their cleaning is a few cheap
-    # expressions per row, so the rows are not spread first.
-    return clean_table(spark, tables_dir, spread_out=False)
+    return clean_ops.clean_films(film_records(spark, tables_dir))
 
 
 def clean_table_with_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,14 +76,8 @@ def episode_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def condition_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from reelframe.sources.tables import state_dictionary
-
-    labels = state_dictionary(read_table(spark, tables_dir, STATE_LABELS))
-    if labels is None:
-        raw = film_records(spark, tables_dir).select("record_id", "state").dropDuplicates(["record_id"])
-        return clean_ops.clean_films_with_label_table(
-            raw, read_table(spark, tables_dir, STATE_LABELS)).select("record_id", "Condition")
-    return _per_record(spark, tables_dir, "Condition", C.condition_label(F.col("state"), labels), "state")
+    raw = film_records(spark, tables_dir).select("record_id", "state").dropDuplicates(["record_id"])
+    return clean_ops.with_state_label(raw, read_table(spark, tables_dir, STATE_LABELS)).select("record_id", F.col("_label").alias("Condition"))
 
 
 def genre_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +100,7 @@ def rating_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.yearly_film_counts(_light_clean(spark, tables_dir))
+    return R.yearly_film_counts(clean_table(spark, tables_dir))
 
 
 def genre_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +108,7 @@ def genre_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.type_film_counts(_light_clean(spark, tables_dir))
+    return R.type_film_counts(clean_table(spark, tables_dir))
 
 
 def actor_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,15 +116,15 @@ def actor_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_film_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rating_film_counts(_light_clean(spark, tables_dir))
+    return R.rating_film_counts(clean_table(spark, tables_dir))
 
 
 def episode_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.episode_distribution(_light_clean(spark, tables_dir))
+    return R.episode_distribution(clean_table(spark, tables_dir))
 
 
 def most_episodes_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.most_episodes_per_year(_light_clean(spark, tables_dir))
+    return R.most_episodes_per_year(clean_table(spark, tables_dir))
 
 
 def average_film_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:

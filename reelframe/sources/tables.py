@@ -7,7 +7,6 @@ columns and push filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 FILM_RECORDS = "film_records"
@@ -17,10 +16,6 @@ DETAIL_PAGES = "detail_pages"
 LANDED_JSON = "landed_json"
 STATE_LABELS = "state_labels"
 
-# Largest dictionary that is turned into a literal expression; beyond it the
-# dictionary is joined like any other table.
-MAX_DICTIONARY_ROWS = 1000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -31,58 +26,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def film_records(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
-    """The raw film records, spread over the cluster's cores when they arrive in few splits.
-
-    ``spread_out=False`` reads them as they are, for jobs whose per-row work
-    is too light to pay for the extra exchange.
-    """
+def film_records(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw film records; ``partitions`` spreads them over that many, for a table stored as one large row group."""
     df = read_table(spark, tables_dir, FILM_RECORDS)
-    return spread(df, "record_id") if spread_out else df
+    return df.repartition(partitions, "record_id") if partitions else df
 
 
 def detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetched detail pages, spread over the cores when few splits hold them (parsing is per page)."""
-    return spread(read_table(spark, tables_dir, DETAIL_PAGES), "page_id")
+    """Fetched detail pages."""
+    return read_table(spark, tables_dir, DETAIL_PAGES)
 
 
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetched listing pages, spread over the cores when few splits hold them."""
-    return spread(read_table(spark, tables_dir, LISTING_PAGES), "page_id")
+    """Fetched listing pages."""
+    return read_table(spark, tables_dir, LISTING_PAGES)
 
 
 def landed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed raw JSON bodies, spread over the cores when few splits hold them (parsing is per body)."""
-    return spread(read_table(spark, tables_dir, LANDED_JSON), "doc_id")
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan yields fewer splits than there are cores.
-
-    A small table, or one stored as a single row group, is read by one task,
-    which would then run all of the cleaning alone.  A large table already
-    arrives in many splits and is returned unchanged, so this never adds a
-    shuffle at scale.  Partitioning by record_id also serves the per-record
-    deduplication that many jobs start with.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # A Spark Connect session exposes neither; read the table as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def state_dictionary(labels: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS) -> dict[str, str] | None:
-    """The state dictionary as a Python dict when it has at most max_rows entries.
-
-    Only max_rows + 1 rows ever reach the driver, so the size is checked
-    before anything is collected.  None means "too large, join it instead".
-    """
-    rows = labels.select("state_text", "label").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return {r["state_text"]: r["label"] for r in rows}
+    """Landed raw JSON bodies."""
+    return read_table(spark, tables_dir, LANDED_JSON)

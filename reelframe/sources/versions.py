@@ -1,11 +1,11 @@
-"""Numbered versions of an output folder: publish without deleting anything.
-
-A job that "replaces its earlier output" writes a new folder
-``<target>/version=<n>`` next to the earlier ones, and readers take the
-newest complete version (one with Spark's _SUCCESS marker).  Nothing is
-removed, a half-written version is never read, and a rerun publishes
-exactly one current copy.  Old versions can be expired by whoever owns the
-storage.
+"""Numbered versions of an output folder: replace what readers see without deleting anything.
+
+A job that replaces its earlier output writes ``<target>/_version-<n>``, a
+name that Spark's readers skip.  Once it is complete, earlier versions get
+such a name too and the new one becomes ``version=<n>``: the target folder, read
+by its plain path, then holds exactly one copy (with a ``version`` column).  A
+half-written version is never read.  Hidden versions can be expired by
+whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 PREFIX = "version="
+# Spark's readers skip names with a leading underscore, unless they hold "=".
+HIDDEN = "_version-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,12 +31,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def _numbers(spark: SparkSession, target: str, complete_only: bool) -> list[int]:
+    """Numbers of the visible complete versions, or of all that were ever begun."""
     fs, p, jvm = _fs(spark, target)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
+        if not complete_only:
+            name = name.replace(HIDDEN, PREFIX)
         if not (status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit()):
             continue
         if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
@@ -54,12 +59,26 @@ def latest(spark: SparkSession, target: str) -> str | None:
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> str:
-    """Call ``write(path)`` with the next free version path under target and return that path.
+    """Call ``write(path)`` with a new hidden path, then show that version alone; returns its visible path.
 
-    ``write`` must fail rather than overwrite (Spark's default save mode), so
-    two writers racing for one number cannot mix their files.
+    One job at a time may publish to a target.
     """
     numbers = _numbers(spark, target, complete_only=False)
     path = version_path(target, (numbers[-1] + 1) if numbers else 1)
-    write(path)
+    hidden = _hidden(path)
+    write(hidden)
+    for number in _numbers(spark, target, complete_only=True):
+        _rename(spark, version_path(target, number), _hidden(version_path(target, number)))
+    _rename(spark, hidden, path)
     return path
+
+
+def _hidden(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{name.replace(PREFIX, HIDDEN)}"
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, p, jvm = _fs(spark, old)
+    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"could not rename {old} to {new}")

@@ -1,10 +1,10 @@
 """Batch-numbered output folders for streaming jobs.
 
-A micro-batch writes its rows to ``<base>/batch_id=<n>`` once: a batch
-replayed after a failure finds its folder complete (Spark's _SUCCESS marker)
-and writes nothing, because a replay recomputes the same rows; an attempt
-that failed before committing left no visible files, so the replay writes
-into the same folder.  Nothing is ever deleted.  Readers see every batch as one table with a ``batch_id``
+A micro-batch writes its rows to a hidden folder of its own and, once
+complete, renames it to ``<base>/batch_id=<n>``: a batch replayed after a
+failure either finds that folder and writes nothing, because a replay
+recomputes the same rows, or starts afresh, and what an interrupted attempt
+left stays hidden.  Nothing is ever deleted.  Readers see every batch as one table with a ``batch_id``
 column (partition discovery), which makes two reads cheap:
 
 * all rows of batches before n (for "was this key seen before?" checks);
@@ -14,18 +14,22 @@ column (partition discovery), which makes two reads cheap:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    path = f"{base.rstrip('/')}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{path}/_SUCCESS"):
+    path, attempt = f"{base.rstrip('/')}/batch_id={batch_id}", f"{base.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
+    if _exists(df.sparkSession, path):
         return
-    df.write.mode("append").parquet(path)
+    df.write.parquet(attempt)
+    jvm = df.sparkSession.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+    if not source.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not publish {path}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,13 +40,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
     """Every written batch as one table with a batch_id column; None before the first batch."""
-    if not _exists(spark, base):
-        return None
-    try:
-        return spark.read.option("basePath", base).parquet(base)
-    except AnalysisException:
-        # Only empty batches so far: no file to take a schema from.
-        return None
+    # Every batch, an empty one too, leaves a file with the schema; any read error is a real one.
+    return spark.read.option("basePath", base).parquet(base) if _any_batch(spark, base) else None
+
+
+def _any_batch(spark: SparkSession, base: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/batch_id=*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
 def read_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:

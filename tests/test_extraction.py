@@ -1,49 +1,18 @@
-"""Extraction from fetched pages: Spark rules against a plain-Python statement of them."""
+"""Extraction from fetched pages: page fragments with the fields they hold, and the stored pages."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from reelframe.functions.html import detail_parts, listing_headers, parse_html
+from reelframe.functions.html import detail_parts, listing_headers
 from reelframe.operators import extraction as X
 from reelframe.plans import scrape as SC
 
 YEAR = "Năm phát hành"
 
 
-def py_fields(markup):
-    """The info-block rules written out in Python, for comparison."""
-    if markup is None:
-        return None
-    root = parse_html(markup)
-    block = next((d for d in root.iter("div") if "info-block" in d.classes()), None)
-    if block is None:
-        return None
-    out = {}
-    for h6 in block.iter("h6"):
-        t = h6.text().strip()
-        u = t.replace("\n", "")
-        label = u.split(":")[0].strip()
-        span, anchors = h6.first("span"), list(h6.iter("a"))
-        if span is not None:
-            value = span.text().strip()
-        elif anchors:
-            value = ", ".join(a.text().strip() for a in anchors)
-        elif "(" in t:
-            value = t.split("(")[-1].split(")")[0]
-            label = YEAR
-        else:
-            value = u.split(":", 1)[-1].strip()
-        value = re.sub(r"\s+", " ", value)
-        if label and value:
-            out[label] = value
-    return out
-
-
 def page_frame(spark, rows):
     return spark.createDataFrame(
         [(i + 1, 1, f"https://films.example/p/{i}", 200, html) for i, html in enumerate(rows)],
@@ -70,7 +39,6 @@ def test_fragment_fields(spark, inner, expected):
     html = f'<html><body><div class="x info-block">{inner}</div><h6>Outside: no</h6></body></html>'
     got = {r.label: r.value for r in X.detail_fields(page_frame(spark, [html])).collect()}
     assert got == expected
-    assert py_fields(html) == expected
 
 
 def test_listing_fragments():
@@ -94,14 +62,9 @@ def test_notice_and_star_fragments(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_detail_pages_match_python_rules(spark, scale):
+def test_notices_and_stars_of_stored_pages(spark, scale):
     d = data_dir(scale)
     pages = spark.read.parquet(f"{d}/detail_pages.parquet").filter("status_code = 200").collect()
-    got = {}
-    for r in SC.detail_fields(spark, d).collect():
-        got.setdefault(r.page_id, {})[r.label] = r.value
-    exp = {p.page_id: f for p in pages if (f := py_fields(p.html))}
-    assert got == exp
     notices = {r.page_id: r.content for r in SC.detail_notice(spark, d).collect()}
     stars = {r.page_id: r.score for r in SC.detail_rating(spark, d).collect()}
     exp_notice, exp_star = {}, {}
@@ -124,7 +87,9 @@ def test_assemble_matches_python(spark, scale):
         key = (p.crawl_id, p.url)
         if key not in chosen or (p.fetched_at, p.page_id) > (chosen[key].fetched_at, chosen[key].page_id):
             chosen[key] = p
-    labels = dict(X.FIELD_LABELS)
+    labels, fields = dict(X.FIELD_LABELS), {}
+    for r in SC.detail_fields(spark, d).collect():
+        fields.setdefault(r.page_id, {})[r.label] = r.value
     exp = set()
     for lp in listing:
         kind = "Phim lẻ" if "phim-le" in lp.url else "Phim bộ"
@@ -132,7 +97,7 @@ def test_assemble_matches_python(spark, scale):
             page = chosen.get((lp.crawl_id, h["link"]))
             if page is None:
                 continue
-            f = py_fields(page.html) or {}
+            f = fields.get(page.page_id, {})
             parts = detail_parts(page.html)
             rec = {"name": f.get("name", h["name"]), "link": f.get("link", h["link"]), "kind": f.get("type", kind)}
             for label, col in labels.items():

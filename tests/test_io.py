@@ -187,8 +187,9 @@ def test_batch_job_outputs(spark, scratch, tables_dir):
     for name in ["recruit", *R.SORTED_REPORTS]:
         assert os.path.exists(os.path.join(_latest_dir(os.path.join(out, "search", name)), "_SUCCESS"))
     assert spark.read.text(_latest_dir(os.path.join(out, "search", "recruit"))).count() == 2 * len(rows)
-    # The rerun published a second version and removed nothing.
-    assert sorted(os.listdir(os.path.join(out, "clean_films"))) == ["version=000001", "version=000002"]
+    # The target folder reads as one copy by its plain path; the first run's files are hidden, not removed.
+    assert spark.read.json(os.path.join(out, "clean_films")).count() == len(rows)
+    assert sorted(os.listdir(os.path.join(out, "clean_films"))) == ["_version-000001", "version=000002"]
     quarantined = spark.read.parquet(_latest_dir(os.path.join(out, "quarantine"))).count()
     assert quarantined == IO.json_quarantine(spark, tables_dir).count()
 

@@ -151,3 +151,14 @@ def test_near_duplicate_titles_brute_force(spark, tables_dir):
     assert set(got) == set(exp)
     for k, v in got.items():
         assert v == pytest.approx(exp[k])
+
+
+def test_large_state_dictionary_gives_the_same_labels(spark):
+    from reelframe.operators.clean import with_state_label
+
+    raw = spark.createDataFrame([(1, "Đang chiếu"), (2, "khác"), (3, None)], "record_id long, state string")
+    small = [("Đang chiếu", "Ongoing")]
+    for rows in (small, small + [(f"state {i}", "Other") for i in range(1001)]):
+        labels = spark.createDataFrame(rows, "state_text string, label string")
+        got = {r.record_id: r._label for r in with_state_label(raw, labels).collect()}
+        assert got == {1: "Ongoing", 2: "Unknown", 3: "Unknown"}

@@ -123,3 +123,17 @@ def test_raw_ingest_stream_with_restart(spark, tables_dir, run_dir):
     cols = ["doc_id", "file_name", "item_index", "FilmName", "Genres", "Actors", "Rating", "Status"]
     assert sorted(norm_rows(got.select(*cols).collect()), key=repr) == \
         sorted(norm_rows(exp.select(*cols).collect()), key=repr)
+
+
+def test_interrupted_batch_is_replayed_exactly(spark, scratch):
+    from reelframe.streaming import changelog
+
+    base = os.path.join(scratch, "replayed")
+    assert changelog.read_batches(spark, base) is None
+    # Made up for the test: what an attempt that never finished left behind.
+    spark.range(3).write.parquet(os.path.join(base, "_attempt-interrupted"))
+    assert changelog.read_batches(spark, base) is None
+    for _ in range(2):
+        changelog.write_batch(spark.range(3), base, 0)
+    changelog.write_batch(spark.range(0), base, 1)
+    assert changelog.read_batches(spark, base).count() == 3

@@ -20,7 +20,9 @@ def test_publish_and_latest(spark, scratch):
     assert spark.read.parquet(versions.latest(spark, target)).count() == 5
     third = versions.publish(spark, target, lambda p: spark.range(1).write.parquet(p))
     assert third.endswith("version=000004")
-    assert sorted(os.listdir(target)) == ["version=000001", "version=000002", "version=000003", "version=000004"]
+    # Nothing is removed; earlier complete versions are hidden from plain reads of the folder.
+    assert sorted(os.listdir(target)) == ["_version-000001", "_version-000002", "version=000003", "version=000004"]
+    assert spark.read.parquet(target).count() == 1
 
 
 def test_batch_folders_are_written_once(spark, scratch):
