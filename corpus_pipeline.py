@@ -28,7 +28,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     prototypes = language.learn_prototypes(docs)
     if not prototypes:
         return docs
-    return language.identify_language(docs, prototypes).filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    docs, restored = T.shielded(docs, ["text"])
+    return restored(language.identify_language(docs, prototypes).filter(F.col("lang_pred") != language.UNKNOWN))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,17 +37,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A row that repeats another one's id and text goes as well.
     """
+    docs, restored = T.shielded(docs, ["doc_id", "text"])
     groups = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"))
     gone = groups.filter("NOT kept").select("doc_id").distinct()
     again = Window.partitionBy("doc_id", "text_hash").orderBy("text_hash")
-    return (docs.join(gone, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
-            .withColumn("copy", F.row_number().over(again)).filter("copy = 1").select(docs.columns))
+    return restored(docs.join(gone, "doc_id", "left_anti").withColumn("text_hash", F.xxhash64("text"))
+                    .withColumn("copy", F.row_number().over(again)).filter("copy = 1"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    hits = contamination.benchmark_hits(docs, contamination.benchmark_items(spark, tables_dir))
-    return hits.filter("n_hit = 0").select(docs.columns)
+    docs, restored = T.shielded(docs, ["doc_id", "text"])
+    return restored(contamination.benchmark_hits(docs, contamination.benchmark_items(spark, tables_dir)).filter("n_hit = 0"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

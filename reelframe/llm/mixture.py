@@ -94,6 +94,7 @@ class Mixture:
 
     def __init__(self, docs: DataFrame, weights: list[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
                  block_words: int = 128, shard_slots: int = 4096, seed: int = 11):
+        docs = docs.select("doc_id", "text", "source")
         spark, self.block_words = docs.sparkSession, block_words
         size = F.coalesce(F.regexp_count("text", F.lit(T.WORD)), F.lit(0)).cast("long")
         totals = (docs.select("source", size.alias("size")).groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))

@@ -132,9 +132,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in brackets; a null text stays null.
 
-    Columns named ``key_a`` or ``key_b`` are dropped, all others pass through.
+    All other columns pass through.
     """
-    docs = docs.drop(*T.KEYS)
+    docs, restored = T.shielded(docs, ["doc_id", "text"])
     found = personal_data(docs.select("doc_id", "text")).filter(F.size("spans") > 0).select(*T.KEYS, "spans").distinct()
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank"))))
@@ -148,7 +148,7 @@ def redact(docs: DataFrame) -> DataFrame:
     clean = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.char_length("text"))))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean).alias("text")
-    return T.keyed(docs).join(found, T.KEYS, "left").select(*(text if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    return restored(T.keyed(docs).join(found, T.KEYS, "left").select(*(text if c == "text" else F.col(c) for c in docs.columns)))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

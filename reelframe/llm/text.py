@@ -7,7 +7,7 @@ of a Python loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -204,4 +204,11 @@ def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
 KEYS = ["key_a", "key_b"]
 
 
+def shielded(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but ``keep`` renamed, so that none clashes with a working column, and the way back."""
+    names = {c: c if c in keep else f"extra_{i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())),
+            lambda out: out.select(*(F.col(n).alias(c) for c, n in names.items())))
+
+
 ship_by_value(__name__)
