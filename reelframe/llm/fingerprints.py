@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.shipping import ship_by_value
 from reelframe.llm import text as T
-from reelframe.llm.near_duplicates import confirmed_pairs
+from reelframe.llm.near_duplicates import confirmed_pairs, family_links, linked_groups
+from reelframe.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PLACES = 128
@@ -45,21 +46,41 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(add, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "fingerprint string"]))
 
 
-def similar_texts(docs: DataFrame, percent: int = 80, band_places: int = 8) -> DataFrame:
-    """(a, b): ids of texts with a Jaccard similarity of ``percent`` hundredths, b each time and a the smallest id of a shared band.
+def widest_band(percent: int, miss: float = 1e-6) -> int:
+    """Most places a band may have so that texts of this similarity share one at least, but for a chance of ``miss``."""
+    missed = lambda places: (1 - (percent / 100) ** places) ** (PLACES // places)
+    return max((places for places in range(1, PLACES + 1) if missed(places) <= miss), default=1)
 
-    Fingerprints are cut into bands; texts with an equal band meet at the
-    band's smallest id and are verified there on their full shingle sets, so
-    a large family of copies costs one pair a member, not all pairs.
+
+def similar_texts(docs: DataFrame, percent: int = 80, band_places: int | None = None) -> DataFrame:
+    """(a, b): ids, a the smaller, of texts with a Jaccard similarity of ``percent`` hundredths or more.
+
+    Fingerprints are cut into bands of ``band_places``, by default as wide as
+    ``widest_band`` allows.  Texts with an equal band meet at the band's
+    smallest id and are verified there on their full shingle sets.  Those of a
+    band that are still in different groups are then compared with each other.
+    So links lead from each text to all that are similar to it, while a large
+    family of copies costs about one pair a member, not all pairs.
     """
+    band_places = band_places or widest_band(percent)
     digits = 4 * band_places
     band = F.transform(F.sequence(F.lit(0), F.lit(PLACES // band_places - 1)),
-                       lambda k: F.concat_ws(":", k.cast("string"), F.substring("fingerprint", k * digits + 1, F.lit(digits))))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bands = fingerprint(texts.filter(F.regexp_like("text", F.lit(T.WORD)))).select("doc_id", F.explode(band).alias("band"))
-    first = bands.groupBy("band").agg(F.min("doc_id").alias("a"))
-    pairs = bands.join(first, "band").filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    return confirmed_pairs(pairs, texts, SHINGLE_WORDS, percent)
+                       lambda k: F.xxhash64(k, F.substring("fingerprint", k * digits + 1, F.lit(digits))))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
+    rows = cut_lineage(fingerprint(texts.filter(F.regexp_like("text", F.lit(T.WORD))))
+                       .select("doc_id", F.sha2("text", 256).alias("content"), "fingerprint"))
+    # Equal texts are linked at once, and only the first of them is compared with others.
+    firsts = rows.groupBy("content").agg(F.min("doc_id").alias("a"), F.first("fingerprint").alias("fingerprint"))
+    equal = rows.select("doc_id", "content").join(firsts.select("content", "a"), "content").filter("a < doc_id").select("a", F.col("doc_id").alias("b"))
+    bands = firsts.select(F.col("a").alias("id"), F.explode(band).alias("band"))
+    centres = bands.groupBy("band").agg(F.min("id").alias("centre"))
+    met = cut_lineage(bands.join(centres, "band").filter("centre < id").select("centre", "id").distinct())
+    links = cut_lineage(confirmed_pairs(met.select(F.col("centre").alias("a"), F.col("id").alias("b")), texts, SHINGLE_WORDS, percent))
+    groups = linked_groups(met.select("id").distinct(), links)
+    families = cut_lineage(met.join(groups, "id"))
+    mixed = families.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("centre")
+    more = family_links(families.join(mixed, "centre"), texts, SHINGLE_WORDS, percent)
+    return equal.unionByName(links).unionByName(more).distinct()
 
 
 def _compare(ids: list, texts: list[str]) -> pa.RecordBatch:

@@ -109,7 +109,7 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _family_links(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def family_links(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between different groups of each family.
 
     ``families`` has ``centre``, ``id`` and ``group``.  Classes outside a
@@ -130,7 +130,7 @@ def _family_links(families: DataFrame, docs: DataFrame, width: int, percent: int
     return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(_compare_blocks(percent), "a long, b long").distinct()
 
 
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(id, group): the smallest id that links lead to, for every node."""
     linked = connected_components(links.select(F.explode(F.array("a", "b")).alias("id")).distinct(), undirected(links, "a", "b"))
     return nodes.join(linked, "id", "left").select("id", F.coalesce("label", "id").alias("group"))
@@ -172,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, pe
                         .select("a", F.col("id").alias("b")).distinct())
     links = cut_lineage(confirmed_pairs(stars, texts, width, percent))
     nodes = postings.select("id").distinct()
-    groups = cut_lineage(_groups(nodes, links))
+    groups = cut_lineage(linked_groups(nodes, links))
 
     # Lists that still hold several groups: each group but the largest against all others.
     members = postings.join(groups, "id")
@@ -193,8 +193,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, pe
     likely = cut_lineage(
         rest.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("s")), "a")
         .join(signatures.select(F.col("id").alias("b"), "signature"), "b").filter(agree >= matches).select("a", "b"))
-    more = cut_lineage(confirmed_pairs(likely, texts, width, percent).unionByName(_family_links(families, texts, width, percent)))
-    groups = _groups(nodes, links.unionByName(more))
+    more = cut_lineage(confirmed_pairs(likely, texts, width, percent).unionByName(family_links(families, texts, width, percent)))
+    groups = linked_groups(nodes, links.unionByName(more))
 
     component = (classes.join(groups, "id", "left")
                  .select("digest_a", "digest_b", F.coalesce("group", "id").alias("component_id")))

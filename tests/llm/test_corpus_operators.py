@@ -109,6 +109,26 @@ def test_fingerprints(docs, empty, rows):
     assert {(0, 1), (0, 2)} <= pairs and all(b in (1, 2) for _, b in pairs)
 
 
+def test_similar_texts_are_all_linked(spark):
+    # Made-up texts: 200 families of three edited copies; the first is edited more than the others.
+    rng, texts = random.Random(7), []
+    for _ in range(200):
+        base = [str(rng.randrange(10**6)) for _ in range(200)]
+        for edits in (5, 2, 2):
+            copy = list(base)
+            for at in rng.sample(range(200), edits):
+                copy[at] = str(rng.randrange(10**6))
+            texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(196)} for t in texts]
+    near = {(a, b) for b in range(len(sets)) for a in range(b - b % 3, b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    got = {(r.a, r.b) for r in fingerprints.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    group = list(range(len(texts)))
+    for a, b in sorted(got):
+        group = [group[a] if g == group[b] else g for g in group]
+    assert len(near) > 50 and got <= near
+    assert [(a, b) for a, b in near if group[a] != group[b]] == []
+
+
 def test_mixture(docs, empty):
     mix = mixture.Mixture(docs, share=1.5, block_words=16, shard_slots=64)
     taken = mix.words_taken().collect()
