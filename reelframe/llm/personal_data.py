@@ -3,10 +3,12 @@
 E-mail addresses, IPv4 addresses, card numbers and phone numbers of regular
 form are found directly and serve as seeds.  Everything that looks like an
 identifier, seed or not, is an instance; the two words before it are its
-context.  Contexts and instances form a graph that is scored in rounds: a
-context is as trustworthy as the instances it introduces, an instance as the
-contexts that introduce it.  What a trusted context introduces is personal
-data too, even where its form is irregular.  DataFrame expressions only.
+context.  An earlier identifier counts there as a word that tells only its
+shape, and at the start of a text one word is enough.  Contexts and instances
+form a graph that is scored in rounds: a context is as trustworthy as the
+instances it introduces, an instance as the contexts that introduce it.  What
+a trusted context introduces is personal data too, even where its form is
+irregular.  DataFrame expressions only.
 """
 
 from __future__ import annotations
@@ -36,15 +38,18 @@ _SPAN = "struct<start: int, end: int, found: string, before: string>"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Every match with its code point range and the text just before it."""
+    """Every match with its code point range and the text just before it, in which earlier matches are replaced by their shape."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
     def step(done: Column, part: Column) -> Column:
         begin = done["at"] + F.char_length(part["gap"])
         end = begin + F.coalesce(F.char_length(part["found"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), part["found"].alias("found"), F.right(part["gap"], F.lit(80)).alias("before"))
-        return F.struct(end.alias("at"), F.when(part["found"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+        before = F.right(F.concat(done["before"], F.right(part["gap"], F.lit(80))), F.lit(80))
+        span = F.struct(begin.alias("start"), end.alias("end"), part["found"].alias("found"), before.alias("before"))
+        shape = F.when(F.contains(part["found"], F.lit("@")), "[name]").otherwise("[number]")
+        return F.struct(end.alias("at"), F.concat(before, shape).alias("before"),
+                        F.when(part["found"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
 
     return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(
         F.array().cast(f"array<{_SPAN}>"))
@@ -113,7 +118,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     overlaps = lambda s: F.exists("regular", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))
     rank_of = lambda s: F.get(F.filter("regular", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"])), F.lit(0))["rank"]
-    context = lambda s: F.regexp_extract(F.lower(s["before"]), r"(\S+\s+\S+)\s*$", 1)
+    context = lambda s: F.regexp_extract(F.lower(s["before"]), r"(\S+(?:\s+\S+)?)\s*$", 1)
     rows = cut_lineage(
         T.keyed(docs).select(*T.KEYS, "doc_id", _regular(text).alias("regular"), _matches(text, INSTANCE).alias("like"))
         .withColumn("like", F.transform("like", lambda s: F.struct(

@@ -90,6 +90,14 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert [(r.context, r["rank"]) for r in found] == [("account number", 2)]
 
 
+def test_contexts_in_contact_lists(spark):
+    # Made-up numbers: regular ones after "Phone:" and "Fax", and one of irregular form after each.
+    texts = [f"Phone: +1 555 010 {k} Fax +1 555 020 {k}" for k in range(1000, 1040)] + ["Phone: 555 0177 Fax 555 0188", "Room 555 0199"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[0] == clean[40] == "Phone: [PHONE] Fax [PHONE]" and clean[41] == texts[41]
+
+
 def test_contamination(spark, docs, empty, rows):
     long_item = " ".join(rows[3][1].split()[10:25])
     items = spark.createDataFrame([(1, long_item.upper()), (2, "one"), (3, None), (4, "!!")], "item_id long, text string")
