@@ -22,13 +22,13 @@ from reelframe.session import checkpoint_dir
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without a letter.
 
-    Languages are learned from the documents that carry a mark; if none does,
-    nothing can be told apart and all documents stay.
+    Languages are learned from the documents that carry a mark; if none with a
+    letter does, all documents with a letter stay.
     """
     prototypes = language.learn_prototypes(docs)
-    if not prototypes:
-        return docs
     docs, restored = T.shielded(docs, ["text"])
+    if not any(vector.any() for vector in prototypes.values()):
+        return restored(language.with_letters(docs))
     return restored(language.identify_language(docs, prototypes).filter(F.col("lang_pred") != language.UNKNOWN))
 
 

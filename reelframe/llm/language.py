@@ -125,6 +125,16 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
     return docs.mapInArrow(tell, ", ".join([*fields, "lang_pred string", "lang_score double"]))
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in whose ``text`` a language can be told at all: those with a letter."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the corpus's own language marks."""
     docs = T.documents(spark, tables_dir)

@@ -27,3 +27,11 @@ def test_stages(spark, scratch):
     assert {r.text for r in found} == {"plain words stand here today", "write to [EMAIL] please"}
     blocks = pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {i for b in blocks for i in b.doc_ids} == {1, 4}
+
+
+def test_texts_without_letters_go_even_if_no_language_is_learned(spark):
+    # Made-up texts; the marks stand on none of them, or only on the one without a letter.
+    for mark in (None, "en"):
+        docs = spark.createDataFrame([(1, "plain words", None), (2, "12 34", mark), (3, None, None), (4, "5 é", None)],
+                                     "doc_id long, text string, lang string")
+        assert {r.doc_id for r in pipeline.known_language(spark, docs, "").collect()} == {1, 4}
