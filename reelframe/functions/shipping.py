@@ -14,3 +14,7 @@ from pyspark import cloudpickle
 
 def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# Modules registered here refer to this one.
+ship_by_value(__name__)
