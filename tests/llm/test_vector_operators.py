@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -153,3 +156,13 @@ def test_vectors_of_different_length():
     mixed = pa.array([[1.5], [], [-0.1, 2.0]], pa.list_(pa.float32()))
     assert V.integers(mixed, 2).tolist() == [[3, 0], [0, 0], [-1, 4]]
     assert V.unpacked(pa.array([b"\x01\0\0\0", b""])).tolist() == [[1], [0]]
+
+
+def test_python_functions_run_where_the_package_is_missing(tmp_path):
+    """Workers load the functions from what Spark sends them, without importing this package."""
+    from pyspark import cloudpickle
+
+    code = "import importlib.util, pickle, sys; assert importlib.util.find_spec('reelframe') is None; pickle.load(sys.stdin.buffer)"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    sent = cloudpickle.dumps([PS._searched(5), VQ._trees(8, 1), VC._numbered(1)])
+    subprocess.run([sys.executable, "-c", code], input=sent, cwd=tmp_path, env=env, check=True)
