@@ -6,11 +6,13 @@ weights depend on how often the word before was seen, and are learned by
 expectation-maximisation on held-out counts: each training token is predicted
 from the counts without itself.
 
-Nothing is counted row by row.  The corpus is cut into parts; each part sends
-its distinct words and bigrams, sorted and packed, to the buckets of the key
-space, and gets back the corpus-wide count of each in the same order.  Both
-grow with the corpus, and a very frequent word costs a part no more than a
-rare one.
+Nothing is counted row by row.  The corpus is cut into parts of a fixed size;
+each part sends its distinct words and bigrams, sorted and packed, to the ranges
+of the key space, and gets back the corpus-wide count of each in the same order.
+The number of ranges is fixed up to about 100 GB of text, so what is sent grows in
+proportion to the corpus; beyond that there are more ranges, so that the keys of
+each still fit one task.  A very frequent word costs a part no more than a rare
+one.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SMOOTHING = 0.1
 # Steps of a probability's logarithm (base 2) that the weights are learned from.
 FINENESS = 4
 NEVER = 1 << 20
+# Ranges that keys are counted in, and parts that one range may hear from before there are more ranges.
+RANGES, PARTS_PER_RANGE = 2048, 8
 # Most rounds of expectation-maximisation; it stops when no weight moves by 1e-7.
 ROUNDS = 200
 
@@ -174,7 +178,7 @@ def _score(part: pa.Table, returned: pa.Table) -> pa.Table:
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, learn: Column, part_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, part_bytes: int = 6 << 20) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id``, ``text``), learned from the rows where ``learn`` holds.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
@@ -187,7 +191,7 @@ def score_texts(docs: DataFrame, learn: Column, part_bytes: int = 16 << 20) -> D
     texts = docs.select(F.pmod(F.xxhash64("text", "doc_id"), F.lit(parts)).cast("int").alias("part"),
                         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     by_part = texts.groupBy("part")
-    totals = (by_part.applyInArrow(_send(parts), "part int, kind int, bucket int, keys binary, counts binary")
+    totals = (by_part.applyInArrow(_send(max(RANGES, parts // PARTS_PER_RANGE)), "part int, kind int, bucket int, keys binary, counts binary")
               .groupBy("kind", "bucket").applyInArrow(_total, "part int, kind int, bucket int, totals binary, tokens long, distinct long"))
     cells = (by_part.cogroup(totals.groupBy("part")).applyInArrow(_held_out, "bucket long, pair long, word long, n long, distinct long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"), F.max("distinct").alias("distinct")))
