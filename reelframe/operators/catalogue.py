@@ -9,84 +9,97 @@ costs one row per task, not one giant group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.functions.cleaning import UNKNOWN_CONDITION
+from reelframe.functions.text import strip
+from reelframe.operators.clean import CLEAN_COLUMNS, RAW_COLUMNS, RAW_FIELDS_OF, TRACKED_COLUMNS, clean_films
 from reelframe.operators.clean import CLEAN_FILMS_SQL as _CLEAN_SQL
-from reelframe.operators.clean import RAW_COLUMNS, TRACKED_COLUMNS, clean_films
 from reelframe.operators.sequence import with_neighbour, with_running_number
+from reelframe.operators.similar import PLACEHOLDERS
+from reelframe.sources import outputs
 
 ORDER = ["scraped_at", "ingested_at", "record_id"]
 _RAW_FIELDS = [c for c in RAW_COLUMNS if c != "link"]
 
 
-def latest_struct(cond: F.Column | None = None) -> F.Column:
+def latest_struct(cond: F.Column | None = None, fields: Sequence[str] = _RAW_FIELDS) -> F.Column:
     """max of (scraped_at, ingested_at, record_id, raw fields...), optionally over rows meeting cond."""
-    s = F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in _RAW_FIELDS])
+    s = F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in fields])
     return F.max(s if cond is None else F.when(cond, s))
 
 
-def latest_per_link(raw: DataFrame) -> DataFrame:
-    """The newest raw record of every link (scraped_at, ingested_at, record_id order)."""
-    return raw.groupBy("link").agg(latest_struct().alias("_r")).select("link", "_r.*")
+def current_catalogue(raw: DataFrame, labels: Mapping[str, str] | DataFrame | None = None,
+                      columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """One clean row per link from its newest record; keeps link, record_id and the times.
 
-
-def current_catalogue(raw: DataFrame, labels: Mapping[str, str] | DataFrame | None = None) -> DataFrame:
-    """One clean row per link from its newest record; keeps link, record_id and the times."""
-    return clean_films(latest_per_link(raw), keep=("link", "record_id", "scraped_at", "ingested_at"),
-                       labels=labels)
+    Only the raw fields that ``columns`` are made from travel.
+    """
+    fields = sorted({f for c in columns for f in RAW_FIELDS_OF[c]} - {"link"})
+    latest = raw.groupBy("link").agg(latest_struct(fields=fields).alias("_r")).select("link", "_r.*")
+    others = [F.lit(None).cast("string").alias(f) for f in _RAW_FIELDS if f not in fields]
+    return clean_films(latest.select("*", *others), keep=("link", *ORDER), labels=labels).select("link", *ORDER, *columns)
 
 
 CATALOGUE_COLUMNS = ["link", "record_id", "scraped_at", "FilmName", "IsMovies", "ReleaseYear", "Status",
                      "EpisodeCount", "Condition", "Genres", "Director", "Actors", "Rating"]
 
 
-def catalogue_upsert_by_link(raw: DataFrame) -> DataFrame:
-    """The current catalogue in its published shape."""
-    return current_catalogue(raw).select(*CATALOGUE_COLUMNS)
-
+def upsert_catalogue(new_raw: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Merge newly scraped raw records into a stored catalogue keyed by link; returns it.
 
-def merge_catalogue(target: DataFrame | None, new_raw: DataFrame) -> DataFrame:
-    """Merge newly scraped raw records into a stored catalogue keyed by link.
-
-    ``target`` holds CATALOGUE_COLUMNS plus ingested_at.  A new row replaces
-    the stored one only when it is newer by (scraped_at, ingested_at,
-    record_id); new links are inserted.  Merging the same records again gives
-    the same table, and merging batches in any split equals one merge of all.
+    A new row replaces the stored one only when it is newer by (scraped_at,
+    ingested_at, record_id); new links are inserted.  Merging the same records
+    again gives the same table, and merging batches in any split equals one
+    merge of all.  Only the table's partitions that the new links fall into are
+    rewritten.
     """
     incoming = current_catalogue(new_raw).select(*CATALOGUE_COLUMNS, "ingested_at")
-    if target is None:
-        return incoming
-    both = target.select(*CATALOGUE_COLUMNS, "ingested_at").unionByName(incoming)
-    rest = [c for c in CATALOGUE_COLUMNS if c not in ("link", "record_id", "scraped_at")]
-    best = F.max(F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in rest]))
-    return (both.groupBy("link").agg(best.alias("_b"))
-            .select("link", *[F.col(f"_b.{c}").alias(c) for c in ORDER + rest])
-            .select(*CATALOGUE_COLUMNS, "ingested_at"))
-
-
-def upsert_catalogue(spark, new_raw: DataFrame, target_dir: str) -> str:
-    """Merge ``new_raw`` into the catalogue stored under ``target_dir``; returns the new version's path.
-
-    Every merge publishes a new numbered version next to the previous ones, so
-    a reader never sees a half-written table and nothing is overwritten while
-    it is being read.
-    """
-    from reelframe.sources import versions
+    rest = [c for c in CATALOGUE_COLUMNS if c not in ("link", *ORDER)]
 
-    current = versions.latest(spark, target_dir)
-    target = spark.read.parquet(current) if current else None
-    merged = merge_catalogue(target, new_raw)
-    return versions.publish(spark, target_dir, lambda out: merged.write.parquet(out))
+    def newest(stored: DataFrame | None, _) -> DataFrame:
+        if stored is None:
+            return incoming
+        best = F.max(F.struct(*ORDER, *rest)).alias("_b")
+        return stored.unionByName(incoming).groupBy("link").agg(best).select("link", "_b.*").select(*CATALOGUE_COLUMNS, "ingested_at")
+
+    return outputs.merge(new_raw.select("link"), table, "link", newest, buckets)
+
+
+def catalogue_best_known(raw: DataFrame) -> DataFrame:
+    """One row per link holding each attribute's last known value, which may come from different records.
+
+    One aggregation keeps, for every column, the newest record in which it is
+    known; placeholders, blank titles and totals of 0 are not.  A column never
+    known is null, the condition Unknown.
+    """
+    def named(c: str) -> F.Column:
+        return F.exists(c, lambda v: v.isNotNull() & ~v.isin(*PLACEHOLDERS))
+
+    known = {
+        "FilmName": strip(F.col("FilmName")) != "",
+        "IsMovies": F.col("IsMovies").isNotNull(),
+        "ReleaseYear": F.col("ReleaseYear").isNotNull(),
+        "EpisodeCount": F.col("EpisodeCount") != 0,
+        "Condition": F.col("Condition") != UNKNOWN_CONDITION,
+        "Genres": named("Genres"),
+        "Director": ~F.col("Director").isin(*PLACEHOLDERS),
+        "Actors": named("Actors"),
+        "Rating": F.col("Rating").isNotNull() & ~F.isnan("Rating"),
+    }
+    clean = clean_films(raw, keep=("link", *ORDER))
+    newest = [F.max(F.when(ok, F.struct(*ORDER, F.col(c).alias("value")))).getField("value").alias(c) for c, ok in known.items()]
+    return clean.groupBy("link").agg(*newest).fillna(UNKNOWN_CONDITION, ["Condition"])
 
 
 def longest_series_top_k(raw: DataFrame, k: int = 10) -> DataFrame:
     """The k current series with the most episodes, ties at the cut kept."""
     from reelframe.operators.reports import rank_by_histogram
 
-    series = (current_catalogue(raw)
+    series = (current_catalogue(raw, columns=["FilmName", "IsMovies", "EpisodeCount"])
               .filter((F.col("IsMovies") == 1) & F.col("EpisodeCount").isNotNull())
               .select("link", "FilmName", "EpisodeCount"))
     return rank_by_histogram(series, [], "EpisodeCount", k, "series_rank").select(
@@ -95,7 +108,7 @@ def longest_series_top_k(raw: DataFrame, k: int = 10) -> DataFrame:
 
 def current_condition_counts(raw: DataFrame, labels: Mapping[str, str] | DataFrame | None = None) -> DataFrame:
     """Current films (one per link) per series flag and lifecycle condition."""
-    return (current_catalogue(raw, labels).groupBy("IsMovies", "Condition")
+    return (current_catalogue(raw, labels, ["IsMovies", "Condition"]).groupBy("IsMovies", "Condition")
             .agg(F.count(F.lit(1)).alias("films")))
 
 
@@ -108,7 +121,7 @@ def _pairs_sorted(arr: F.Column) -> F.Column:
 def genre_cooccurrence(raw: DataFrame) -> DataFrame:
     """Current links carrying each unordered pair of different non-empty genres."""
     genres = F.array_sort(F.array_distinct(F.filter("Genres", lambda g: g != F.lit(""))))
-    return (current_catalogue(raw).select(F.explode(_pairs_sorted(genres)).alias("p"))
+    return (current_catalogue(raw, columns=["Genres"]).select(F.explode(_pairs_sorted(genres)).alias("p"))
             .groupBy(F.col("p.a").alias("genre_a"), F.col("p.b").alias("genre_b"))
             .agg(F.count(F.lit(1)).alias("films")))
 
@@ -120,14 +133,14 @@ def real_cast(actors: F.Column) -> F.Column:
 
 def director_actor_links(raw: DataFrame) -> DataFrame:
     """Current links per (director, actor)."""
-    return (current_catalogue(raw).filter(F.col("Director").isNotNull())
+    return (current_catalogue(raw, columns=["Director", "Actors"]).filter(F.col("Director").isNotNull())
             .select("Director", F.explode(real_cast(F.col("Actors"))).alias("actor"))
             .groupBy("Director", "actor").agg(F.count(F.lit(1)).alias("films")))
 
 
 def current_casts(raw: DataFrame) -> DataFrame:
     """(link, cast) of the current catalogue, cast sorted and distinct."""
-    return current_catalogue(raw).select("link", F.array_sort(real_cast(F.col("Actors"))).alias("cast"))
+    return current_catalogue(raw, columns=["Actors"]).select("link", F.array_sort(real_cast(F.col("Actors"))).alias("cast"))
 
 
 def costar_edges_from_casts(casts: DataFrame) -> DataFrame:
@@ -186,16 +199,16 @@ def film_history(raw: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFr
         *[F.col(f"tv.{c}").alias(c) for c in TRACKED_COLUMNS])
 
 
-def merge_history(history: DataFrame, records_of_changed_links: DataFrame) -> DataFrame:
-    """Replace the versions of every link that has records in the second frame.
+def upsert_history(new_raw: DataFrame, all_raw: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Bring a stored history, keyed by link and version, up to date with new records; returns it.
 
-    The second frame must hold all records of those links (old and new), so
-    that late records re-split the versions they fall into.  Other links'
-    versions are kept as stored; merging the same records again changes nothing.
+    ``all_raw`` holds every record so far, the new ones included, so that a late
+    record splits the version it falls into.  Only the table's partitions that the
+    new links fall into are computed and rewritten; the same records again change
+    nothing.
     """
-    changed = records_of_changed_links.select("link").distinct()
-    kept = history.join(changed, "link", "left_anti")
-    return kept.unionByName(film_history(records_of_changed_links).select(*HISTORY_COLUMNS))
+    return outputs.merge(new_raw.select("link"), table, "link",
+                         lambda _, touched: film_history(all_raw.filter(touched)).select(*HISTORY_COLUMNS), buckets)
 
 
 # -- snapshots and transitions ---------------------------------------------------

@@ -26,6 +26,13 @@ RAW_COLUMNS = ["name", "link", "kind", "year_text", "progress", "episodes", "sta
 CLEAN_COLUMNS = ["FilmName", "LinkFilm", "IsMovies", "ReleaseYear", "Status", "EpisodeCount",
                  "Condition", "Genres", "Director", "Actors", "Rating"]
 
+# Raw fields that each clean column is made from.
+RAW_FIELDS_OF = {
+    "FilmName": ["name"], "LinkFilm": ["link"], "IsMovies": ["kind"], "ReleaseYear": ["year_text"], "Status": ["progress", "episodes"],
+    "EpisodeCount": ["episodes"], "Condition": ["state"], "Genres": ["genres"], "Director": ["director"], "Actors": ["actors"],
+    "Rating": ["rating"],
+}
+
 # Columns compared between two versions of the same film.
 TRACKED_COLUMNS = ["FilmName", "IsMovies", "ReleaseYear", "Status", "EpisodeCount",
                    "Condition", "Genres", "Director", "Actors", "Rating"]

@@ -152,8 +152,7 @@ def chosen_details(parts: DataFrame) -> DataFrame:
 
 def assemble_raw_films(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Every listing header merged with its chosen detail page; headers without one are dropped."""
-    kinds = listing_kinds(listing_pages).select("listing_page_id", "kind")
-    headers = listing_headers(listing_pages).join(kinds, "listing_page_id")
+    headers = listing_headers(listing_pages).withColumn("kind", listing_kind(F.col("url")))
     details = chosen_details(detail_parts(detail_pages))
     joined = headers.join(details, ["crawl_id", "link"], "inner")
     f = F.col("f")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.cleaning import NOT_AVAILABLE, UPDATING_TEXT
 from reelframe.functions.text import WHITESPACE_SQL
 from reelframe.operators.clean import CLEAN_FILMS_SQL
+from reelframe.sources import outputs
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -43,9 +44,9 @@ def redelivered_records(raw: DataFrame) -> DataFrame:
 
 def late_record_report(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Records that landed more than ``late_after_seconds`` after they were scraped."""
-    recs = distinct_records(raw, "crawl_id", "link", "scraped_at", "ingested_at")
     d = delay_micros()
-    return (recs.filter(d > F.lit(late_after_seconds * MICROS_PER_SECOND))
+    late = raw.filter(d > F.lit(late_after_seconds * MICROS_PER_SECOND))
+    return (distinct_records(late, "crawl_id", "link", "scraped_at", "ingested_at")
             .select("record_id", "crawl_id", "link",
                     F.floor(d / F.lit(MICROS_PER_SECOND)).cast("bigint").alias("delay_seconds")))
 
@@ -114,12 +115,12 @@ def raw_record_validation(clean_with_name: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("issues") == 0))
 
 
-def split_validated(validated: DataFrame, valid_path: str, quarantine_path: str) -> tuple[str, str]:
-    """Publish valid records and flagged records as two separate Parquet tables."""
-    from reelframe.sources.sinks import write_parquet
-
-    return (write_parquet(validated.filter("valid"), valid_path),
-            write_parquet(validated.filter("NOT valid"), quarantine_path))
+def split_validated(validated: DataFrame, prefix: str) -> DataFrame:
+    """Replace the tables ``valid_records`` and ``quarantined_records`` (behind ``prefix``); returns both together."""
+    checked = outputs.replace(validated, f"{prefix}record_checks")
+    good, bad = (outputs.replace(checked.filter(F.col("valid") == ok), f"{prefix}{name}")
+                 for ok, name in ((True, "valid_records"), (False, "quarantined_records")))
+    return good.unionByName(bad)
 
 
 def landing_latency_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -6,16 +6,13 @@ Steps, as one run over a landed-JSON table:
    object go to a quarantine table with their doc_id;
 2. keep one copy per (file_name, item_index): a re-landed file replaces its
    earlier copy (latest landed_at, then larger doc_id);
-3. read the eleven fixed-schema fields and clean them; the clean table is
-   persisted because every later step reads it;
-4. write the clean table as JSON Lines (the published copy) and as Parquet
-   with its file_name and item_index (what the job returns);
+3. read the eleven fixed-schema fields and clean them;
+4. write the clean table as Parquet with its file_name and item_index (what the
+   job returns and every later step reads), and as JSON Lines;
 5. compute the ten sorted reports and write eleven bulk-load folders
    ('recruit' for the clean table, one per report).
 
-Every output is published as a new version of its folder, so a rerun
-replaces the current outputs instead of adding to them, and nothing is
-deleted.
+Every output is a table of Spark's catalog that a rerun replaces.
 """
 
 from __future__ import annotations
@@ -26,14 +23,11 @@ from pyspark.sql import functions as F
 
 from reelframe.operators.clean import CLEAN_COLUMNS, clean_films
 from reelframe.plans.io import index_frames
-from reelframe.session import job_output_dir
 from reelframe.sources import raw_json as RJ
+from reelframe.sources import outputs
 from reelframe.sources import sinks as S
 from reelframe.sources.tables import landed_json
 
-BATCH_COLUMNS = ["file_name", "item_index", *CLEAN_COLUMNS]
-
-
 def latest_copies(parsed: DataFrame) -> DataFrame:
     """One row per (file_name, item_index): the copy with the latest landed_at, then larger doc_id."""
     best = F.max(F.struct("landed_at", "doc_id", "p"))
@@ -48,28 +42,31 @@ def clean_from_landed(parsed: DataFrame) -> DataFrame:
     return clean_films(raw, keep=("file_name", "item_index"))
 
 
-def run_batch_job(landed: DataFrame, output_dir: str) -> DataFrame:
+def write_outputs(clean: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Write a clean table and everything derived from it; returns the table, ``keys`` first.
+
+    Replaces ``clean`` (the table with its key columns), ``clean_json`` (its
+    JSON Lines copy) and ``index_<name>`` (bulk-load text of the table as
+    recruit, and of the ten reports), all behind ``prefix``.  The steps after the
+    first read the stored table, so nothing is computed twice.
+    """
+    table = outputs.replace(clean.select(*keys, *CLEAN_COLUMNS), f"{prefix}clean")
+    S.sink_json(table, f"{prefix}clean_json")
+    recruit = table.select(S.with_document_id(table, keys).alias("doc_id"), S.json_document(table, CLEAN_COLUMNS).alias("doc"))
+    S.write_search_indices(index_frames(table, recruit), f"{prefix}index_")
+    return table
+
+
+def run_batch_job(landed: DataFrame, prefix: str) -> DataFrame:
     """Run every step and return the clean table (file_name, item_index, clean columns)."""
-    base = output_dir.rstrip("/")
     parsed = RJ.parse_landed(landed.select("doc_id", "file_name", "item_index", "landed_at", "body")) \
         .drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-    clean = None
     try:
-        S.write_parquet(parsed.filter(~F.col("p.valid")).select("doc_id", "file_name", "item_index"),
-                        f"{base}/quarantine")
-        clean = clean_from_landed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-        S.write_parquet(clean.select(*BATCH_COLUMNS), f"{base}/clean_table")
-        S.sink_json(clean, f"{base}/clean_films")
-        recruit = clean.select(S.with_document_id(clean, ["file_name", "item_index"]).alias("doc_id"),
-                               S.json_document(clean, CLEAN_COLUMNS).alias("doc"))
-        S.write_search_indices(index_frames(clean, recruit), f"{base}/search")
+        outputs.replace(parsed.filter(~F.col("p.valid")).select("doc_id", "file_name", "item_index"), f"{prefix}quarantine")
+        return write_outputs(clean_from_landed(parsed), ["file_name", "item_index"], prefix)
     finally:
-        if clean is not None:
-            clean.unpersist()
         parsed.unpersist()
-    return S.read_latest_parquet(landed.sparkSession, f"{base}/clean_table")
 
 
-def catalogue_batch_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    out = output_dir or job_output_dir(spark, "catalogue_batch_job")
-    return run_batch_job(landed_json(spark, tables_dir), out)
+def catalogue_batch_job(spark: SparkSession, tables_dir: str, prefix: str = "batch_") -> DataFrame:
+    return run_batch_job(landed_json(spark, tables_dir), prefix)

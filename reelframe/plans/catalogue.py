@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators import catalogue as CAT
 from reelframe.operators import graph as G
+from reelframe.operators import similar as SIM
 from reelframe.operators.clean import with_state_label
 from reelframe.session import cut_lineage
 from reelframe.sources.tables import STATE_LABELS, film_records, read_table
@@ -21,8 +23,22 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STATE_LABELS)
 
 
-def catalogue_upsert_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CAT.catalogue_upsert_by_link(film_records(spark, tables_dir))
+def _new_table(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex}"
+
+
+def catalogue_upsert_by_link(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the stored records into the catalogue ``table`` (a new one if none is named) and return it."""
+    merged = CAT.upsert_catalogue(film_records(spark, tables_dir), table or _new_table("catalogue"))
+    return merged.select(*CAT.CATALOGUE_COLUMNS)
+
+
+def catalogue_best_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CAT.catalogue_best_known(film_records(spark, tables_dir))
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SIM.similar_films(CAT.current_catalogue(film_records(spark, tables_dir), columns=["Genres", "Actors", "Director"]))
 
 
 def current_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +85,14 @@ def actor_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.select(F.col("id").alias("actor"), "pagerank")
 
 
-def film_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CAT.film_history(film_records(spark, tables_dir)).select(*CAT.HISTORY_COLUMNS)
+def film_history_scd2(spark: SparkSession, tables_dir: str, table: str | None = None, since: dt.datetime | None = None) -> DataFrame:
+    """Bring the history ``table`` up to date with records landed from ``since`` on (all without it) and return it.
+
+    Without a table's name, a new history is made.
+    """
+    raw = film_records(spark, tables_dir)
+    new = raw if since is None else raw.filter(F.col("ingested_at") >= F.lit(since))
+    return CAT.upsert_history(new, raw, table or _new_table("film_history")).select(*CAT.HISTORY_COLUMNS)
 
 
 def catalogue_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

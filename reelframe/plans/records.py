@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.operators import approx as A
 from reelframe.operators import clean as clean_ops
+from reelframe.operators import crawls as CR
 from reelframe.operators import records as REC
 from reelframe.operators import titles as T
 from reelframe.plans.reports import clean_table
-from reelframe.sources.tables import (CRAWL_RUNS, DETAIL_PAGES, LISTING_PAGES, film_records,
+from reelframe.sources import outputs
+from reelframe.sources.tables import (CRAWL_RUNS, CRAWL_SHARDS, DETAIL_PAGES, LISTING_PAGES, SHARD_FETCHES, film_records,
                                       read_table)
 
 
@@ -33,9 +35,10 @@ def placeholder_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REC.placeholder_counts(film_records(spark, tables_dir))
 
 
-def raw_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_record_validation(spark: SparkSession, tables_dir: str, prefix: str = "checked_") -> DataFrame:
+    """Check every record; flagged ones also go to the table ``quarantined_records`` behind ``prefix``."""
     recs = REC.distinct_records(film_records(spark, tables_dir))
-    return REC.raw_record_validation(clean_ops.clean_films(recs, keep=("record_id", "name")))
+    return REC.split_validated(REC.raw_record_validation(clean_ops.clean_films(recs, keep=("record_id", "name"))), prefix)
 
 
 def landing_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +49,19 @@ def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, LISTING_PAGES), read_table(spark, tables_dir, DETAIL_PAGES)
 
 
-def usable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REC.usable_pages(*_pages(spark, tables_dir))
+def usable_pages(spark: SparkSession, tables_dir: str, rejected: str = "rejected_pages") -> DataFrame:
+    """Pages fetched with status 200; all others replace the table ``rejected``, with their url and status."""
+    pages = _pages(spark, tables_dir)
+    outputs.replace(REC.rejected_pages(*pages), rejected)
+    return REC.usable_pages(*pages)
+
+
+def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CR.crawl_coverage(read_table(spark, tables_dir, CRAWL_SHARDS), read_table(spark, tables_dir, SHARD_FETCHES))
+
+
+def recrawl_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CR.recrawl_worklist(*_pages(spark, tables_dir))
 
 
 def page_fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.operators import extraction as X
+from reelframe.operators.clean import clean_films
 from reelframe.operators.records import rejected_pages
-from reelframe.session import job_output_dir
+from reelframe.plans.batch_job import write_outputs
+from reelframe.sources import outputs
 from reelframe.sources import sinks as S
 from reelframe.sources.tables import detail_pages, listing_pages
 
@@ -44,20 +46,26 @@ def assemble_raw_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.assemble_raw_films(_listing(spark, tables_dir), _detail(spark, tables_dir))
 
 
-def run_scrape_job(listing_pages: DataFrame, detail_pages: DataFrame, output_dir: str) -> DataFrame:
-    """Extract raw films from fetched pages and write them as crawler-keyed JSON Lines.
+def run_scrape_job(listing_pages: DataFrame, detail_pages: DataFrame, prefix: str) -> DataFrame:
+    """Extract raw films from fetched pages and write them; returns them, read back.
 
-    Publishes ``records`` (the raw films) and ``skipped_pages`` (every page
-    with another status, with its url and status) as new versions under
-    ``output_dir``; returns the raw films.
+    Replaces ``skipped_pages`` (every page with another status, with its url
+    and status), ``films`` (the raw films with the headers they come from)
+    and ``films_json`` (the same records as JSON Lines under the crawler's keys),
+    all behind ``prefix``.
     """
-    base = output_dir.rstrip("/")
-    S.write_parquet(rejected_pages(listing_pages, detail_pages), f"{base}/skipped_pages")
-    films = X.assemble_raw_films(listing_pages, detail_pages)
-    S.land_raw_records(films, f"{base}/records")
+    outputs.replace(rejected_pages(listing_pages, detail_pages), f"{prefix}skipped_pages")
+    films = outputs.replace(X.assemble_raw_films(listing_pages, detail_pages), f"{prefix}films")
+    S.land_raw_records(films, f"{prefix}films_json")
     return films
 
 
-def scrape_pages_to_raw_films(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    out = output_dir or job_output_dir(spark, "scrape_pages_to_raw_films")
-    return run_scrape_job(_listing(spark, tables_dir), _detail(spark, tables_dir), out)
+def scrape_pages_to_raw_films(spark: SparkSession, tables_dir: str, prefix: str = "scraped_") -> DataFrame:
+    return run_scrape_job(_listing(spark, tables_dir), _detail(spark, tables_dir), prefix)
+
+
+def site_to_search_job(spark: SparkSession, tables_dir: str, prefix: str = "site_") -> DataFrame:
+    """From fetched pages to search indices: the scrape job, then clean films, their JSON copy, the reports and all indices."""
+    films = run_scrape_job(_listing(spark, tables_dir), _detail(spark, tables_dir), prefix)
+    keys = ["listing_page_id", "header_index"]
+    return write_outputs(clean_films(films, keep=keys), keys, prefix)

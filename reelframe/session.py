@@ -30,13 +30,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def job_output_dir(spark: SparkSession, job_name: str) -> str:
-    """Default output folder of a named job: under the session's warehouse directory.
-
-    Jobs called with an explicit output path write there instead; this default
-    lets a job run from just a session and its input folder.  A rerun of the
-    same job replaces its outputs.
-    """
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/reelframe_jobs/{job_name}"

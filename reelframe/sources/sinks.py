@@ -1,12 +1,10 @@
 """Writers: JSON Lines copies of tables and bulk-load files for a search engine.
 
-Every writer publishes a new numbered version under its target folder and
-every reader takes the newest complete one (see reelframe.sources.versions),
-so a rerun replaces the published output without deleting anything.  The
-search documents are plain DataFrames of (index_name, doc) built with
-to_json; the bulk files are NDJSON text (an action line, then the document)
-that a search engine's bulk API loads as is.  Document ids are derived from
-the rows themselves, so loading a rerun overwrites instead of adding
+Every writer replaces a table of Spark's catalog (see reelframe.sources.outputs)
+and returns it.  The search documents are plain DataFrames of (index_name, doc)
+built with to_json; the bulk files are NDJSON text (an action line, then the
+document) that a search engine's bulk API loads as is.  Document ids are derived
+from the rows themselves, so loading a rerun overwrites instead of adding
 duplicates.
 """
 
@@ -19,49 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from reelframe.operators.clean import CLEAN_COLUMNS
-from reelframe.sources import versions
+from reelframe.sources import outputs
 from reelframe.sources.raw_json import CRAWLER_KEYS, EXTRA_CRAWLER_KEYS
 
 RECRUIT_INDEX = "recruit"
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
-    """Publish one UTF-8 JSON object per line, null fields left out; returns the version path."""
-    return versions.publish(df.sparkSession, path, lambda out: df.write.option("ignoreNullFields", True)
-                            .option("encoding", "UTF-8").json(out))
+def write_json_lines(df: DataFrame, table: str) -> DataFrame:
+    """One UTF-8 JSON object per line, null fields left out."""
+    return outputs.replace(df, table, "json", ignoreNullFields="true", encoding="UTF-8", mode="FAILFAST")
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
-    """Publish df as Parquet under path; returns the version path."""
-    return versions.publish(df.sparkSession, path, lambda out: df.write.parquet(out))
-
-
-def read_latest_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(_latest(spark, path))
-
-
-def _latest(spark: SparkSession, path: str) -> str:
-    current = versions.latest(spark, path)
-    if current is None:
-        raise FileNotFoundError(f"no complete output under {path}")
-    return current
-
-
-def sink_json(clean: DataFrame, path: str) -> str:
-    """Publish the clean film table (clean columns only) as JSON Lines."""
-    return write_json_lines(clean.select(*CLEAN_COLUMNS), path)
-
-
-def read_clean_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean table written by sink_json with its schema."""
-    from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
-
-    t = {"FilmName": StringType(), "LinkFilm": StringType(), "IsMovies": IntegerType(),
-         "ReleaseYear": IntegerType(), "Status": IntegerType(), "EpisodeCount": IntegerType(),
-         "Condition": StringType(), "Genres": ArrayType(StringType()), "Director": StringType(),
-         "Actors": ArrayType(StringType()), "Rating": FloatType()}
-    schema = StructType([StructField(c, t[c], True) for c in CLEAN_COLUMNS])
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(_latest(spark, path))
+def sink_json(clean: DataFrame, table: str) -> DataFrame:
+    """The clean film table (clean columns only) as JSON Lines."""
+    return write_json_lines(clean.select(*CLEAN_COLUMNS), table)
 
 
 # Every key the crawler writes, in the order it writes them.
@@ -70,24 +39,19 @@ LANDED_KEYS = {k: ({**CRAWLER_KEYS, **EXTRA_CRAWLER_KEYS})[k] for k in [
     "Thể loại", "Đạo diễn", "Diễn viên", "Đánh giá", "content"]}
 
 
-def land_raw_records(raw: DataFrame, path: str) -> str:
-    """Publish raw film records as JSON Lines under the crawler's original keys."""
-    cols = [F.col(alias).alias(key) for key, alias in LANDED_KEYS.items()]
-    return write_json_lines(raw.select(*cols), path)
+def land_raw_records(raw: DataFrame, table: str) -> DataFrame:
+    """Raw film records as JSON Lines under the crawler's original keys."""
+    return write_json_lines(raw.select(*[F.col(alias).alias(key) for key, alias in LANDED_KEYS.items()]), table)
 
 
-def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read records written by land_raw_records, one column per key.
+def landed_fields(landed: DataFrame) -> DataFrame:
+    """Records written by land_raw_records, one column per key.
 
     name, link, type and content keep their key as column name; the other
     keys take the name of the raw field they came from.
     """
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    schema = StructType([StructField(k, StringType(), True) for k in LANDED_KEYS])
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(_latest(spark, path))
     names = {k: (k if k in ("name", "link", "type", "content") else a) for k, a in LANDED_KEYS.items()}
-    return df.select(*[F.col(f"`{k}`").alias(n) for k, n in names.items()])
+    return landed.select(*[F.col(f"`{k}`").alias(n) for k, n in names.items()])
 
 
 def json_document(df: DataFrame, columns: Sequence[str] | None = None) -> F.Column:
@@ -125,8 +89,8 @@ def bulk_lines(index_name: str, docs: DataFrame) -> DataFrame:
     return docs.select(F.concat_ws("\n", action, F.col("doc")).alias("value"))
 
 
-def write_search_indices(indices: Mapping[str, DataFrame], base_path: str) -> None:
-    """Publish one bulk-load folder per index (a new version of each).
+def write_search_indices(indices: Mapping[str, DataFrame], prefix: str) -> None:
+    """Replace one table of bulk-load text per index, named ``prefix`` and the index.
 
     ``indices`` maps an index name to a frame of (doc_id, doc).  Every index
     is attempted even when an earlier one fails; then one error names all
@@ -135,8 +99,7 @@ def write_search_indices(indices: Mapping[str, DataFrame], base_path: str) -> No
     failed = {}
     for name, docs in indices.items():
         try:
-            lines = bulk_lines(name, docs)
-            versions.publish(docs.sparkSession, f"{base_path.rstrip('/')}/{name}", lambda out: lines.write.text(out))
+            outputs.replace(bulk_lines(name, docs), f"{prefix}{name}", "text")
         except Exception as exc:  # any failure of one index must not stop the others
             failed[name] = exc
     if failed:
@@ -144,11 +107,11 @@ def write_search_indices(indices: Mapping[str, DataFrame], base_path: str) -> No
             iter(failed.values()))
 
 
-def read_bulk_documents(spark: SparkSession, base_path: str, names: Sequence[str]) -> DataFrame:
-    """(index_name, doc) read back from bulk-load folders."""
+def read_bulk_documents(spark: SparkSession, prefix: str, names: Sequence[str]) -> DataFrame:
+    """(index_name, doc) read back from bulk-load text."""
     out = None
     for name in names:
-        lines = spark.read.text(_latest(spark, f"{base_path.rstrip('/')}/{name}"))
+        lines = spark.table(f"{prefix}{name}")
         docs = lines.filter(~F.col("value").startswith('{"index":')).select(
             F.lit(name).alias("index_name"), F.col("value").alias("doc"))
         out = docs if out is None else out.unionByName(docs)

@@ -14,6 +14,8 @@ CRAWL_RUNS = "crawl_runs"
 LISTING_PAGES = "listing_pages"
 DETAIL_PAGES = "detail_pages"
 LANDED_JSON = "landed_json"
+CRAWL_SHARDS = "crawl_shards"
+SHARD_FETCHES = "shard_fetches"
 STATE_LABELS = "state_labels"
 
 

@@ -14,7 +14,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["film_records", "crawl_runs", "listing_pages", "detail_pages", "landed_json", "state_labels"]
+TABLES = ["film_records", "crawl_runs", "listing_pages", "detail_pages", "landed_json", "crawl_shards", "shard_fetches",
+          "state_labels"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

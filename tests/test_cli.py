@@ -1,26 +1,20 @@
-"""The command line publishes a report as a Parquet version and the batch job's outputs."""
+"""The command line replaces a report's table and the batch job's outputs."""
 
 from __future__ import annotations
 
-import os
-
 from conftest import norm_rows
 
 from reelframe.__main__ import main
 from reelframe.plans import reports
-from reelframe.sources import versions
 
 
-def test_report_command(spark, scratch, tables_dir):
-    out = os.path.join(scratch, "cli-genres")
-    assert main(["report", "genre_film_counts", "--tables", tables_dir, "--out", out]) == 0
-    got = spark.read.parquet(versions.latest(spark, out)).collect()
+def test_report_command(spark, tables_dir):
+    assert main(["report", "genre_film_counts", "--tables", tables_dir, "--out", "cli_genres"]) == 0
+    got = spark.table("cli_genres").collect()
     exp = reports.genre_film_counts(spark, tables_dir).collect()
     assert sorted(norm_rows(got)) == sorted(norm_rows(exp))
 
 
-def test_batch_job_command(spark, scratch, tables_dir):
-    out = os.path.join(scratch, "cli-batch")
-    assert main(["batch-job", "--tables", tables_dir, "--out", out]) == 0
-    for folder in ["clean_table", "clean_films", "quarantine", os.path.join("search", "recruit")]:
-        assert versions.latest(spark, os.path.join(out, folder)) is not None
+def test_batch_job_command(spark, tables_dir):
+    assert main(["batch-job", "--tables", tables_dir, "--out", "cli_"]) == 0
+    assert all(spark.catalog.tableExists(f"cli_{name}") for name in ("clean", "clean_json", "quarantine", "index_recruit"))

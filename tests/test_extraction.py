@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
-from conftest import data_dir
+from conftest import data_dir, norm_rows
 from pyspark.sql import functions as F
 
 from reelframe.functions.html import detail_parts, listing_headers
 from reelframe.operators import extraction as X
+from reelframe.operators.clean import clean_films
 from reelframe.plans import scrape as SC
+from reelframe.sources.sinks import landed_fields, read_bulk_documents
 
 YEAR = "Năm phát hành"
 
@@ -110,24 +114,31 @@ def test_assemble_matches_python(spark, scale):
     assert got == exp
 
 
-def test_scrape_job_writes_records_and_skipped(spark, scratch, tables_dir):
-    import os
-
-    from reelframe.sources.sinks import read_landed_records
-
-    out = os.path.join(scratch, "scrape")
-    films = SC.scrape_pages_to_raw_films(spark, tables_dir, out).collect()
-    back = read_landed_records(spark, os.path.join(out, "records")).collect()
-    assert len(back) == len(films)
-    assert sorted((r.name, r.link) for r in back) == sorted((r.name, r.link) for r in films)
-    skipped_dir = os.path.join(out, "skipped_pages")
-    skipped = spark.read.parquet(os.path.join(skipped_dir, max(os.listdir(skipped_dir))))
+def test_scrape_job_writes_records_and_skipped(spark, tables_dir):
+    films = SC.scrape_pages_to_raw_films(spark, tables_dir, "scraped_").collect()
+    assert sorted(norm_rows(films), key=repr) == sorted(norm_rows(SC.assemble_raw_films(spark, tables_dir).collect()), key=repr)
+    back = landed_fields(spark.table("scraped_films_json")).collect()
+    assert sorted(((r.name, r.link, r.rating) for r in back), key=repr) == sorted(((r.name, r.link, r.rating) for r in films), key=repr)
+    skipped = spark.table("scraped_skipped_pages")
     total = sum(spark.read.parquet(f"{tables_dir}/{t}.parquet").filter("status_code IS NULL OR status_code <> 200")
                 .count() for t in ("listing_pages", "detail_pages"))
     assert skipped.count() == total
     assert set(skipped.columns) >= {"url", "status_code", "page_kind"}
 
 
+def test_site_to_search_job(spark, tables_dir):
+    for _ in range(2):  # a rerun replaces every output
+        rows = SC.site_to_search_job(spark, tables_dir, "site_")
+        keys = ["listing_page_id", "header_index"]
+        expected = clean_films(SC.assemble_raw_films(spark, tables_dir), keep=keys)
+        assert sorted(norm_rows(rows.collect()), key=repr) == sorted(norm_rows(expected.collect()), key=repr)
+        n = rows.count()
+        assert spark.table("site_films_json").count() == spark.table("site_clean_json").count() == n
+        assert read_bulk_documents(spark, "site_index_", ["recruit"]).count() == n
+        years = read_bulk_documents(spark, "site_index_", ["yearly_film_counts"]).collect()
+        assert sum(json.loads(r.doc)["FilmCount"] for r in years) == rows.filter("FilmName IS NOT NULL").count()
+
+
 def test_listing_kind_matches_sql(spark, duck, tables_dir):
     from conftest import assert_same_rows
 

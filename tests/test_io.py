@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-import os
 
 import pytest
 from conftest import assert_same_rows, data_dir, norm_rows
@@ -19,8 +18,9 @@ from reelframe.sources import raw_json as RJ
 from reelframe.sources import sinks as S
 
 
-def _latest_dir(folder):
-    return os.path.join(folder, max(f for f in os.listdir(folder) if f.startswith("version=")))
+def _lines(spark, table):
+    """Text of every line in a table's files."""
+    return [r.value for r in spark.read.text(spark.table(table).inputFiles()).collect()]
 
 
 def _py_value(v):
@@ -77,34 +77,26 @@ def test_schema_drift_brute_force(spark, tables_dir):
     assert got == {k: (docs[k], non_str[k], k in RJ.CRAWLER_KEYS) for k in docs}
 
 
-def test_land_raw_records_round_trip(spark, scratch, tables_dir):
-    out = os.path.join(scratch, "landed")
-    IO.land_raw_records(spark, tables_dir, out)
-    back = IO.land_raw_records(spark, tables_dir, out)  # a rerun replaces the folder
+def test_land_raw_records_round_trip(spark, tables_dir):
+    IO.land_raw_records(spark, tables_dir, "landed_out")
+    back = IO.land_raw_records(spark, tables_dir, "landed_out")  # a rerun replaces the table
     src = spark.read.parquet(f"{tables_dir}/film_records.parquet").select(
         "name", "link", F.col("kind").alias("type"), "year_text", "progress", "duration", "episodes", "state",
         "genres", "director", "actors", "rating", "content")
     assert back.columns == src.columns
     assert sorted(norm_rows(back.collect()), key=repr) == sorted(norm_rows(src.collect()), key=repr)
-    current = _latest_dir(out)
-    line = open(next(os.path.join(current, f) for f in sorted(os.listdir(current)) if f.endswith(".json")),
-                encoding="utf-8").readline()
-    assert '"Năm phát hành"' in line or '"type"' in line
-    assert "\\u" not in line
+    lines = _lines(spark, "landed_out")
+    assert any('"Năm phát hành"' in line for line in lines) and not any("\\u" in line for line in lines)
     # The fixed-schema file reader reads the same records back.
-    files = RJ.read_raw_json_files(spark, current)
-    assert files.count() == src.count()
+    assert RJ.read_raw_json_files(spark, spark.table("landed_out").inputFiles()).count() == src.count()
 
 
-def test_sink_json_round_trip(spark, scratch, tables_dir):
-    out = os.path.join(scratch, "clean_json")
-    IO.sink_json(spark, tables_dir, out)
-    back = IO.sink_json(spark, tables_dir, out)
+def test_sink_json_round_trip(spark, tables_dir):
+    IO.sink_json(spark, tables_dir, "clean_json_out")
+    back = IO.sink_json(spark, tables_dir, "clean_json_out")
     clean = clean_table(spark, tables_dir).drop("record_id")
     assert sorted(norm_rows(back.collect()), key=repr) == sorted(norm_rows(clean.collect()), key=repr)
-    current = _latest_dir(out)
-    text = "".join(open(os.path.join(current, f), encoding="utf-8").read()
-                   for f in os.listdir(current) if f.endswith(".json"))
+    text = "".join(_lines(spark, "clean_json_out"))
     assert "8.300000190734863" not in text and "null" not in text
 
 
@@ -144,10 +136,9 @@ def test_search_documents(spark, tables_dir):
     assert sorted(got, key=repr) == sorted(exp, key=repr)
 
 
-def test_sink_search_indices(spark, scratch, tables_dir):
-    out = os.path.join(scratch, "search")
-    IO.sink_search_indices(spark, tables_dir, out)
-    back = IO.sink_search_indices(spark, tables_dir, out).collect()
+def test_sink_search_indices(spark, tables_dir):
+    IO.sink_search_indices(spark, tables_dir, "search_")
+    back = IO.sink_search_indices(spark, tables_dir, "search_").collect()
     clean = clean_table(spark, tables_dir)
     by_index = {}
     for r in back:
@@ -159,42 +150,32 @@ def test_sink_search_indices(spark, scratch, tables_dir):
         got = _doc_rows(by_index[name], rep)
         assert sorted(got, key=repr) == sorted(norm_rows(_as_float32(rep.collect(), rep)), key=repr), name
     for name, docs in by_index.items():
-        current = _latest_dir(os.path.join(out, name))
-        ids = [json.loads(line)["index"]["_id"]
-               for f in os.listdir(current) if f.startswith("part-")
-               for line in open(os.path.join(current, f), encoding="utf-8") if line.startswith('{"index"')]
+        ids = [json.loads(line)["index"]["_id"] for line in _lines(spark, f"search_{name}") if line.startswith('{"index"')]
         assert len(ids) == len(set(ids)) == len(docs), name
 
 
-def test_failing_index_does_not_stop_others(spark, scratch):
-    out = os.path.join(scratch, "search_fail")
+def test_failing_index_does_not_stop_others(spark):
     ok = spark.range(3).select(F.col("id").cast("string").alias("doc_id"), F.lit("{}").alias("doc"))
     bad = ok.select("doc_id", F.raise_error(F.lit("made-up failure for the test")).cast("string").alias("doc"))
     with pytest.raises(RuntimeError, match="bad_index"):
-        S.write_search_indices({"first": ok, "bad_index": bad, "last": ok}, out)
-    assert os.path.exists(os.path.join(_latest_dir(os.path.join(out, "first")), "_SUCCESS"))
-    assert os.path.exists(os.path.join(_latest_dir(os.path.join(out, "last")), "_SUCCESS"))
+        S.write_search_indices({"first": ok, "bad_index": bad, "last": ok}, "failing_")
+    assert spark.table("failing_first").count() == spark.table("failing_last").count() > 0
+    assert not spark.catalog.tableExists("failing_bad_index")
 
 
-def test_batch_job_outputs(spark, scratch, tables_dir):
-    out = os.path.join(scratch, "batch")
-    first = B.catalogue_batch_job(spark, tables_dir, out).collect()
-    rows = B.catalogue_batch_job(spark, tables_dir, out).collect()
+def test_batch_job_outputs(spark, tables_dir):
+    first = B.catalogue_batch_job(spark, tables_dir, "batch_").collect()
+    rows = B.catalogue_batch_job(spark, tables_dir, "batch_").collect()
     assert len(rows) == len(first)
     keys = {(r.file_name, r.item_index) for r in rows}
     assert len(keys) == len(rows)
-    assert spark.read.json(_latest_dir(os.path.join(out, "clean_films"))).count() == len(rows)
-    for name in ["recruit", *R.SORTED_REPORTS]:
-        assert os.path.exists(os.path.join(_latest_dir(os.path.join(out, "search", name)), "_SUCCESS"))
-    assert spark.read.text(_latest_dir(os.path.join(out, "search", "recruit"))).count() == 2 * len(rows)
-    # The target folder reads as one copy by its plain path; the first run's files are hidden, not removed.
-    assert spark.read.json(os.path.join(out, "clean_films")).count() == len(rows)
-    assert sorted(os.listdir(os.path.join(out, "clean_films"))) == ["_version-000001", "version=000002"]
-    quarantined = spark.read.parquet(_latest_dir(os.path.join(out, "quarantine"))).count()
-    assert quarantined == IO.json_quarantine(spark, tables_dir).count()
-
-
-def test_batch_job_keeps_latest_copy(spark, scratch):
+    assert spark.table("batch_clean_json").count() == len(rows)
+    assert all(spark.table(f"batch_index_{name}").count() > 0 for name in R.SORTED_REPORTS)
+    assert S.read_bulk_documents(spark, "batch_index_", ["recruit"]).count() == len(rows)
+    assert spark.table("batch_quarantine").count() == IO.json_quarantine(spark, tables_dir).count()
+
+
+def test_batch_job_keeps_latest_copy(spark):
     # Made-up landed rows for the test: one object landed twice, one truncated body.
     rows = [
         (1, "f.json", 0, '{"name": "Old", "type": "Phim bộ", "Đánh giá": "7.0"}', "2024-01-01 00:00:00"),
@@ -204,7 +185,7 @@ def test_batch_job_keeps_latest_copy(spark, scratch):
     ]
     landed = spark.createDataFrame(rows, "doc_id long, file_name string, item_index int, body string, ts string") \
         .withColumn("landed_at", F.to_timestamp("ts")).drop("ts")
-    got = {r.item_index: r for r in B.run_batch_job(landed, os.path.join(scratch, "batch_small")).collect()}
+    got = {r.item_index: r for r in B.run_batch_job(landed, "small_").collect()}
     assert set(got) == {0, 2}
     assert got[0].FilmName == "New" and got[0].IsMovies == 1 and math.isclose(got[0].Rating, 8.5)
     assert got[2].FilmName is None and got[2].IsMovies == 0 and got[2].Condition == "Unknown"
@@ -223,7 +204,6 @@ def test_search_engine_load_names_every_failed_index(spark):
         S.index_into_search_engine({"first": docs, "second": docs}, {"es.nodes": "localhost"})
 
 
-def test_round_trips_match_sql(spark, duck, scratch, tables_dir):
-    assert_same_rows(IO.land_raw_records(spark, tables_dir, os.path.join(scratch, "landed_sql")), duck,
-                     IO.LAND_RAW_RECORDS_SQL)
-    assert_same_rows(IO.sink_json(spark, tables_dir, os.path.join(scratch, "clean_sql")), duck, IO.SINK_JSON_SQL)
+def test_round_trips_match_sql(spark, duck, tables_dir):
+    assert_same_rows(IO.land_raw_records(spark, tables_dir), duck, IO.LAND_RAW_RECORDS_SQL)
+    assert_same_rows(IO.sink_json(spark, tables_dir), duck, IO.SINK_JSON_SQL)
