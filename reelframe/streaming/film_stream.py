@@ -1,14 +1,13 @@
 """Structured Streaming jobs over raw film records as they land.
 
 The source is a landing folder of Parquet files with the film_records
-schema, read oldest file first (``maxFilesPerTrigger`` keeps micro-batches
-small and in landing order).  Every job keeps its progress in a checkpoint
+schema, read in landing order.  Every job keeps its progress in a checkpoint
 folder, so a stopped job resumes where it left off; run it continuously, or
 with ``availableNow`` to catch up and stop.
 
-Copies of a record land together (they are exact copies, same ingested_at),
-so deduplication on (record_id, event time) under a watermark is exact while
-keeping the deduplication state bounded.
+Append-only results go through Spark's file sink, which shows each row once.
+Results that change are tables that a batch replaces or merges into; doing that
+twice for the same batch changes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelframe.functions.cleaning import genre_list
-from reelframe.streaming import changelog as CL
+from reelframe.sources import outputs
 
 # How long copies of one record may be apart in landing time.
 COPY_HORIZON = "1 day"
@@ -29,99 +28,97 @@ LATENESS_ALLOWANCE_HOURS = 6
 
 
 def landing_stream(spark: SparkSession, landing_glob: str, schema: StructType,
-                   files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files matching ``landing_glob``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", False).parquet(landing_glob))
+                   files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream the Parquet files matching ``landing_glob``, oldest first; without a number, all that are there at once."""
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_glob)
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = df_writer.option("checkpointLocation", checkpoint)
+def start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def append_to(df: DataFrame, folder: str):
+    """A writer that adds finished rows to a folder of Parquet files."""
+    return df.writeStream.outputMode("append").format("parquet").option("path", folder)
+
+
+def once(records: DataFrame) -> DataFrame:
+    """Each record once: its copies land together (same ingested_at), so what is remembered stays bounded."""
+    return records.withWatermark("ingested_at", COPY_HORIZON).dropDuplicates(["record_id", "ingested_at"])
+
+
 # -- running genre counts ----------------------------------------------------------
 
 
 def genre_counts_stream(records: DataFrame) -> DataFrame:
     """Running count of distinct records per genre (each record once per genre)."""
-    once = records.withWatermark("ingested_at", COPY_HORIZON).dropDuplicates(["record_id", "ingested_at"])
-    return (once.select(F.explode(F.array_distinct(genre_list(F.col("genres")))).alias("Genres"))
+    return (once(records).select(F.explode(F.array_distinct(genre_list(F.col("genres")))).alias("Genres"))
             .groupBy("Genres").agg(F.count(F.lit(1)).alias("films")))
 
 
-def start_genre_counts(records: DataFrame, output_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the counts table under output_dir/counts: each micro-batch writes its updated genres."""
-    base = output_dir.rstrip("/")
-    writer = (genre_counts_stream(records).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: CL.write_batch(df, f"{base}/counts", bid)))
-    return _start(writer, f"{base}/_checkpoint", available_now)
-
-
-def genre_counts_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    changes = CL.read_batches(spark, f"{output_dir.rstrip('/')}/counts")
-    return CL.newest_per_key(changes, ["Genres"]).select("Genres", "films")
+def start_genre_counts(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``table`` at the current counts; there is one row a genre, so every batch replaces it whole."""
+    writer = (genre_counts_stream(records).writeStream.outputMode("complete")
+              .foreachBatch(lambda df, _: outputs.replace(df, table) and None))
+    return start(writer, checkpoint, available_now)
 
 
 # -- hourly scrape counts with a lateness allowance -----------------------------------
 
 
-def _with_hour(records: DataFrame) -> DataFrame:
-    w = F.window("scraped_at", "1 hour")
-    allowance = F.expr(f"INTERVAL {LATENESS_ALLOWANCE_HOURS} HOURS")
-    return (records.withColumn("window_start", w.start).withColumn("window_end", w.end)
-            .withColumn("on_time", F.col("ingested_at") <= F.col("window_end") + allowance))
+def _on_time() -> F.Column:
+    hour_end = F.window("scraped_at", "1 hour").end
+    return F.col("ingested_at") <= hour_end + F.expr(f"INTERVAL {LATENESS_ALLOWANCE_HOURS} HOURS")
 
 
 def hourly_counts_stream(records: DataFrame) -> DataFrame:
-    """Distinct on-time records and links per hour of scraping.
-
-    On time means landed at most six hours after the hour's end.  Files
-    arrive in landing order, so every record seen earlier landed no later
-    than the current one and was scraped at most an hour before its own
-    window's end; a watermark on the window end with a delay of the
-    allowance plus one hour therefore never drops an on-time record, and a
-    window's state is released once no on-time record can reach it.
-    """
-    delay = f"{LATENESS_ALLOWANCE_HOURS + 1} hours 1 millisecond"
-    on_time = _with_hour(records).filter("on_time")
-    once = on_time.withWatermark("window_end", delay).dropDuplicates(["record_id", "window_end"])
-    return (once.groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("records"), F.size(F.collect_set("link")).cast("bigint").alias("links")))
+    """Distinct on-time records and links per hour of scraping, each hour given out once, when it is complete.
 
+    On time means landed at most six hours after the hour's end.  Whatever landed
+    before such a record was scraped before it landed, so a watermark six
+    hours behind the latest scrape never drops an on-time record, and an hour
+    closes as soon as none can follow.  Records and links are told apart by keyed
+    state, not by lists: copies first fall together by record, then records by link.
 
-def start_hourly_counts(records: DataFrame, output_dir: str,
-                        available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries: window counts (output_dir/hours) and late records (output_dir/late)."""
+    A row without record_id is a heartbeat: it counts nowhere, but its
+    scraped_at closes the hours before it when no more records come.
+    """
+    hour = F.window("scraped_at", "1 hour").alias("hour")
+    # The condition reads scraped_at so that heartbeats pass the watermark before they are dropped.
+    counted = F.when(F.col("scraped_at").isNotNull() & _on_time(), F.col("record_id")).isNotNull()
+    per_record = (records.withWatermark("scraped_at", f"{LATENESS_ALLOWANCE_HOURS} hours 1 millisecond").filter(counted)
+                  .groupBy(hour, "link", "record_id").agg(F.lit(1).alias("one")))
+    per_link = per_record.groupBy("hour", "link").agg(F.count(F.lit(1)).alias("records"))
+    return (per_link.groupBy("hour").agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("links"))
+            .select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "records", "links"))
+
+
+def start_hourly_counts(records: DataFrame, output_dir: str, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Two queries: finished hours (output_dir/hours) and late records (output_dir/late)."""
     base = output_dir.rstrip("/")
-    counts = (hourly_counts_stream(records).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: CL.write_batch(df, f"{base}/hours", bid)))
-
-    def late_batch(df: DataFrame, bid: int) -> None:
-        CL.write_batch(df.filter(~F.col("on_time")).drop("on_time").dropDuplicates(["record_id"]),
-                       f"{base}/late", bid)
-
-    late = _with_hour(records).writeStream.foreachBatch(late_batch)
-    return (_start(counts, f"{base}/_checkpoint_hours", available_now),
-            _start(late, f"{base}/_checkpoint_late", available_now))
-
-
-def hourly_counts_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    changes = CL.read_batches(spark, f"{output_dir.rstrip('/')}/hours")
-    return CL.newest_per_key(changes, ["window_start"]).select("window_start", "window_end", "records", "links")
+    late = once(records.filter(F.col("record_id").isNotNull() & ~_on_time()))
+    return (start(append_to(hourly_counts_stream(records), f"{base}/hours"), f"{base}/_checkpoint_hours", available_now),
+            start(append_to(late, f"{base}/late"), f"{base}/_checkpoint_late", available_now))
 
 
 # -- first sighting of every film link ----------------------------------------------
 
 
-def first_seen_stream(records: DataFrame) -> DataFrame:
-    """Per link: the earliest landed record (ingested_at, then record_id) and earliest scrape."""
-    first = F.min(F.struct("ingested_at", "record_id"))
-    return (records.groupBy("link")
-            .agg(first.alias("f"), F.min("scraped_at").alias("first_scraped_at"))
-            .select("link", F.col("f.record_id").alias("first_record_id"),
-                    F.col("f.ingested_at").alias("first_ingested_at"), "first_scraped_at"))
+def merge_first_seen(batch: DataFrame, table: str, buckets: int = 16) -> DataFrame:
+    """Merge a batch into the table of first sightings: per link the earliest landed record and the earliest scrape."""
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_ingested_at", "first_record_id")).alias("f")
+        return (rows.groupBy("link").agg(first, F.min("first_scraped_at").alias("first_scraped_at"))
+                .select("link", "f.first_record_id", "f.first_ingested_at", "first_scraped_at"))
+
+    new = batch.select("link", F.col("record_id").alias("first_record_id"), F.col("ingested_at").alias("first_ingested_at"),
+                       F.col("scraped_at").alias("first_scraped_at"))
+    return outputs.merge(new, table, "link", lambda stored, _: earliest(new if stored is None else stored.unionByName(new)), buckets)
 
 
 def new_film_events_stream(records: DataFrame) -> DataFrame:
@@ -129,22 +126,12 @@ def new_film_events_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["link"]).select("link", "record_id", "ingested_at", "scraped_at")
 
 
-def start_first_seen(records: DataFrame, output_dir: str,
-                     available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries: first-seen table changes (output_dir/links) and new-film events (output_dir/events)."""
+def start_first_seen(records: DataFrame, table: str, output_dir: str, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Two queries: the table of first sightings, and new-film events (output_dir/events)."""
     base = output_dir.rstrip("/")
-    links = (first_seen_stream(records).writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: CL.write_batch(df, f"{base}/links", bid)))
-    events = (new_film_events_stream(records).writeStream.outputMode("append").format("parquet")
-              .option("path", f"{base}/events"))
-    return (_start(links, f"{base}/_checkpoint_links", available_now),
-            _start(events, f"{base}/_checkpoint_events", available_now))
-
-
-def first_seen_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    changes = CL.read_batches(spark, f"{output_dir.rstrip('/')}/links")
-    return CL.newest_per_key(changes, ["link"]).select(
-        "link", "first_record_id", "first_ingested_at", "first_scraped_at")
+    links = records.writeStream.foreachBatch(lambda df, _: merge_first_seen(df, table) and None)
+    return (start(links, f"{base}/_checkpoint_links", available_now),
+            start(append_to(new_film_events_stream(records), f"{base}/events"), f"{base}/_checkpoint_events", available_now))
 
 
 def await_all(*queries: StreamingQuery) -> None:

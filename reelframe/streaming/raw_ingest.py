@@ -1,63 +1,55 @@
 """Streaming ingest of landed raw JSON into the clean film table.
 
-Each micro-batch, in landing order:
-
-1. parses every body strictly; bodies that are not one JSON object go to
-   ``quarantine/batch_id=<n>``;
-2. keeps, per (file_name, item_index), the copy with the earliest landed_at,
-   then the smaller doc_id, among the batch's valid bodies;
-3. drops keys already ingested by earlier batches (an anti-join on the
-   batch-numbered table, pruned to batches before this one);
-4. cleans the rest and appends them as ``clean/batch_id=<n>``.
-
-Every write replaces only its own batch folder, and step 3 never reads the
-batch being written, so a batch replayed after a crash writes exactly what
-it wrote before: no row is lost or repeated across stops and restarts.
+Bodies are parsed strictly as they land.  Those that are not one JSON object go to
+a quarantine folder; of the others, the first copy of every (file_name,
+item_index) is cleaned and appended to the clean folder.  Which keys were taken
+is kept in the query's state, so a batch costs the same however much was
+ingested before, and both folders are written by Spark's file sink: a stop and
+a restart lose and repeat no row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
+from reelframe.functions.shipping import ship_by_value
 from reelframe.operators.clean import CLEAN_COLUMNS, clean_films
 from reelframe.sources import raw_json as RJ
-from reelframe.streaming import changelog as CL
+from reelframe.streaming.film_stream import append_to, start
 
-INGEST_COLUMNS = ["doc_id", "file_name", "item_index", "landed_at", *CLEAN_COLUMNS]
+KEYS = ["doc_id", "file_name", "item_index", "landed_at"]
+INGEST_COLUMNS = [*KEYS, *CLEAN_COLUMNS]
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    spark = batch.sparkSession
-    base = output_dir.rstrip("/")
-    parsed = RJ.parse_landed(batch.select("doc_id", "file_name", "item_index", "landed_at", "body"))
-    parsed = parsed.drop("body").cache()
-    try:
-        CL.write_batch(parsed.filter(~F.col("p.valid")).select("doc_id", "file_name", "item_index"),
-                       f"{base}/quarantine", batch_id)
-        first = F.min(F.struct("landed_at", "doc_id", "p"))
-        kept = (parsed.filter(F.col("p.valid")).groupBy("file_name", "item_index").agg(first.alias("_f"))
-                .select("file_name", "item_index", "_f.landed_at", "_f.doc_id", "_f.p"))
-        earlier = CL.read_before(spark, f"{base}/clean", batch_id)
-        if earlier is not None:
-            kept = kept.join(earlier.select("file_name", "item_index"), ["file_name", "item_index"], "left_anti")
-        raw = kept.select("doc_id", "file_name", "item_index", "landed_at", *RJ.fields_from_parsed())
-        clean = clean_films(raw, keep=("doc_id", "file_name", "item_index", "landed_at"))
-        CL.write_batch(clean.select(*INGEST_COLUMNS), f"{base}/clean", batch_id)
-    finally:
-        parsed.unpersist()
-
-
-def start_raw_ingest(landed: DataFrame, output_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest over a stream of landed_json rows."""
+def _first_copy(key: tuple, copies: Iterator[pd.DataFrame], taken: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest landed copy (then the smaller doc_id) of a key that was never seen before."""
+    if not taken.exists:
+        taken.update((True,))
+        yield pd.concat(copies).sort_values(["landed_at", "doc_id"]).head(1)
+
+
+def ingested_stream(landed: DataFrame) -> DataFrame:
+    """Clean rows of newly landed film objects, each (file_name, item_index) once."""
+    raw = RJ.parse_landed(landed).filter("p.valid").select(*KEYS, *RJ.fields_from_parsed())
+    first = raw.groupBy("file_name", "item_index").applyInPandasWithState(_first_copy, raw.schema, "taken boolean", "append", "NoTimeout")
+    return clean_films(first, keep=KEYS).select(*INGEST_COLUMNS)
+
+
+def quarantined_stream(landed: DataFrame) -> DataFrame:
+    """Landed bodies that are not exactly one valid JSON object."""
+    return RJ.parse_landed(landed).filter("NOT p.valid").select("doc_id", "file_name", "item_index")
+
+
+def start_raw_ingest(landed: DataFrame, output_dir: str, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Two queries: clean rows (output_dir/clean) and invalid bodies (output_dir/quarantine)."""
     base = output_dir.rstrip("/")
-    writer = (landed.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, base))
-              .option("checkpointLocation", f"{base}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return (start(append_to(ingested_stream(landed), f"{base}/clean"), f"{base}/_checkpoint_clean", available_now),
+            start(append_to(quarantined_stream(landed), f"{base}/quarantine"), f"{base}/_checkpoint_quarantine", available_now))
 
 
-def ingested_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Everything ingested so far."""
-    return CL.read_batches(spark, f"{output_dir.rstrip('/')}/clean").select(*INGEST_COLUMNS)
+ship_by_value(__name__)

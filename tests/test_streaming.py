@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -12,25 +13,10 @@ from pyspark.sql import functions as F
 from reelframe.functions.jsontext import parse_object
 from reelframe.operators.clean import clean_films
 from reelframe.plans.reports import clean_table
-from reelframe.streaming import changelog as CL
 from reelframe.streaming import film_stream as FS
 from reelframe.streaming import raw_ingest as RI
 
 
-def _days(df, col):
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
-
-
-def stage(df, col, landing, parts):
-    """Copy df into landing files, one per landing day (in order), for the given slice of days."""
-    day = _days(df, col)
-    days = [r[0] for r in df.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for i, d in enumerate(days):
-        if i in parts:
-            df.filter(day == F.lit(d)).coalesce(1).write.parquet(f"{landing}/{i:06d}")
-    return len(days)
-
-
 @pytest.fixture()
 def run_dir(scratch):
     path = os.path.join(scratch, "stream-" + uuid.uuid4().hex)
@@ -42,28 +28,20 @@ def _records(spark, tables_dir):
     return spark.read.parquet(f"{tables_dir}/film_records.parquet")
 
 
-def _two_phase(spark, df, col, base, start_fn):
-    landing = f"{base}/landing"
-    day = _days(df, col)
-    n = df.select(day).distinct().count()
-    half = max(1, n // 2)
-    stage(df, col, landing, range(0, half))
-    stream = FS.landing_stream(spark, f"{landing}/*/*.parquet", df.schema)
-    FS.await_all(*_as_tuple(start_fn(stream, f"{base}/out")))
-    stage(df, col, landing, range(half, n))
-    stream = FS.landing_stream(spark, f"{landing}/*/*.parquet", df.schema)
-    FS.await_all(*_as_tuple(start_fn(stream, f"{base}/out")))
-    return f"{base}/out"
-
-
-def _as_tuple(x):
-    return x if isinstance(x, tuple) else (x,)
+def _with_restart(spark, df, col, base, start, *closing):
+    """Land the rows in two halves (and any closing rows after them); the job stops after each and resumes."""
+    middle = F.lit(df.selectExpr(f"percentile(unix_micros({col}), 0.5)").first()[0])
+    time = F.unix_micros(col)
+    for i, part in enumerate([df.filter(time <= middle), df.filter(time > middle), *closing]):
+        part.write.parquet(f"{base}/landing/{i}")
+        queries = start(FS.landing_stream(spark, f"{base}/landing/*/*.parquet", df.schema, files_per_trigger=None))
+        FS.await_all(*(queries if isinstance(queries, tuple) else (queries,)))
 
 
 def test_genre_counts_stream_with_restart(spark, tables_dir, run_dir):
     df = _records(spark, tables_dir)
-    out = _two_phase(spark, df, "ingested_at", run_dir, FS.start_genre_counts)
-    got = {r.Genres: r.films for r in FS.genre_counts_result(spark, out).collect()}
+    _with_restart(spark, df, "ingested_at", run_dir, lambda stream: FS.start_genre_counts(stream, "genre_counts_now", f"{run_dir}/checkpoint"))
+    got = {r.Genres: r.films for r in spark.table("genre_counts_now").collect()}
     clean = clean_table(spark, tables_dir).dropDuplicates(["record_id"])
     exp = {r.g: r.n for r in clean.select(F.explode(F.array_distinct("Genres")).alias("g"))
            .groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -72,26 +50,37 @@ def test_genre_counts_stream_with_restart(spark, tables_dir, run_dir):
 
 def test_hourly_counts_stream_with_restart(spark, tables_dir, run_dir):
     df = _records(spark, tables_dir)
-    out = _two_phase(spark, df, "ingested_at", run_dir, FS.start_hourly_counts)
-    got = sorted(norm_rows(FS.hourly_counts_result(spark, out).collect()))
+    names = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema if f.name != "scraped_at"]
+    heartbeat = df.agg((F.max("scraped_at") + F.expr("INTERVAL 1 DAY")).alias("scraped_at")).select("scraped_at", *names).select(*df.columns)
+    out = f"{run_dir}/out"
+    _with_restart(spark, df, "ingested_at", run_dir, lambda stream: FS.start_hourly_counts(stream, out), heartbeat)
+    # Every hour stands there once: nothing is updated or given out early.
+    got = sorted(norm_rows(spark.read.parquet(f"{out}/hours").select("window_start", "window_end", "records", "links").collect()))
     recs = df.dropDuplicates(["record_id"]).withColumn("w", F.window("scraped_at", "1 hour"))
     on_time = F.col("ingested_at") <= F.col("w.end") + F.expr("INTERVAL 6 HOURS")
     exp = (recs.filter(on_time).groupBy("w").agg(F.count(F.lit(1)).alias("records"),
                                                  F.count_distinct("link").alias("links"))
            .select("w.start", "w.end", "records", "links"))
     assert got == sorted(norm_rows(exp.collect()))
-    late = CL.read_batches(spark, f"{out}/late")
-    exp_late = {r.record_id for r in recs.filter(~on_time).select("record_id").collect()}
-    got_late = set() if late is None else {r.record_id for r in late.select("record_id").collect()}
-    assert got_late == exp_late
-    if late is not None:
-        assert late.count() == len(got_late)
+    late = [r.record_id for r in spark.read.parquet(f"{out}/late").collect()]
+    assert sorted(late) == sorted(r.record_id for r in recs.filter(~on_time).select("record_id").collect())
+
+
+def test_open_hours_are_not_given_out(spark, tables_dir, run_dir):
+    """The hours that on-time records can still reach wait for a later record."""
+    df = _records(spark, tables_dir)
+    _with_restart(spark, df, "ingested_at", run_dir, lambda stream: FS.start_hourly_counts(stream, f"{run_dir}/out"))
+    latest = df.agg(F.max("scraped_at")).first()[0]
+    ends = [r.window_end for r in spark.read.parquet(f"{run_dir}/out/hours").collect()]
+    assert ends and max(ends) <= latest - dt.timedelta(hours=6)
 
 
 def test_first_seen_stream_with_restart(spark, tables_dir, run_dir):
     df = _records(spark, tables_dir)
-    out = _two_phase(spark, df, "ingested_at", run_dir, FS.start_first_seen)
-    got = sorted(norm_rows(FS.first_seen_result(spark, out).collect()))
+    out = f"{run_dir}/out"
+    _with_restart(spark, df, "ingested_at", run_dir, lambda stream: FS.start_first_seen(stream, "first_seen_now", out))
+    FS.merge_first_seen(df.limit(100), "first_seen_now")  # a batch that runs again changes nothing
+    got = sorted(norm_rows(spark.table("first_seen_now").drop("bucket").collect()))
     first = F.min(F.struct("ingested_at", "record_id"))
     exp = (df.groupBy("link").agg(first.alias("f"), F.min("scraped_at").alias("s"))
            .select("link", "f.record_id", "f.ingested_at", "s"))
@@ -102,8 +91,11 @@ def test_first_seen_stream_with_restart(spark, tables_dir, run_dir):
 
 def test_raw_ingest_stream_with_restart(spark, tables_dir, run_dir):
     landed = spark.read.parquet(f"{tables_dir}/landed_json.parquet")
-    out = _two_phase(spark, landed, "landed_at", run_dir, RI.start_raw_ingest)
-    got = RI.ingested_table(spark, out)
+    out = f"{run_dir}/out"
+    _with_restart(spark, landed, "landed_at", run_dir, lambda stream: RI.start_raw_ingest(stream, out))
+    got = spark.read.parquet(f"{out}/clean")
+    invalid = sorted(r.doc_id for r in landed.collect() if not parse_object(r.body)["valid"])
+    assert sorted(r.doc_id for r in spark.read.parquet(f"{out}/quarantine").collect()) == invalid
     rows = landed.collect()
     best = {}
     for r in rows:
@@ -123,17 +115,3 @@ def test_raw_ingest_stream_with_restart(spark, tables_dir, run_dir):
     cols = ["doc_id", "file_name", "item_index", "FilmName", "Genres", "Actors", "Rating", "Status"]
     assert sorted(norm_rows(got.select(*cols).collect()), key=repr) == \
         sorted(norm_rows(exp.select(*cols).collect()), key=repr)
-
-
-def test_interrupted_batch_is_replayed_exactly(spark, scratch):
-    from reelframe.streaming import changelog
-
-    base = os.path.join(scratch, "replayed")
-    assert changelog.read_batches(spark, base) is None
-    # Made up for the test: what an attempt that never finished left behind.
-    spark.range(3).write.parquet(os.path.join(base, "_attempt-interrupted"))
-    assert changelog.read_batches(spark, base) is None
-    for _ in range(2):
-        changelog.write_batch(spark.range(3), base, 0)
-    changelog.write_batch(spark.range(0), base, 1)
-    assert changelog.read_batches(spark, base).count() == 3
