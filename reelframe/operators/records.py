@@ -7,11 +7,11 @@ aggregation whose map-side step already drops most copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.cleaning import NOT_AVAILABLE, UPDATING_TEXT
-from reelframe.functions.text import WHITESPACE_SQL
+from reelframe.functions.text import WHITESPACE_SQL, strip
 from reelframe.operators.clean import CLEAN_FILMS_SQL
 from reelframe.sources import outputs
 
@@ -90,6 +90,31 @@ def placeholder_counts(raw: DataFrame) -> DataFrame:
             .groupBy("field_name", "marker").agg(F.count(F.lit(1)).alias("row_count")))
 
 
+CRAWLED_FIELDS = ["name", "year_text", "progress", "duration", "episodes", "state", "genres", "director", "actors", "rating", "content"]
+
+
+def field_loss_per_crawl(raw: DataFrame) -> DataFrame:
+    """How often each field is missing in a crawl against all earlier crawls together.
+
+    ``score`` is the two-proportion z-score: a field that suddenly went
+    missing stands out, one that was often missing before does not.  Records are
+    reduced to one line per crawl before crawls are put in order of their
+    first scrape.
+    """
+    missing = [(F.coalesce(strip(F.col(c)), F.lit("")) == "").cast("int").alias(c) for c in CRAWLED_FIELDS]
+    crawls = (raw.select("record_id", "crawl_id", "scraped_at", *missing).dropDuplicates(["record_id"]).groupBy("crawl_id")
+              .agg(F.min("scraped_at").alias("began"), F.count(F.lit(1)).alias("records"), *(F.sum(c).alias(c) for c in CRAWLED_FIELDS)))
+    fields = F.inline(F.array(*(F.struct(F.lit(c).alias("field_name"), F.col(c).alias("missing")) for c in CRAWLED_FIELDS)))
+    earlier = Window.partitionBy("field_name").orderBy("began", "crawl_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = crawls.select("crawl_id", "began", "records", fields).withColumns(
+        {"n2": F.sum("records").over(earlier), "x2": F.sum("missing").over(earlier)})
+    q = (F.col("missing") + F.col("x2")) / (F.col("records") + F.col("n2"))
+    deviation = F.sqrt(q * (1 - q) * (1 / F.col("records") + 1 / F.col("n2")))
+    share = F.col("x2") / F.col("n2")
+    score = F.when(q.isin(0.0, 1.0), 0.0).when(q.isNotNull(), (F.col("missing") / F.col("records") - share) / deviation)
+    return rows.select("crawl_id", "field_name", "records", "missing", share.alias("earlier_share"), score.alias("score"))
+
+
 VALIDATION_RULES = ["name_missing", "year_unreadable", "episodes_unreadable", "state_unknown",
                     "genres_missing", "rating_unreadable"]
 
@@ -99,8 +124,6 @@ def raw_record_validation(clean_with_name: DataFrame) -> DataFrame:
 
     Expects the clean columns plus the raw ``name`` (for the blank-title rule).
     """
-    from reelframe.functions.text import strip
-
     checks = [
         F.col("name").isNull() | (strip(F.col("name")) == F.lit("")),
         F.col("ReleaseYear").isNull(),

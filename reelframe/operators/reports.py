@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.cleaning import NOT_AVAILABLE
 from reelframe.operators.clean import CLEAN_FILMS_SQL
-from reelframe.sources.sinks import json_document
 
 COUNT = "FilmCount"
 
@@ -144,40 +143,6 @@ SORTED_REPORTS = {
 }
 
 
-def report_previews(clean: DataFrame, n: int = 5) -> DataFrame:
-    """First ``n`` rows of each sorted report as JSON objects, nulls kept.
-
-    Each report contributes through its own top-n (TakeOrderedAndProject), so
-    no report is ever fully sorted; the rank is numbered over those n rows.
-    Rows are written like search documents (a NaN rating as the bare NaN token).
-    """
-    out = None
-    for name, build in SORTED_REPORTS.items():
-        rep = build(clean)
-        cols = rep.columns
-        keys = [f"_k{i}" for i in range(len(cols))]
-        top = rep.limit(n)
-        top = top.select(
-            F.lit(name).alias("report_name"),
-            json_document(top).alias("row_json"),
-            *[F.col(c).alias(k) for c, k in zip(cols, keys)])
-        rank = F.row_number().over(Window.partitionBy("report_name").orderBy(*_report_order(name, keys)))
-        part = top.select("report_name", rank.cast("int").alias("preview_rank"), "row_json")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _report_order(name: str, keys: list[str]) -> list[F.Column]:
-    k = [F.col(x) for x in keys]
-    if name in ("episode_distribution", "most_episodes_per_year"):
-        return [k[0].asc_nulls_first()]
-    if name == "average_film_per_genre":
-        return [k[1].desc_nulls_last(), k[0].asc()]
-    if name == "director_genre_diversity":
-        return [k[1].desc(), k[0].asc_nulls_first()]
-    return [k[1].desc(), k[0].asc_nulls_first()]
-
-
 # ---------------------------------------------------------------------------
 # Further reports over the clean table
 
@@ -228,8 +193,7 @@ def yearly_genre_share(clean: DataFrame) -> DataFrame:
     The window runs over the aggregated (year, genre) rows, at most one row
     per genre in a year, never over raw records.
     """
-    occ = (clean.filter(F.col("ReleaseYear").isNotNull())
-           .select("ReleaseYear", F.explode("Genres").alias("Genres"))
+    occ = (each_item(clean, "Genres", "ReleaseYear").filter(F.col("ReleaseYear").isNotNull())
            .groupBy("ReleaseYear", "Genres").agg(F.count(F.lit(1)).alias("occurrences")))
     total = F.sum("occurrences").over(Window.partitionBy("ReleaseYear"))
     return occ.withColumn("share", (F.col("occurrences") / total).cast("double"))
@@ -281,8 +245,7 @@ def genre_rating_trend(clean: DataFrame) -> DataFrame:
     once per entry, as in the other genre reports.
     """
     r = F.when(~F.isnan("Rating"), F.col("Rating"))
-    return (clean.filter(F.col("ReleaseYear").isNotNull())
-            .select(F.explode("Genres").alias("Genres"), "ReleaseYear", r.alias("r"))
+    return (each_item(clean, "Genres", "ReleaseYear", r.alias("r")).filter(F.col("ReleaseYear").isNotNull())
             .groupBy("Genres", "ReleaseYear")
             .agg(F.count("r").alias("rated"), F.avg(F.col("r").cast("double")).alias("avg_rating")))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelframe.operators import catalogue as CAT
 from reelframe.operators import graph as G
+from reelframe.operators import names as N
 from reelframe.operators import similar as SIM
 from reelframe.operators.clean import with_state_label
 from reelframe.session import cut_lineage
@@ -41,6 +42,14 @@ def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SIM.similar_films(CAT.current_catalogue(film_records(spark, tables_dir), columns=["Genres", "Actors", "Director"]))
 
 
+def catalogue_star_schema(spark: SparkSession, tables_dir: str, prefix: str = "catalogue_") -> DataFrame:
+    return N.write_star_schema(CAT.current_catalogue(film_records(spark, tables_dir)), prefix)
+
+
+def title_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.title_suggestions(CAT.current_catalogue(film_records(spark, tables_dir), columns=["FilmName", "ReleaseYear"]))
+
+
 def current_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CAT.current_condition_counts(film_records(spark, tables_dir), _labels(spark, tables_dir))
 

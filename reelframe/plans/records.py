@@ -41,6 +41,10 @@ def raw_record_validation(spark: SparkSession, tables_dir: str, prefix: str = "c
     return REC.split_validated(REC.raw_record_validation(clean_ops.clean_films(recs, keep=("record_id", "name"))), prefix)
 
 
+def field_loss_per_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.field_loss_per_crawl(film_records(spark, tables_dir))
+
+
 def landing_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REC.landing_latency_quantiles(film_records(spark, tables_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelframe.functions import cleaning as C
 from reelframe.operators import clean as clean_ops
 from reelframe.operators import reports as R
+from reelframe.operators.previews import report_previews as report_previews_of
 from reelframe.sources.tables import STATE_LABELS, film_records, read_table
 
 _CLEAN_SQL = clean_ops.CLEAN_FILMS_SQL
@@ -140,7 +141,7 @@ def director_genre_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.report_previews(clean_table(spark, tables_dir))
+    return report_previews_of(clean_table(spark, tables_dir))
 
 
 def genre_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

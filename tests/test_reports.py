@@ -90,6 +90,10 @@ def test_report_previews(spark, tables_dir):
                     assert got[k] == exp[k]
 
 
+def test_previews_read_the_table_once(spark, tables_dir):
+    assert _physical_plan(P.report_previews(spark, tables_dir)).count("FileScan") == 1
+
+
 def _physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
