@@ -154,11 +154,13 @@ def assemble_raw_films(listing_pages: DataFrame, detail_pages: DataFrame) -> Dat
     """Every listing header merged with its chosen detail page; headers without one are dropped."""
     headers = listing_headers(listing_pages).withColumn("kind", listing_kind(F.col("url")))
     details = chosen_details(detail_parts(detail_pages))
-    joined = headers.join(details, ["crawl_id", "link"], "inner")
-    f = F.col("f")
+    return headers.join(details, ["crawl_id", "link"], "inner").select("crawl_id", "listing_page_id", "header_index", *merged_fields())
 
+
+def merged_fields() -> list[Column]:
+    """The raw film fields of a header (name, link, kind) next to the chosen page's ``f``, notice, has_star and score."""
     def field(label: str) -> Column:
-        return F.try_element_at(f, F.lit(label))
+        return F.try_element_at(F.col("f"), F.lit(label))
 
     cols = {
         "name": F.coalesce(field("name"), F.col("name")),
@@ -169,8 +171,7 @@ def assemble_raw_films(listing_pages: DataFrame, detail_pages: DataFrame) -> Dat
         cols[column] = field(label)
     cols["rating"] = F.when(F.col("has_star"), F.col("score")).otherwise(field("Đánh giá"))
     cols["content"] = notice_content(F.col("notice"))
-    return joined.select("crawl_id", "listing_page_id", "header_index",
-                         *[cols[c].alias(c) for c in RAW_FILM_COLUMNS[3:]])
+    return [cols[c].alias(c) for c in RAW_FILM_COLUMNS[3:]]
 
 
 # DuckDB statement of the listing-kind rule, used by the tests as an independent check.

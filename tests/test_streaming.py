@@ -7,14 +7,16 @@ import os
 import uuid
 
 import pytest
-from conftest import norm_rows
+from conftest import data_dir, norm_rows
 from pyspark.sql import functions as F
 
 from reelframe.functions.jsontext import parse_object
 from reelframe.operators.clean import clean_films
+from reelframe.operators.extraction import assemble_raw_films, listing_headers
 from reelframe.plans.reports import clean_table
 from reelframe.streaming import film_stream as FS
 from reelframe.streaming import raw_ingest as RI
+from reelframe.streaming import site_stream as SS
 
 
 @pytest.fixture()
@@ -115,3 +117,33 @@ def test_raw_ingest_stream_with_restart(spark, tables_dir, run_dir):
     cols = ["doc_id", "file_name", "item_index", "FilmName", "Genres", "Actors", "Rating", "Status"]
     assert sorted(norm_rows(got.select(*cols).collect()), key=repr) == \
         sorted(norm_rows(exp.select(*cols).collect()), key=repr)
+
+
+def test_live_catalogue_in_any_order(spark, run_dir):
+    """Pages land as detail pages first, then listing pages, then all of them again."""
+    pages = {n: spark.read.parquet(f"{data_dir('sf0.001')}/{n}.parquet") for n in ("listing_pages", "detail_pages")}
+    for i, landed in enumerate([("detail_pages",), ("listing_pages",), ("listing_pages", "detail_pages")]):
+        for name, table in pages.items():
+            (table if name in landed else table.limit(0)).write.parquet(f"{run_dir}/{name}/{i}")
+        streams = [FS.landing_stream(spark, f"{run_dir}/{n}/*/*.parquet", t.schema, files_per_trigger=None) for n, t in pages.items()]
+        FS.await_all(*SS.start_live_catalogue(*streams, "live_test_", f"{run_dir}/out"))
+    got = SS.live_catalogue(spark, "live_test_")
+
+    films = {(r.listing_page_id, r.header_index): r for r in assemble_raw_films(*pages.values()).collect()}
+    clean = clean_films(assemble_raw_films(*pages.values()), keep=("listing_page_id", "header_index"))
+    clean = {(r.listing_page_id, r.header_index): r for r in clean.collect()}
+    headers = listing_headers(pages["listing_pages"]).collect()
+    listed = {r.page_id: r.fetched_at for r in pages["listing_pages"].collect()}
+    fetched = {}
+    for p in pages["detail_pages"].filter("status_code = 200").collect():
+        fetched[p.crawl_id, p.url] = max(fetched.get((p.crawl_id, p.url), (p.fetched_at, p.page_id)), (p.fetched_at, p.page_id))
+    best = {}
+    for h in headers:
+        key = (h.listing_page_id, h.header_index)
+        if key in films:
+            order = (fetched[h.crawl_id, h.link], listed[h.listing_page_id], *key)
+            best[h.link] = max(best.get(h.link, (order, h.crawl_id, key)), (order, h.crawl_id, key))
+    expected = [(link, crawl, order[0][0], *(clean[key][c] for c in SS.LIVE_COLUMNS[3:])) for link, (order, crawl, key) in best.items()]
+    assert sorted(norm_rows(got.collect()), key=repr) == sorted(norm_rows(expected), key=repr) and expected
+    rejected = sum(t.filter("status_code IS NULL OR status_code <> 200").count() for t in pages.values())
+    assert spark.read.parquet(f"{run_dir}/out/skipped").count() == 2 * rejected
