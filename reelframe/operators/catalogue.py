@@ -20,6 +20,7 @@ from reelframe.operators.clean import CLEAN_COLUMNS, RAW_COLUMNS, RAW_FIELDS_OF,
 from reelframe.operators.clean import CLEAN_FILMS_SQL as _CLEAN_SQL
 from reelframe.operators.sequence import with_neighbour, with_running_number
 from reelframe.operators.similar import PLACEHOLDERS
+from reelframe.session import cut_lineage
 from reelframe.sources import outputs
 
 ORDER = ["scraped_at", "ingested_at", "record_id"]
@@ -188,7 +189,8 @@ def film_history(raw: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFr
                            F.struct(*TRACKED_COLUMNS).alias("tv"))
     with_prev = with_neighbour(tracked, ["link"], "_bucket", ORDER, "tv", "_prev", "previous")
     starts = with_prev.filter(~F.col("_prev.found") | ~F.col("_prev.value").eqNullSafe(F.col("tv")))
-    starts = starts.drop("_prev")
+    # Numbering and closing the versions read them several times; there are far fewer than records.
+    starts = cut_lineage(starts.drop("_prev"))
     numbered = with_running_number(starts, ["link"], "_bucket", ORDER, "version")
     with_next = with_neighbour(numbered, ["link"], "_bucket", ORDER, "scraped_at", "_next", "next")
     return with_next.select(
@@ -243,38 +245,14 @@ def catalogue_snapshot_diff(raw: DataFrame, t1, t2, labels: Mapping[str, str] |
                     F.col("EpisodeCount_s1").alias("episodes_before"), F.col("EpisodeCount_s2").alias("episodes_after")))
 
 
-def completion_transitions(clean_with_times: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Links first seen Ongoing and later seen Completed, with the first such completion.
+def completion_transitions(clean_with_times: DataFrame) -> DataFrame:
+    """Links first seen Ongoing and later seen Completed, with the first such completion."""
+    def times(condition: str) -> DataFrame:
+        return clean_with_times.filter(F.col("Condition") == condition).select("link", "scraped_at")
 
-    Works per (link, time bucket) so that a link with a huge number of
-    records is spread over many groups: each bucket keeps its earliest
-    Ongoing time, its earliest Completed time, and its earliest Completed
-    time strictly after its own earliest Ongoing time.  The first Ongoing
-    time of a link lies in its first bucket with an Ongoing record; the
-    completion is either in that bucket (after that time) or the earliest
-    Completed time of any later bucket.
-    """
-    micros = F.unix_micros("scraped_at")
-    rows = (clean_with_times.filter(F.col("Condition").isin("Ongoing", "Completed"))
-            .select("link", "scraped_at", "Condition",
-                    F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("bigint").alias("_b")))
-    ongoing = F.when(F.col("Condition") == "Ongoing", F.col("scraped_at"))
-    done = F.when(F.col("Condition") == "Completed", F.col("scraped_at"))
-    per_bucket = rows.groupBy("link", "_b").agg(F.min(ongoing).alias("mo"), F.min(done).alias("mc"))
-    after = (rows.filter(F.col("Condition") == "Completed").select("link", "_b", "scraped_at")
-             .join(per_bucket.filter(F.col("mo").isNotNull()).select("link", "_b", "mo"), ["link", "_b"])
-             .filter(F.col("scraped_at") > F.col("mo"))
-             .groupBy("link", "_b").agg(F.min("scraped_at").alias("mc_after")))
-    buckets = per_bucket.join(after, ["link", "_b"], "left")
-    first = (buckets.filter(F.col("mo").isNotNull()).groupBy("link")
-             .agg(F.min(F.struct("_b", "mo", "mc_after")).alias("f")))
-    later = (buckets.join(first.select("link", F.col("f._b").alias("fb")), "link")
-             .filter((F.col("_b") > F.col("fb")) & F.col("mc").isNotNull())
-             .groupBy("link").agg(F.min("mc").alias("mc_later")))
-    return (first.join(later, "link", "left")
-            .select("link", F.col("f.mo").alias("first_ongoing_at"),
-                    F.least(F.col("f.mc_after"), F.col("mc_later")).alias("completed_at"))
-            .filter(F.col("completed_at").isNotNull()))
+    first = times("Ongoing").groupBy("link").agg(F.min("scraped_at").alias("first_ongoing_at"))
+    return (times("Completed").join(first, "link").filter(F.col("scraped_at") > F.col("first_ongoing_at"))
+            .groupBy("link", "first_ongoing_at").agg(F.min("scraped_at").alias("completed_at")))
 
 
 def first_fitting_int(text: F.Column) -> F.Column:

@@ -83,7 +83,11 @@ def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def actor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes, edges = _graph(spark, tables_dir)
+    casts = cut_lineage(CAT.current_casts(film_records(spark, tables_dir)))
+    nodes = casts.select(F.explode("cast").alias("id")).distinct()
+    # Linking every actor to the first of the cast connects the same actors as all pairs do.
+    edges = (casts.select(F.get("cast", 0).alias("actor_a"), F.explode("cast").alias("actor_b"))
+             .filter("actor_a <> actor_b").distinct())
     labels = G.connected_components(nodes, G.undirected(edges))
     return labels.select(F.col("id").alias("actor"), F.col("label").alias("component"))
 

@@ -87,9 +87,3 @@ def test_actor_pagerank_power_iteration(spark, tables_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for a in nodes:
         assert got[a] == pytest.approx(p[idx[a]], rel=1e-4)
-
-
-@pytest.mark.parametrize("seconds", [1, 60, 86_400 * 400])
-def test_completion_transitions_any_bucket_width(spark, duck, tables_dir, seconds):
-    recs = P._with_condition(spark, tables_dir)
-    assert_same_rows(CAT.completion_transitions(recs, bucket_seconds=seconds), duck, CAT.COMPLETION_TRANSITIONS_SQL)
