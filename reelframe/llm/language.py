@@ -22,6 +22,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Cells of one matrix of trigram counts.
 COUNT_CELLS = 4 << 20
+# Different trigrams whose vectors are in memory at once.
+SLICE_GRAMS = 8192
 # Up to so many possible trigrams are numbered through a table, more by sorting.
 TABLE_CELLS = 4 << 20
 
@@ -33,8 +35,25 @@ def letter_vectors(letters: np.ndarray) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
 
 
-def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Letter trigrams of the texts: (text index, trigram index) of each, every trigram's vector, letters per text."""
+class Trigrams:
+    """The different trigrams of some texts; their vectors are made a slice at a time."""
+
+    def __init__(self, letters: np.ndarray, codes: np.ndarray):
+        self.letters, self.codes = letters, codes
+
+    def __len__(self) -> int:
+        return len(self.codes)
+
+    def vectors(self, low: int, high: int) -> np.ndarray:
+        n, codes = len(self.letters), self.codes[low:high]
+        used, at = np.unique(np.concatenate([codes // (n * n), codes // n % n, codes % n]), return_inverse=True)
+        first, middle, last = np.split(at, 3)
+        letters = letter_vectors(self.letters[used])
+        return np.roll(letters, 2, axis=1)[first] * np.roll(letters, 1, axis=1)[middle] * letters[last]
+
+
+def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, Trigrams, np.ndarray]:
+    """Letter trigrams of the texts: (text index, trigram index) of each, the different ones, letters per text."""
     joined = " ".join(["", *texts, ""])
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = np.array([len(t) + 1 for t in texts], np.int64)
@@ -55,23 +74,24 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         grams, index = np.flatnonzero(there), (np.cumsum(there) - 1)[code]
     else:
         grams, index = np.unique(code, return_inverse=True)
-    vectors = letter_vectors(letters)
-    bound = (np.roll(vectors, 2, axis=1)[grams // (n * n)] * np.roll(vectors, 1, axis=1)[grams // n % n] * vectors[grams % n])
-    return owner, index, bound, np.bincount(owner, minlength=len(texts))
+    return owner, index, Trigrams(letters, grams), np.bincount(owner, minlength=len(texts))
 
 
-def bundle(groups: np.ndarray, n_groups: int, index: np.ndarray, bound: np.ndarray) -> np.ndarray:
-    """Sum of the trigram vectors of each group, through matrices of counts of bounded size."""
+def bundle(groups: np.ndarray, n_groups: int, index: np.ndarray, grams: Trigrams) -> np.ndarray:
+    """Sum of the trigram vectors of each group, through matrices of vectors and of counts of bounded size."""
     out = np.zeros((n_groups, DIMENSIONS), np.float32)
-    step = max(1, COUNT_CELLS // max(1, len(bound)))
     if (groups[1:] < groups[:-1]).any():
         order = np.argsort(groups, kind="stable")
         groups, index = groups[order], index[order]
-    for low in range(0, n_groups, step):
-        high = min(low + step, n_groups)
-        a, b = np.searchsorted(groups, [low, high])
-        counts = np.bincount((groups[a:b] - low) * len(bound) + index[a:b], minlength=(high - low) * len(bound))
-        out[low:high] = counts.reshape(high - low, -1).astype(np.float32) @ bound
+    for first in range(0, len(grams), SLICE_GRAMS):
+        vectors = grams.vectors(first, first + SLICE_GRAMS)
+        here = slice(None) if len(grams) <= SLICE_GRAMS else (index >= first) & (index < first + SLICE_GRAMS)
+        owner, gram, step = groups[here], index[here] - first, max(1, COUNT_CELLS // len(vectors))
+        for low in range(0, n_groups, step):
+            high = min(low + step, n_groups)
+            a, b = np.searchsorted(owner, [low, high])
+            counts = np.bincount((owner[a:b] - low) * len(vectors) + gram[a:b], minlength=(high - low) * len(vectors))
+            out[low:high] += counts.reshape(high - low, -1).astype(np.float32) @ vectors
     return out
 
 
@@ -81,8 +101,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, _, _ in T.steps(batch):
             names, group = np.unique(np.array(rows.column("lang").to_pylist(), object), return_inverse=True)
-            owner, index, bound, _ = trigrams([t or "" for t in rows.column("text").to_pylist()])
-            for name, vector in zip(names, bundle(group[owner], len(names), index, bound)):
+            owner, index, grams, _ = trigrams([t or "" for t in rows.column("text").to_pylist()])
+            for name, vector in zip(names, bundle(group[owner], len(names), index, grams)):
                 sums[name] = sums.get(name, 0) + np.rint(vector).astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.int64()))],
                                      ["lang", "vector"])
@@ -110,10 +130,10 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, _, _ in T.steps(batch):
-                owner, index, bound, letters = trigrams([t or "" for t in rows.column("text").to_pylist()])
+                owner, index, grams, letters = trigrams([t or "" for t in rows.column("text").to_pylist()])
                 names, scores = np.full(len(letters), UNKNOWN, object), np.zeros(len(letters))
                 if known:
-                    vectors = bundle(owner, len(letters), index, bound)
+                    vectors = bundle(owner, len(letters), index, grams)
                     cosines = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
                     best, has = cosines.argmax(axis=1), letters > 0
                     names[has] = np.array(known, object)[best[has]]
