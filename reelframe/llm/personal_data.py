@@ -34,6 +34,8 @@ PATTERNS = {
 # Something like an identifier: 7 to 31 digits with few separators, or a name at a host.
 INSTANCE = (r"(?<![0-9A-Za-z])\+?\(?[0-9](?:[() .-]{0,2}[0-9]){6,30}+(?![0-9A-Za-z])"
             rf"|(?<!{_LOCAL}){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+")
+# How much of its contexts' trust an instance gets: below 1, or in the end a single seed would vouch for all.
+SPREAD = 0.85
 _SPAN = "struct<start: int, end: int, found: string, before: string>"
 
 
@@ -85,26 +87,31 @@ def _regular(text: Column) -> Column:
     return F.concat(*(spans(rank, kind) for rank, kind in enumerate(KINDS)))
 
 
-def trusted_contexts(instances: DataFrame, rounds: int = 3, least_seeds: int = 3, least_trust: float = 0.9) -> DataFrame:
+def trusted_contexts(instances: DataFrame, least_seeds: int = 3, least_trust: float = 0.9) -> DataFrame:
     """(context, rank): contexts that introduce personal data, with the kind (its rank) they mostly introduce.
 
     ``instances`` has ``context``, ``instance`` and ``rank`` (null where the
-    instance is no seed).  A seed counts fully; another instance as much as
-    its contexts are trusted on average.  A context needs ``least_seeds``
-    different seeds and a trust of ``least_trust``.
+    instance is no seed).  A seed counts fully; another instance a little less
+    than its contexts are trusted on average.  A context needs ``least_seeds``
+    different seeds and a trust of ``least_trust``; what it introduces then is a
+    seed for further contexts.  Rounds go on until no belief moves by a hundredth
+    and no seed is added.
     """
-    edges = cut_lineage(instances.groupBy("context", "instance").agg(F.count("*").alias("n"), F.max("rank").alias("rank")))
-    belief = edges.withColumn("belief", F.when(F.col("rank").isNotNull(), 1.0).otherwise(0.0))
-    for _ in range(rounds):
-        trust = belief.groupBy("context").agg((F.sum(F.col("belief") * F.col("n")) / F.sum("n")).alias("trust"))
-        scored = edges.join(trust, "context")
-        mean = scored.filter("rank IS NULL").groupBy("instance").agg((F.sum(F.col("trust") * F.col("n")) / F.sum("n")).alias("mean"))
-        belief = cut_lineage(edges.join(mean, "instance", "left").withColumn(
-            "belief", F.when(F.col("rank").isNotNull(), 1.0).otherwise(F.coalesce("mean", F.lit(0.0)))).drop("mean"))
-    seeds = F.count("rank")
-    trust = F.sum(F.col("belief") * F.col("n")) / F.sum("n")
-    return (belief.groupBy("context").agg(seeds.alias("seeds"), trust.alias("trust"), F.mode("rank", True).alias("rank"))
-            .filter((F.col("seeds") >= least_seeds) & (F.col("trust") >= least_trust)).select("context", "rank"))
+    edges = cut_lineage(instances.groupBy("context", "instance").agg(F.count("*").alias("n"), F.max("rank").alias("rank"))
+                        .withColumn("belief", F.when(F.col("rank").isNotNull(), 1.0).otherwise(0.0)))
+    trusted = (F.col("seeds") >= least_seeds) & (F.col("trust") >= least_trust)
+    while True:
+        contexts = edges.groupBy("context").agg(
+            F.count("rank").alias("seeds"), (F.sum(F.col("belief") * F.col("n")) / F.sum("n")).alias("trust"), F.mode("rank", True).alias("kind"))
+        found = (edges.filter("rank IS NULL").join(contexts, "context").groupBy("instance")
+                 .agg((F.sum(F.col("trust") * F.col("n")) / F.sum("n")).alias("mean"), F.min(F.when(trusted, F.col("kind"))).alias("found")))
+        belief = F.when(F.coalesce("rank", "found").isNotNull(), 1.0).otherwise(F.coalesce(F.col("mean") * SPREAD, F.lit(0.0)))
+        new = cut_lineage(edges.join(found, "instance", "left").select(
+            "context", "instance", "n", F.coalesce("rank", "found").alias("rank"), belief.alias("belief"),
+            (F.abs(belief - F.col("belief")) >= 0.01).alias("moved")))
+        moved, edges = new.filter("moved").take(1), new.drop("moved")
+        if not moved:
+            return contexts.filter(trusted).select("context", F.col("kind").alias("rank"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
