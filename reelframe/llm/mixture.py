@@ -21,8 +21,8 @@ from reelframe.functions.shipping import ship_by_value
 from reelframe.llm import text as T
 
 WEIGHTS = [3.0, 1.0, 2.0]
-# Texts of one source that one task numbers.
-BUCKET_ROWS = 100_000
+# Texts of one source that are numbered together: so many at most on average, with so many words.
+BUCKET_ROWS, BUCKET_WORDS = 100_000, 2_000_000
 # Groups of shards that the driver divides the draws among; tasks divide them further.
 SHARD_GROUPS = 512
 
@@ -104,7 +104,7 @@ class Mixture:
         blocks = [-(-s // block_words) for s in sizes]
         draws = np.array([min(round(t * b / s), int(most * b)) if s else 0 for t, b, s in zip(targets, blocks, sizes)], np.int64)
         self.sources = spark.createDataFrame(
-            [(i, r["source"], r["size"], t, 1 + r["rows"] // BUCKET_ROWS) for i, (r, t) in enumerate(zip(totals, targets))],
+            [(i, r["source"], r["size"], t, 1 + max(r["rows"] // BUCKET_ROWS, r["size"] // BUCKET_WORDS)) for i, (r, t) in enumerate(zip(totals, targets))],
             "source_no int, name string, source_size long, target double, buckets long")
 
         shards = -(-int(draws.sum()) // shard_slots)
@@ -114,7 +114,7 @@ class Mixture:
         for at, part in zip(cuts, _divide(draws, sums, np.random.default_rng([seed, 0]))):
             groups.append((at, part.tolist(), first.tolist()))
             first = first + part
-        self.slots = (spark.createDataFrame(groups, "shard long, counts array<long>, first array<long>").repartition(max(1, min(64, len(groups))))
+        self.slots = (spark.createDataFrame(groups, "shard long, counts array<long>, first array<long>").repartition(max(1, len(groups)))
                       .mapInPandas(_slots(blocks, shard_slots, seed), "shard long, slot long, source_no int, block long"))
 
         # Where each text begins in its source: within a bucket of texts, plus the buckets before.
@@ -147,10 +147,17 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """The mix itself: (shard, slot, source, doc_ids, text), one block of words a row, with the ids of its texts in order."""
-        blocks, low, length = self._pieces()
-        piece = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(T.WORD), F.lit(0)), (low + 1).cast("int"), length.cast("int")), " ")
-        packed = (self.texts.filter("size > 0").select("source_no", "source", "doc_id", "text", "begin", "size", F.explode(blocks).alias("block"))
-                  .select("source_no", "source", "block", "begin", "doc_id", piece.alias("piece"))
+        n, begin, end = self.block_words, F.col("begin"), F.col("begin") + F.col("size")
+        blocks, _, _ = self._pieces()
+
+        def piece(words: Column, block: Column) -> Column:
+            low, high = F.greatest(begin, block * n), F.least(end, (block + 1) * n)
+            return F.struct(block.alias("block"), F.array_join(F.slice(words, (low - begin + 1).cast("int"), (high - low).cast("int")), " ").alias("piece"))
+
+        # The outer array holds one list of words, so that a text is cut into words once and not for every block.
+        words = F.array(F.regexp_extract_all("text", F.lit(T.WORD), F.lit(0)))
+        pieces = F.flatten(F.transform(words, lambda w: F.transform(blocks, lambda b: piece(w, b))))
+        packed = (self.texts.filter("size > 0").select("source_no", "source", "doc_id", "begin", F.inline(pieces))
                   .groupBy("source_no", "block").agg(F.first("source").alias("source"),
                                                      F.array_sort(F.collect_list(F.struct("begin", "doc_id", "piece"))).alias("pieces"))
                   .select("source_no", "block", "source", F.col("pieces.doc_id").alias("doc_ids"), F.array_join("pieces.piece", " ").alias("text")))
