@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import re
 from collections import Counter
 
@@ -90,6 +91,14 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert [(r.context, r["rank"]) for r in found] == [("account number", 2)]
 
 
+def test_found_identifiers_support_new_contexts(spark):
+    # Made-up numbers: "booking code" introduces only what "account number" led to, and one number more.
+    rows = [("account number", i, 2) for i in range(60)] + [("account number", i, None) for i in range(100, 104)]
+    rows += [("booking code", i, None) for i in range(100, 105)] + [("page", 1, 2)] + [("page", i, None) for i in range(200, 240)]
+    found = personal_data.trusted_contexts(spark.createDataFrame(rows, "context string, instance long, rank int")).collect()
+    assert sorted((r.context, r["rank"]) for r in found) == [("account number", 2), ("booking code", 2)]
+
+
 def test_contexts_in_contact_lists(spark):
     # Made-up numbers: regular ones after "Phone:" and "Fax", and one of irregular form after each.
     texts = [f"Phone: +1 555 010 {k} Fax +1 555 020 {k}" for k in range(1000, 1040)] + ["Phone: 555 0177 Fax 555 0188", "Room 555 0199"]
@@ -157,6 +166,21 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_language_of_a_text_with_very_many_letters():
+    """Hundreds of thousands of different trigrams: the sum of their vectors, in bounded memory."""
+    rng = np.random.default_rng(3)
+    text = "".join(map(chr, rng.integers(0x4E00, 0x9FFF, 200_000)))
+    owner, index, grams, _ = language.trigrams([text, "abc"])
+    assert len(grams) > 190_000
+    tracemalloc.start()
+    sums = language.bundle(owner, 2, index, grams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400 << 20
+    few = np.flatnonzero(owner == 1)
+    assert (sums[1] == sum(grams.vectors(i, i + 1)[0] for i in index[few])).all()
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark, docs, empty):
     # Made-up examples: bad texts shout or repeat, toxic ones hold the words "grumpf" or "zorgl".
     rng = random.Random(8)
