@@ -136,6 +136,18 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(linked, "id", "left").select("id", F.coalesce("label", "id").alias("group"))
 
 
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, group) after further links (a, b) between their members."""
+    group_of = [groups.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}")) for end in ("a", "b")]
+    between = cut_lineage(links.join(group_of[0], "a").join(group_of[1], "b").filter("group_a != group_b")
+                          .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+    if between.isEmpty():
+        return groups
+    names = linked_groups(between.select(F.explode(F.array("a", "b")).alias("id")).distinct(), between)
+    return (groups.join(names.select(F.col("id").alias("group"), F.col("group").alias("merged")), "group", "left")
+            .select("id", F.coalesce("merged", "group").alias("group")))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, permutations: int = 64) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (integer ``doc_id``, ``text``).
 
@@ -194,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, pe
         rest.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("s")), "a")
         .join(signatures.select(F.col("id").alias("b"), "signature"), "b").filter(agree >= matches).select("a", "b"))
     more = cut_lineage(confirmed_pairs(likely, texts, width, percent).unionByName(family_links(families, texts, width, percent)))
-    groups = linked_groups(nodes, links.unionByName(more))
+    groups = merged_groups(groups, more)
 
     component = (classes.join(groups, "id", "left")
                  .select("digest_a", "digest_b", F.coalesce("group", "id").alias("component_id")))

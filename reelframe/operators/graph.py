@@ -39,16 +39,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nbr = (edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
                .groupBy("src").agg(F.min("nl").alias("m")))
         hooked = (labels.join(nbr.withColumnRenamed("src", "id"), "id", "left")
-                  .select("id", F.least("label", F.coalesce("m", "label")).alias("label")))
-        x, y = hooked.alias("x"), hooked.alias("y")
+                  .select("id", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")))
+        x, y = hooked.alias("x"), hooked.select("id", "label").alias("y")
         jumped = (x.join(y, F.col("x.label") == F.col("y.id"))
-                  .select(F.col("x.id").alias("id"), F.least("x.label", "y.label").alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.label") != F.col("o.label")).take(1))
-        labels = jumped
-        if not changed:
-            return labels
+                  .select(F.col("x.id").alias("id"), F.least("x.label", "y.label").alias("label"), "old"))
+        labels = cut_lineage(jumped.select("id", "label", (F.col("label") != F.col("old")).alias("moved")))
+        if labels.filter("moved").isEmpty():
+            return labels.select("id", "label")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,

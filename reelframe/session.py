@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark then deletes a query's shuffle files when the query ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints, set on the SparkContext.
@@ -26,7 +29,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a frame that reads it back.
 
-    Unlike a local checkpoint, the data survives the loss of an executor.
+    Unlike a local checkpoint, the data survives the loss of an executor.  The
+    shuffle files behind it are of no more use then and go at once, so that
+    iterative jobs do not fill the executors' disks.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a query reads the setting when it is made
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
