@@ -1,10 +1,11 @@
 """Score the toxicity of texts by their nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over the words
-that tell toxic examples from others.  Examples lie in an inverted index in
-blocks; each block knows its largest weight per word, which bounds the cosine
-of all its examples, so that most blocks are skipped once a text has near
-enough neighbours.  Neighbours vote with their cosines, and the vote is
+Texts are compared by the exact cosine of their TF-IDF vectors: over the words
+that tell toxic examples from others, or over all words if a text has no
+telling one.  Examples lie in an inverted index whose postings are cut into
+blocks of examples.  Each block knows its largest weight per word, which
+bounds the cosine of all its examples, so that blocks without near enough
+examples are skipped.  Neighbours vote with their cosines, and the vote is
 calibrated on the examples themselves, each scored without itself.
 """
 
@@ -20,155 +21,190 @@ from pyspark.sql import functions as F
 from reelframe.functions.shipping import ship_by_value
 from reelframe.llm import text as T
 
-# At most so many labelled texts are learned from, and so many telling words used.
+# At most so many labelled texts are learned from.
 MOST_EXAMPLES = 20_000
-MOST_WORDS = 1024
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 512
 THRESHOLD = 0.3
 # A word is telling if chance alone would make it this toxic in fewer than exp(-8) of all words (a Chernoff bound).
 LEAST_SURPRISE = 8.0
 
 
-def word_counts(data: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each text has each word of the (ascending) vocabulary of word hashes: (texts, words)."""
-    n, size = len(offsets) - 1, len(vocabulary)
+def word_counts(hashes: np.ndarray, owner: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word, times) for each word of the ascending ``vocabulary`` that a text has, text by text."""
+    size = len(vocabulary)
     if not size:
-        return np.zeros((n, 0), np.float32)
-    hashes, counts = T.words(data, offsets, T.PUNCTUATION)
+        return (np.zeros(0, np.int64),) * 3
     place = np.minimum(np.searchsorted(vocabulary, hashes), size - 1)
     known = vocabulary[place] == hashes
-    cells = np.repeat(np.arange(n), counts)[known] * size + place[known]
-    return np.bincount(cells, minlength=n * size).reshape(n, size).astype(np.float32)
+    cells, times = np.unique(owner[known] * size + place[known], return_counts=True)
+    return cells // size, cells % size, times
+
+
+def stretches(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start to before its end, and the number of the stretch that each is in."""
+    sizes = ends - starts
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(which)) + (starts - np.cumsum(sizes) + sizes)[which], which
 
 
 class Neighbours:
-    """Block-max inverted index over the unit vectors of examples with at least one telling word."""
-
-    def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, ids: np.ndarray, labels: np.ndarray, counts: np.ndarray):
-        self.vocabulary, self.idf = vocabulary, idf
-        vectors = self.unit(counts)
-        # Alike examples share a block, which keeps the bounds tight.
-        order = np.lexsort((ids, vectors.argmax(axis=1))) if len(ids) else np.zeros(0, np.int64)
-        self.ids, self.labels, vectors = ids[order], labels[order], vectors[order]
-        self.postings, self.highest = [], np.zeros((len(vocabulary), -(-len(order) // BLOCK)), np.float32)
-        for k, low in enumerate(range(0, len(order), BLOCK)):
-            part = vectors[low:low + BLOCK]
-            words = np.flatnonzero(part.any(axis=0))
-            self.postings.append((words, np.ascontiguousarray(part[:, words].T)))
-            self.highest[:, k] = part.max(axis=0)
-
-    def vectors(self) -> np.ndarray:
-        """The examples' unit vectors, read back from the postings."""
-        out = np.zeros((len(self.ids), len(self.vocabulary)), np.float32)
-        for k, (words, weights) in enumerate(self.postings):
-            out[k * BLOCK:(k + 1) * BLOCK, words] = weights.T
-        return out
-
-    def unit(self, counts: np.ndarray) -> np.ndarray:
-        weights = np.log1p(counts) * self.idf
-        return weights / np.maximum(np.linalg.norm(weights, axis=1), 1e-9)[:, None]
-
-    def nearest(self, vectors: np.ndarray, without: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(cosines, example numbers) of the nearest examples, descending; cosine 0 stands for none."""
-        k = NEIGHBOURS
-        best, who = np.zeros((len(vectors), k), np.float32), np.full((len(vectors), k), -1)
-        bounds = vectors @ self.highest
-        for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
-            open_ = np.flatnonzero(bounds[:, block] * 1.0001 > best[:, -1])
-            if not len(open_):
-                continue
-            words, weights = self.postings[block]
-            cosines = vectors[np.ix_(open_, words)] @ weights
-            numbers = np.broadcast_to(np.arange(weights.shape[1]) + block * BLOCK, cosines.shape)
-            if without is not None:
-                cosines = np.where(self.ids[numbers] == without[open_, None], 0, cosines)
-            cosines, numbers = np.hstack([best[open_], cosines]), np.hstack([who[open_], numbers])
-            top = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-            best[open_], who[open_] = np.take_along_axis(cosines, top, 1), np.take_along_axis(numbers, top, 1)
-        return best, who
+    """Block-max inverted index over the unit TF-IDF vectors of examples.
 
-    def votes(self, best: np.ndarray, who: np.ndarray) -> np.ndarray:
-        """Share of toxic neighbours, each weighted by its cosine; 0 without neighbours."""
-        return (best * self.labels[who]).sum(axis=1) / np.maximum(best.sum(axis=1), 1e-9) if len(self.labels) else np.zeros(len(best))
+    ``owner``, ``word`` and ``times`` say how often which example has which
+    word of the vocabulary.
+    """
+
+    def __init__(self, vocabulary: np.ndarray, ids: np.ndarray, labels: np.ndarray, owner: np.ndarray, word: np.ndarray, times: np.ndarray):
+        n, self.vocabulary = len(ids), vocabulary
+        self.idf = np.log((1 + n) / np.maximum(np.bincount(word, minlength=len(vocabulary)), 1)).astype(np.float32)
+        weight = np.log1p(times).astype(np.float32) * self.idf[word]
+        norm = np.sqrt(np.bincount(owner, weight * weight, minlength=n)).astype(np.float32)
+        weight /= np.maximum(norm, 1e-9)[owner]
+        # Examples with the same strongest word share a block, which keeps the bounds tight.
+        strongest, leading = np.zeros(n, np.float32), np.zeros(n, np.int64)
+        np.maximum.at(strongest, owner, weight)
+        top = np.flatnonzero(weight == strongest[owner])
+        leading[owner[top]] = word[top]
+        order = np.lexsort((ids, leading))
+        self.ids, self.labels, number = ids[order], labels[order], np.empty(n, np.int64)
+        number[order] = np.arange(n)
+        place = word * max(n, 1) + number[owner]
+        order = np.argsort(place)
+        place = place[order]
+        self.example, self.weight = (place % max(n, 1)).astype(np.int32), weight[order]
+        # A run holds the postings of one word in one block.
+        self.blocks = -(-n // BLOCK)
+        run = place // max(n, 1) * max(self.blocks, 1) + self.example // BLOCK
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        self.starts = np.append(starts, len(run)).astype(np.int32)
+        self.block = (run[starts] % max(self.blocks, 1)).astype(np.int32)
+        self.highest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0, np.float32)
+        self.runs = np.searchsorted(run[starts] // max(self.blocks, 1), np.arange(len(vocabulary) + 1)).astype(np.int32)
+
+    def nearest(self, words: np.ndarray, times: np.ndarray, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(cosines, example numbers) of the examples nearest to a text, descending, equal ones by id; never the id ``without``."""
+        weights = np.log1p(times) * self.idf[words]
+        weights /= max(np.linalg.norm(weights), 1e-9)
+        runs, which = stretches(self.runs[words], self.runs[words + 1])
+        if not len(runs):
+            return np.zeros(0), np.zeros(0, np.int64)
+        weights, block = weights[which], self.block[runs]
+        bounds = np.bincount(block, self.highest[runs] * weights, minlength=self.blocks)
+        cosines = np.zeros(len(self.ids))
+        # The most promising block shows how near neighbours are; of the others, only those that may hold nearer ones are read.
+        first = chosen = np.arange(self.blocks) == bounds.argmax()
+        for _ in range(2):
+            read = chosen[block]
+            at, of = stretches(self.starts[runs[read]], self.starts[runs[read] + 1])
+            cosines += np.bincount(self.example[at], self.weight[at] * weights[read][of], minlength=len(cosines))
+            if without is not None:
+                cosines[self.ids == without] = 0
+            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
+            chosen = ~first & (bounds * 1.0001 >= least)
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.lexsort((self.ids[near], -cosines[near]))][:NEIGHBOURS]
+        return cosines[near], near
 
 
 class ToxicityModel:
-    """The index, and the calibration of its votes: chance of label 1 by tenths of the vote, never falling."""
-
-    def __init__(self, index: Neighbours, silent_rate: float):
-        self.index, self.silent_rate = index, silent_rate
-        vectors = index.vectors()
-        votes = np.concatenate([index.votes(*index.nearest(vectors[a:a + 1024], index.ids[a:a + 1024]))
-                                for a in range(0, len(vectors), 1024)] or [np.zeros(0)])
-        tenth = np.minimum((votes * 10).astype(int), 9)
-        total, toxic = np.bincount(tenth, minlength=10), np.bincount(tenth, weights=index.labels, minlength=10)
-        middle = (np.arange(10) + 0.5) / 10
-        self.chance = np.maximum.accumulate((toxic + 2 * middle) / (total + 2))
+    """An index over telling words, one over all words, and the chance of label 1 by tenths of the vote in each."""
+
+    def __init__(self, telling: Neighbours, every: Neighbours):
+        self.indexes = (telling, every)
+        self.calibrate(np.zeros((2, 10)), np.zeros((2, 10)))
+
+    def calibrate(self, total: np.ndarray, toxic: np.ndarray) -> None:
+        """Learn from how many examples had a vote in each tenth, and how many of them are toxic; chances never fall."""
+        self.chance = np.maximum.accumulate((toxic + 2 * (np.arange(10) + 0.5) / 10) / (total + 2), axis=1)
+
+    def votes(self, data: np.ndarray, offsets: np.ndarray, without: list | None = None) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+        """Per text the index used, the neighbours' vote (0 without any), and the ids of the three nearest."""
+        hashes, counts = T.words(data, offsets, T.PUNCTUATION)
+        owner, n = np.repeat(np.arange(len(counts)), counts), len(counts)
+        used, votes, evidence = np.ones(n, np.int64), np.zeros(n), [[] for _ in range(n)]
+        for k, index in enumerate(self.indexes):
+            texts, words, times = word_counts(hashes, owner, index.vocabulary)
+            starts = np.flatnonzero(np.diff(texts, prepend=-1))
+            for low, high in zip(starts, np.append(starts[1:], len(texts))):
+                text = texts[low]
+                cosines, near = index.nearest(words[low:high], times[low:high], without and without[text])
+                used[text], evidence[text] = k, index.ids[near[:3]].tolist()
+                votes[text] = cosines @ index.labels[near] / max(cosines.sum(), 1e-9)
+            silent = np.ones(n, bool)
+            silent[texts] = False
+            hashes, owner = hashes[silent[owner]], owner[silent[owner]]
+        return used, votes, evidence
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
         """Scores, and the ids of the three nearest examples as evidence."""
-        counts = word_counts(data, offsets, self.index.vocabulary)
-        told = np.flatnonzero(counts.any(axis=1))
-        scores, evidence = np.full(len(counts), self.silent_rate), [[] for _ in counts]
-        if len(told) and len(self.index.ids):
-            best, who = self.index.nearest(self.index.unit(counts[told]))
-            votes = self.index.votes(best, who)
-            # Between two tenths the chance rises evenly.
-            scores[told] = np.where(best[:, 0] > 0, np.interp(votes, (np.arange(10) + 0.5) / 10, self.chance), self.silent_rate)
-            for row, cosines, numbers in zip(told, best[:, :3], who[:, :3]):
-                evidence[row] = self.index.ids[numbers[cosines > 0]].tolist()
-        return np.clip(scores, 0, 1), evidence
+        used, votes, evidence = self.votes(data, offsets)
+        # Between two tenths the chance rises evenly.
+        scores = [np.interp(votes, (np.arange(10) + 0.5) / 10, chance) for chance in self.chance]
+        return np.clip(np.where(used == 0, *scores), 0, 1), evidence
+
+
+def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's distinct words and how often it has them."""
+    for batch in batches:
+        for rows, data, offsets in T.steps(batch):
+            hashes, counts = T.words(data, offsets, T.PUNCTUATION)
+            vocabulary = np.unique(hashes)
+            texts, words, times = word_counts(hashes, np.repeat(np.arange(len(counts)), counts), vocabulary)
+            ends = pa.array(np.searchsorted(texts, np.arange(len(counts) + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), rows.column("label"), pa.ListArray.from_arrays(ends, pa.array(vocabulary[words].view(np.int64))),
+                 pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))], ["doc_id", "label", "words", "times"])
 
 
 def learn_toxicity(examples: DataFrame) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and 0/1 ``label``; at most ``MOST_WORDS`` words a text reach the driver."""
+    """Learn from ``doc_id``, ``text`` and 0/1 ``label``.
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in T.steps(batch):
-                hashes, counts = T.words(data, offsets, T.PUNCTUATION)
-                owner = np.repeat(np.arange(len(counts)), counts)
-                pairs = pa.table([pa.array(hashes.view(np.int64)), pa.array(owner)], ["word", "owner"]).group_by(["word", "owner"]).aggregate([])
-                yield from pa.table([pairs["word"], rows.column("label").take(pairs["owner"].combine_chunks())], ["word", "label"]).to_batches()
-
-    sizes = examples.groupBy("label").count().collect()
-    total, toxic = sum(r["count"] for r in sizes), sum(r["count"] for r in sizes if r["label"])
-    rate = toxic / total if total else 0.0
-    n, bad = F.col("n"), F.col("toxic")
-    surprise = (bad * F.log(bad / (n * rate)) + F.when(n > bad, (n - bad) * F.log((n - bad) / (n * (1 - rate)))).otherwise(0.0)
-                if 0 < rate < 1 else F.lit(0.0))
-    telling = (examples.select("doc_id", "label", "text").mapInArrow(distinct_words, "word long, label int")
-               .groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).filter(bad > n * rate)
-               .withColumn("surprise", surprise).filter(F.col("surprise") >= LEAST_SURPRISE)
-               .orderBy(F.col("surprise").desc(), "word").limit(MOST_WORDS).select("word", "n").collect())
-    hashes = np.array([r["word"] for r in telling], np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary, idf = hashes[order], np.log((1 + total) / np.array([r["n"] for r in telling], float))[order].astype(np.float32)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The examples' distinct words come to the driver and go to every task, so
+    pass a bounded number of examples.  Examples that all have one label have
+    no neighbours to tell apart: every text then scores about their label.
+    """
+    examples = examples.select("doc_id", "label", "text")
+    table = examples.mapInArrow(_example_words, "doc_id long, label int, words array<long>, times array<int>").toArrow()
+    ids, labels = table["doc_id"].to_numpy(), table["label"].to_numpy().astype(float)
+    toxic, total = labels.sum(), len(labels)
+    if not 0 < toxic < total:
+        table, ids, labels = table.slice(0, 0), ids[:0], labels[:0]
+    owner = np.repeat(np.arange(len(ids)), np.array(table["words"].combine_chunks().value_lengths(), np.int64))
+    hashes = table["words"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    times = table["times"].combine_chunks().flatten().to_numpy()
+    vocabulary = np.unique(hashes)
+    word = np.searchsorted(vocabulary, hashes)
+    del table, hashes
+
+    n, bad = np.bincount(word, minlength=len(vocabulary)), np.bincount(word, labels[owner], minlength=len(vocabulary))
+    rate, good = toxic / max(total, 1), n - bad
+    surprise = bad * np.log(np.maximum(bad, 1) / (n * rate)) + good * np.log(np.maximum(good, 1) / (n * (1 - rate))) if len(n) else n
+    telling = (bad > n * rate) & (surprise >= LEAST_SURPRISE)
+    kept = telling[word]
+    model = ToxicityModel(Neighbours(vocabulary[telling], ids, labels, owner[kept], (np.cumsum(telling) - 1)[word[kept]], times[kept]),
+                          Neighbours(vocabulary, ids, labels, owner, word, times))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in T.steps(batch):
-                counts = word_counts(data, offsets, vocabulary)
-                at, words = np.nonzero(counts)
-                take = pa.array(at)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(take), rows.column("label").take(take), pa.array(words.astype(np.int32)),
-                                                  pa.array(counts[at, words])], ["doc_id", "label", "word", "times"])
+                used, votes, _ = model.votes(data, offsets, rows.column("doc_id").to_pylist())
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.minimum((votes * 10).astype(int), 9)), rows.column("label")],
+                                                 ["used", "tenth", "label"])
 
-    cells = examples.select("doc_id", "label", "text").mapInArrow(count, "doc_id long, label int, word int, times float").toArrow()
-    ids, first, owner = np.unique(cells["doc_id"].to_numpy(), return_index=True, return_inverse=True)
-    labels = cells["label"].to_numpy()[first].astype(float)
-    counts = np.zeros((len(ids), len(vocabulary)), np.float32)
-    counts[owner, cells["word"].to_numpy()] = cells["times"].to_numpy()
-    silent = (toxic - labels.sum()) / max(1, total - len(ids))
-    return ToxicityModel(Neighbours(vocabulary, idf, ids, labels, counts), float(max(silent, 0)))
+    counts = np.zeros((2, 2, 10))
+    for r in (examples.mapInArrow(vote, "used long, tenth long, label int").groupBy("used", "tenth")
+              .agg(F.count("*").alias("total"), F.sum("label").alias("toxic")).collect()):
+        counts[:, r["used"], r["tenth"]] = r["total"], r["toxic"]
+    model.calibrate(*counts)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` plus ``toxicity`` and ``toxicity_evidence`` (ids of near examples); null is an empty text.
 
-    A text without any telling word scores the rate of toxic ones among such
-    examples.  Earlier columns of these names are replaced.
+    A text without any word of the examples scores as one whose neighbours are
+    all harmless.  Earlier columns of these names are replaced.
     """
     docs = docs.drop("toxicity", "toxicity_evidence")
 

@@ -12,6 +12,7 @@ import pytest
 
 from reelframe.llm import (contamination, fingerprints, language, language_model, mixture, near_duplicates, personal_data, quality,
                            repeated_passages, toxicity)
+from reelframe.llm import text as T
 
 SCHEMA = "doc_id long, text string, source string, key_a string, spans string"
 
@@ -198,16 +199,42 @@ def test_quality_and_toxicity_on_held_out_texts(spark, docs, empty):
     model = toxicity.learn_toxicity(learn.withColumnRenamed("toxic", "label"))
     scored = toxicity.score_toxicity(held_out, model).collect()
     assert np.mean([(r.toxicity >= toxicity.THRESHOLD) == r.toxic for r in scored]) > 0.97
-    # Block bounds skip no neighbour: the same cosines as comparing with every example.
-    vectors = model.index.vectors()
-    best, _ = model.index.nearest(vectors[:50])
-    assert np.allclose(best, -np.sort(-(vectors[:50] @ vectors.T), axis=1)[:, :best.shape[1]], atol=1e-5)
     nobody = table.limit(0)
     for scores in (toxicity.score_toxicity(docs, toxicity.learn_toxicity(nobody.withColumnRenamed("toxic", "label"))),
                    quality.score_quality(docs, quality.learn_quality(nobody.withColumnRenamed("good", "label")))):
         assert scores.count() == docs.count()
 
 
+def test_nearest_examples_are_exact(spark):
+    """Block bounds skip no neighbour, and texts without a telling word find theirs over all words."""
+    # Made-up examples: every fifth is toxic and holds "grumpf"; all share frequent words.
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(400)]
+    weights = [1 / (i + 1) for i in range(400)]
+    texts = [" ".join(rng.choices(vocabulary, weights, k=40) + ["grumpf"] * (i % 5 == 0)) for i in range(1500)]
+    examples = spark.createDataFrame([(i, t, int(i % 5 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, label int")
+    model = toxicity.learn_toxicity(examples)
+    held = Counter(w for t in texts for w in set(t.split()))
+
+    def vector(text, words):
+        v = {w: np.log1p(n) * np.log((1 + len(texts)) / held[w]) for w, n in Counter(text.split()).items() if w in words}
+        norm = np.sqrt(sum(x * x for x in v.values()))
+        return {w: x / norm for w, x in v.items()}
+
+    vectors = [vector(t, held) for t in texts]
+    for text in ("w3 w90 w250 w7", texts[1], texts[2] + " unknown", "w0", "w399 w398 w0 w1 w2"):
+        own = vector(text, held)
+        expected = sorted((sum(x * v.get(w, 0) for w, x in own.items()) for v in vectors), reverse=True)[:toxicity.NEIGHBOURS]
+        hashes, counts = T.words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]), T.PUNCTUATION)
+        _, words, times = toxicity.word_counts(hashes, np.zeros(len(hashes), int), model.indexes[1].vocabulary)
+        cosines, near = model.indexes[1].nearest(words, times)
+        assert np.allclose(cosines, [x for x in expected if x > 0], atol=1e-5)
+    rows = [(1, texts[1]), (2, "GRUMPF!"), (3, None), (4, "nothing known")]
+    got = {r.doc_id: r for r in toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert got[1].toxicity_evidence[0] == 1 and got[1].toxicity < toxicity.THRESHOLD < got[2].toxicity
+    assert got[3].toxicity_evidence == got[4].toxicity_evidence == [] and got[3].toxicity == got[4].toxicity < toxicity.THRESHOLD
+
+
 def test_language_model(spark, docs, empty):
     from pyspark.sql import functions as F
 
