@@ -24,7 +24,7 @@ from reelframe.llm import text as T
 # At most so many labelled texts are learned from.
 MOST_EXAMPLES = 20_000
 NEIGHBOURS = 15
-BLOCK = 512
+BLOCK = 2048
 THRESHOLD = 0.3
 # A word is telling if chance alone would make it this toxic in fewer than exp(-8) of all words (a Chernoff bound).
 LEAST_SURPRISE = 8.0
@@ -71,17 +71,24 @@ class Neighbours:
         number[order] = np.arange(n)
         place = word * max(n, 1) + number[owner]
         order = np.argsort(place)
-        place = place[order]
-        self.example, self.weight = (place % max(n, 1)).astype(np.int32), weight[order]
+        place, example = place[order] // max(n, 1), place[order] % max(n, 1)
+        self.example, self.weight = example.astype(np.min_scalar_type(n)), weight[order]
         # A run holds the postings of one word in one block.
         self.blocks = -(-n // BLOCK)
-        run = place // max(n, 1) * max(self.blocks, 1) + self.example // BLOCK
+        run = place * max(self.blocks, 1) + example // BLOCK
         starts = np.flatnonzero(np.diff(run, prepend=-1))
         self.starts = np.append(starts, len(run)).astype(np.int32)
-        self.block = (run[starts] % max(self.blocks, 1)).astype(np.int32)
+        self.block = (run[starts] % max(self.blocks, 1)).astype(np.min_scalar_type(self.blocks))
         self.highest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0, np.float32)
         self.runs = np.searchsorted(run[starts] // max(self.blocks, 1), np.arange(len(vocabulary) + 1)).astype(np.int32)
 
+    @classmethod
+    def of(cls, attributes: dict) -> Neighbours:
+        """The index with these attributes, as ``vars`` gives them."""
+        index = cls.__new__(cls)
+        vars(index).update(attributes)
+        return index
+
     def nearest(self, words: np.ndarray, times: np.ndarray, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(cosines, example numbers) of the examples nearest to a text, descending, equal ones by id; never the id ``without``."""
         weights = np.log1p(times) * self.idf[words]
@@ -108,12 +115,19 @@ class Neighbours:
 
 
 class ToxicityModel:
-    """An index over telling words, one over all words, and the chance of label 1 by tenths of the vote in each."""
+    """An index over telling words, one over all words, and the chance of label 1 by tenths of the vote in each.
+
+    The indexes are broadcast once, as plain arrays, for all jobs that use the model.
+    """
 
-    def __init__(self, telling: Neighbours, every: Neighbours):
-        self.indexes = (telling, every)
+    def __init__(self, spark: SparkSession, telling: Neighbours, every: Neighbours):
+        self.stored = spark.sparkContext.broadcast([vars(telling), vars(every)])
         self.calibrate(np.zeros((2, 10)), np.zeros((2, 10)))
 
+    @property
+    def indexes(self) -> list[Neighbours]:
+        return [Neighbours.of(attributes) for attributes in self.stored.value]
+
     def calibrate(self, total: np.ndarray, toxic: np.ndarray) -> None:
         """Learn from how many examples had a vote in each tenth, and how many of them are toxic; chances never fall."""
         self.chance = np.maximum.accumulate((toxic + 2 * (np.arange(10) + 0.5) / 10) / (total + 2), axis=1)
@@ -182,7 +196,8 @@ def learn_toxicity(examples: DataFrame) -> ToxicityModel:
     surprise = bad * np.log(np.maximum(bad, 1) / (n * rate)) + good * np.log(np.maximum(good, 1) / (n * (1 - rate))) if len(n) else n
     telling = (bad > n * rate) & (surprise >= LEAST_SURPRISE)
     kept = telling[word]
-    model = ToxicityModel(Neighbours(vocabulary[telling], ids, labels, owner[kept], (np.cumsum(telling) - 1)[word[kept]], times[kept]),
+    of_telling = owner[kept], (np.cumsum(telling) - 1)[word[kept]], times[kept]
+    model = ToxicityModel(examples.sparkSession, Neighbours(vocabulary[telling], ids, labels, *of_telling),
                           Neighbours(vocabulary, ids, labels, owner, word, times))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
