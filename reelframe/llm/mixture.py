@@ -114,6 +114,8 @@ class Mixture:
         for at, part in zip(cuts, _divide(draws, sums, np.random.default_rng([seed, 0]))):
             groups.append((at, part.tolist(), first.tolist()))
             first = first + part
+        # Slots grow with the corpus though they start from a few rows, which Spark takes for their size: joins with them
+        # ask for a merge, so that they are never broadcast.
         self.slots = (spark.createDataFrame(groups, "shard long, counts array<long>, first array<long>").repartition(max(1, len(groups)))
                       .mapInPandas(_slots(blocks, shard_slots, seed), "shard long, slot long, source_no int, block long"))
 
@@ -141,7 +143,7 @@ class Mixture:
         texts = self.texts.select("doc_id", "size", "source_size", "target", "source_no", "begin")
         times = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("times"))
         taken = (texts.filter("size > 0").withColumn("block", F.explode(blocks)).withColumn("n", length)
-                 .join(times, ["source_no", "block"], "left")
+                 .join(times.hint("merge"), ["source_no", "block"], "left")
                  .groupBy(*texts.columns).agg(F.coalesce(F.sum(F.col("n") * F.col("times")), F.lit(0)).alias("taken")))
         return taken.unionByName(texts.filter("size = 0").withColumn("taken", F.lit(0).cast("long"))).drop("source_no", "begin")
 

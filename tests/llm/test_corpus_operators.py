@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import tracemalloc
 import re
@@ -167,6 +168,25 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def broadcast_steps(df) -> list[str]:
+    """The part of the physical plan below each broadcast."""
+    lines, found = df._jdf.queryExecution().executedPlan().toString().splitlines(), []
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda x: depth(x) > depth(line), lines[i + 1:])
+            found.append("\n".join(below))
+    return found
+
+
+def test_slots_of_a_mixture_are_never_broadcast(docs):
+    """There is about one slot for each block of words, so they grow with the corpus."""
+    mix = mixture.Mixture(docs)
+    for df in (mix.words_taken(),):
+        assert "MapInPandas" in df._jdf.queryExecution().executedPlan().toString()
+        assert not any("MapInPandas" in steps for steps in broadcast_steps(df))
+
+
 def test_language_of_a_text_with_very_many_letters():
     """Hundreds of thousands of different trigrams: the sum of their vectors, in bounded memory."""
     rng = np.random.default_rng(3)
