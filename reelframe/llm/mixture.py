@@ -163,7 +163,7 @@ class Mixture:
                   .groupBy("source_no", "block").agg(F.first("source").alias("source"),
                                                      F.array_sort(F.collect_list(F.struct("begin", "doc_id", "piece"))).alias("pieces"))
                   .select("source_no", "block", "source", F.col("pieces.doc_id").alias("doc_ids"), F.array_join("pieces.piece", " ").alias("text")))
-        return packed.join(self.slots, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "text")
+        return packed.join(self.slots.hint("merge"), ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "text")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -182,7 +182,7 @@ def broadcast_steps(df) -> list[str]:
 def test_slots_of_a_mixture_are_never_broadcast(docs):
     """There is about one slot for each block of words, so they grow with the corpus."""
     mix = mixture.Mixture(docs)
-    for df in (mix.words_taken(),):
+    for df in (mix.words_taken(), mix.blocks()):
         assert "MapInPandas" in df._jdf.queryExecution().executedPlan().toString()
         assert not any("MapInPandas" in steps for steps in broadcast_steps(df))
 
