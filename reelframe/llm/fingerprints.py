@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.shipping import ship_by_value
@@ -98,22 +98,15 @@ _COMPARED = ("doc_id long, n_chars long, edited string, fingerprint string, edit
              "near_edited double, near_next double")
 
 
-def _in_order(part: pa.Table) -> pa.Table:
-    """Compare the texts of one part, all but its last, with their successors."""
-    rows = part.sort_by([("doc_id", "descending"), ("text", "descending")]).select(["doc_id", "text"])
-    ids, texts, out = [], [], []
-    for batch in rows.to_batches():
+def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each text with the next row's; the rows that are there as another part's neighbour (``after``) get no result."""
+    ids, texts, after = [], [], []
+    for batch in batches:
         for step, _, _ in T.steps(batch):
             ids, texts = ids + step.column("doc_id").to_pylist(), texts + step.column("text").to_pylist()
-            out.append(_compare(ids, texts))
-            ids, texts = ids[-1:], texts[-1:]
-    return pa.Table.from_batches(out)
-
-
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield _compare([row["doc_id"], None], [row["text"], row["next"]])
+            after += step.column("after").to_pylist()
+            yield _compare(ids, texts).filter(pa.array([not a for a in after[:-1]], pa.bool_()))
+            ids, texts, after = ids[-1:], texts[-1:], after[-1:]
 
 
 def compare_with_next(docs: DataFrame, part_bytes: int = 16 << 20) -> DataFrame:
@@ -121,9 +114,10 @@ def compare_with_next(docs: DataFrame, part_bytes: int = 16 << 20) -> DataFrame:
 
     The edited form has its last half replaced by the start of the next text.
     Quantiles of the ids cut the corpus into parts of about ``part_bytes``,
-    and each text moves once, to its part.  A part's last text meets the first
-    one of the next part in a join of one row a part.  A null text is empty, a
-    null id comes last; a single text is its own neighbour.
+    and each text moves once, to its part.  The first text of a part also goes
+    to the end of the part before it.  Spark sorts the parts and tasks read
+    them as a stream, so a part with very long texts needs no more memory.  A
+    null text is empty, a null id comes last; a single text is its own neighbour.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     n = T.parts_for(docs, part_bytes=part_bytes)
@@ -133,14 +127,17 @@ def compare_with_next(docs: DataFrame, part_bytes: int = 16 << 20) -> DataFrame:
     part = F.aggregate(F.lit([1 << k for k in reversed(range(top))] or [0]), F.lit(0),
                        lambda at, step: F.when((step > 0) & (F.get(bounds, at + step - 1) < F.col("doc_id")), at + step).otherwise(at))
     texts = texts.withColumn("part", part)
-    ends = texts.groupBy("part").agg(F.max(F.struct("doc_id", "text")).alias("first"), F.min(F.struct("doc_id", "text")).alias("last"))
-    down = Window.orderBy(F.col("part").desc())
-    following = (texts.select("part").distinct()
-                 .select("part", F.coalesce(F.lead("part").over(down), F.first("part").over(down)).alias("next_part")))
-    across = (ends.select("part", "last").join(following, "part")
-              .join(ends.select(F.col("part").alias("next_part"), F.col("first.text").alias("next")), "next_part")
-              .select("last.doc_id", "last.text", "next"))
-    return texts.groupBy("part").applyInArrow(_in_order, _COMPARED).unionByName(across.mapInArrow(_across, _COMPARED))
+    # Per part the id that it begins with, and the part that comes before it.
+    first, before = [None] * (len(cuts) + 1), [0] * (len(cuts) + 1)
+    filled = sorted(texts.groupBy("part").agg(F.max("doc_id")).collect())
+    for (at, begin), (above, _) in zip(filled, filled[1:] + filled[:1]):
+        first[at], before[at] = begin, above
+    begins = F.col("doc_id").eqNullSafe(F.get(F.lit(first).cast("array<long>"), F.col("part")))
+    own = F.struct(F.col("part"), F.lit(False).alias("after"))
+    neighbour = F.struct(F.get(F.lit(before), F.col("part")).alias("part"), F.lit(True).alias("after"))
+    return (texts.select("doc_id", "text", F.inline(F.when(begins, F.array(own, neighbour)).otherwise(F.array(own))))
+            .repartition("part").sortWithinPartitions("part", "after", F.desc_nulls_last("doc_id"), F.desc("text"))
+            .mapInArrow(_in_order, _COMPARED))
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

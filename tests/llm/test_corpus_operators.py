@@ -128,6 +128,17 @@ def test_fingerprints(docs, empty, rows):
     assert {(0, 1), (0, 2)} <= pairs and all(b in (1, 2) for _, b in pairs)
 
 
+def test_neighbours_across_many_parts(spark):
+    """Parts are read as streams, not held as whole groups; ids that repeat or lack meet the same neighbours as in one sorted list."""
+    rng = random.Random(6)  # made-up texts
+    rows = [(rng.choice([None, *range(60)]), " ".join(str(rng.randrange(99)) for _ in range(rng.randrange(60)))) for _ in range(100)]
+    compared = fingerprints.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), part_bytes=500)
+    order = sorted(rows, key=lambda r: (-1 if r[0] is None else r[0], r[1]), reverse=True)
+    expected = [(i, a[:len(a) - len(a) // 2] + b[:len(a) // 2]) for (i, a), (_, b) in zip(order, order[1:] + order[:1])]
+    assert sorted(((r.doc_id, r.edited) for r in compared.collect()), key=repr) == sorted(expected, key=repr)
+    assert "FlatMapGroupsInArrow" not in compared._jdf.queryExecution().toString()
+
+
 def test_similar_texts_are_all_linked(spark):
     # Made-up texts: 200 families of three edited copies; the first is edited more than the others.
     rng, texts = random.Random(7), []
