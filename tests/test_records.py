@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
+from fractions import Fraction
 
 import pytest
 from conftest import assert_same_rows
 
 from reelframe.operators import records as REC
+from reelframe.operators import titles as T
 from reelframe.operators.titles import fold_title
 from reelframe.plans import records as P
 from reelframe.plans.reports import clean_table
@@ -162,3 +165,18 @@ def test_large_state_dictionary_gives_the_same_labels(spark):
         labels = spark.createDataFrame(rows, "state_text string, label string")
         got = {r.record_id: r._label for r in with_state_label(raw, labels).collect()}
         assert got == {1: "Ongoing", 2: "Unknown", 3: "Unknown"}
+
+
+def test_a_word_in_every_title_makes_no_candidates(spark):
+    # Made-up titles: a common word, random ones, and a near copy of every tenth title.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(3, 6)))
+    titles = [" ".join(["season", *(word() for _ in range(rng.choice([2, 3, 5, 12])))]) for _ in range(2000)]
+    titles = sorted({*titles, *(t + "s" for t in titles[::10])})
+    sets = [{t[i:i + 3] for i in range(len(t) - 2)} for t in titles]
+    pairs = T.candidate_pairs(spark.createDataFrame([(i, list(s)) for i, s in enumerate(sets)], "id long, grams array<string>"), Fraction(4, 5))
+    got = {(r.id1, r.id2) for r in pairs.collect()}
+    assert len(got) < 2 * len(titles)
+    near = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+            if 0.8 * len(sets[a]) <= len(sets[b]) <= 1.25 * len(sets[a]) and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(near) >= 200 and near <= got
