@@ -4,7 +4,8 @@ Every good example is preferred to every bad one.  The model gives each text a
 strength, a weighted sum of its features, and the chance that one text is
 preferred to another is the logistic function of their difference.  The
 strength at the quantile that splits the examples as their labels do becomes
-the threshold.
+the threshold.  Many examples are dealt into parts; tasks learn from one part
+each, and the mean of their models is the model of all examples.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from reelframe.functions.shipping import ship_by_value
 from reelframe.llm import text as T
 
-# At most so many labelled texts are learned from, and so many preference pairs drawn.
-MOST_EXAMPLES = 20_000
+# About so many labelled texts are learned from together, and so many preference pairs drawn among them.
+PART_EXAMPLES = 20_000
 PAIRS = 60_000
+# Of the rarer label, a part has about so many examples at least.
+LEAST_EXAMPLES = 50
 # A text whose score is at least this counts as good.
 THRESHOLD = 0.3
 
@@ -73,16 +76,35 @@ class PairwiseModel:
         self.cut = float(np.quantile(strength, len(bad) / len(labels)))
         self.slope = 2 / max(float(strength.std()), 1e-6)
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """0 to 1; ``THRESHOLD`` at the cut.  With labels of one kind only, all texts score that kind."""
+    def linear(self) -> tuple[np.ndarray, float]:
+        """Factors of the features and a constant whose sum is the log odds of a good text, those of ``THRESHOLD`` at the cut."""
         if not self.weights.any():
-            return np.full(len(rows), self.only)
-        strength = (rows - self.centre) / self.scale @ self.weights
-        return 1 / (1 + np.exp(-np.clip(self.slope * (strength - self.cut) + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
+            return self.weights, 30.0 if self.only else -30.0
+        factors = self.slope * self.weights / self.scale
+        return factors, float(np.log(THRESHOLD / (1 - THRESHOLD)) - self.slope * self.cut - factors @ self.centre)
+
+
+class QualityModel:
+    """Scores from 0 to 1 by a weighted sum of the features.  With labels of one kind only, all texts score that kind."""
+
+    def __init__(self, factors: np.ndarray, constant: float):
+        self.factors, self.constant = factors, constant
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        if not self.factors.any():
+            return np.full(len(rows), float(self.constant > 0))
+        return 1 / (1 + np.exp(-np.clip(rows @ self.factors + self.constant, -30, 30)))
+
+
+def _learn_part(part: pa.Table) -> pa.Table:
+    part = part.sort_by("doc_id")
+    x = part.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1)
+    factors, constant = PairwiseModel(x, part.column("label").to_numpy()).linear()
+    return pa.table({"n": [len(part)], "factors": [factors.tolist()], "constant": [constant]})
 
 
-def learn_quality(examples: DataFrame) -> PairwiseModel:
-    """Learn from ``text`` and 0/1 ``label``; their feature rows are all that reaches the driver."""
+def learn_quality(examples: DataFrame, part_examples: int = PART_EXAMPLES) -> QualityModel:
+    """Learn from all rows of ``text`` and 0/1 ``label``; one model for each part of them is all that reaches the driver."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,13 +112,18 @@ def learn_quality(examples: DataFrame) -> PairwiseModel:
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), pa.array(features(data, offsets).tolist())],
                                                  ["doc_id", "label", "x"])
 
-    rows = examples.select("doc_id", "label", "text").mapInArrow(read, "doc_id long, label int, x array<double>").toArrow().sort_by("doc_id")
-    width = features(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1]
-    x = rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-    return PairwiseModel(x, rows.column("label").to_numpy())
+    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+    parts = max(1, min(sum(counts.values()) // part_examples, min(counts.values(), default=0) // LEAST_EXAMPLES))
+    learned = (examples.select("doc_id", "label", "text").mapInArrow(read, "doc_id long, label int, x array<double>")
+               .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+               .applyInArrow(_learn_part, "n long, factors array<double>, constant double").collect())
+    if not learned:
+        return QualityModel(np.zeros(1), 30.0)
+    learned, n = sorted(learned), [r["n"] for r in sorted(learned)]
+    return QualityModel(np.average([r["factors"] for r in learned], axis=0, weights=n), float(np.average([r["constant"] for r in learned], weights=n)))
 
 
-def score_quality(docs: DataFrame, model: PairwiseModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` plus ``quality_score``; null is scored as an empty text, an earlier column of that name is replaced."""
     docs = docs.drop("quality_score")
 
@@ -110,9 +137,9 @@ def score_quality(docs: DataFrame, model: PairwiseModel) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document, learned from four fifths of the labels (20,000 at most)."""
+    """Quality of every document, learned from four fifths of the labels."""
     docs, held_out = T.documents(spark, tables_dir).select("doc_id", "text"), F.coalesce(T.fold("doc_id") % 5 == 0, F.lit(False))
-    model = learn_quality(T.labelled_examples(docs, T.label_table(spark, tables_dir), "quality", ~held_out, MOST_EXAMPLES))
+    model = learn_quality(T.labelled_examples(docs, T.label_table(spark, tables_dir), "quality", ~held_out))
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= THRESHOLD).cast("int").alias("predicted"))

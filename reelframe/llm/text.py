@@ -175,11 +175,14 @@ def minhashes(sets: np.ndarray, sizes: np.ndarray, permutations: int, seed: int)
     return out
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, learn: "F.Column", most: int) -> DataFrame:
-    """(doc_id, text, label) of at most ``most`` labelled rows, picked by a hash of the id among those where ``learn`` holds."""
-    chosen = (labels.filter(learn & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, learn: "F.Column", most: int | None = None) -> DataFrame:
+    """(doc_id, text, label) of the labelled rows where ``learn`` holds; of ``most`` of them, picked by a hash of the id, if given."""
+    chosen = labels.filter(learn & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    if most is None:
+        chosen = broadcast_if_small(chosen, 2_000_000)
+    else:
+        chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.select("doc_id", "text").join(chosen, "doc_id")
 
 
 def label_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelframe.llm import (contamination, fingerprints, language, language_model, mixture, near_duplicates, personal_data, quality,
                            repeated_passages, toxicity)
@@ -236,6 +237,21 @@ def test_quality_and_toxicity_on_held_out_texts(spark, docs, empty):
         assert scores.count() == docs.count()
 
 
+def test_quality_is_learned_from_every_label(spark, monkeypatch):
+    # Made-up examples: bad texts shout.
+    rng = random.Random(9)
+    rows = [(i, " ".join("".join(rng.choices("aeiounrst", k=5)) for _ in range(20)), i % 3 > 0) for i in range(1200)]
+    docs = spark.createDataFrame([(i, t if good else t.upper()) for i, t, good in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(good)) for i, _, good in rows], "doc_id long, quality int")
+    examples = T.labelled_examples(docs, labels, "quality", F.lit(True))
+    assert examples.count() == len(rows)
+    sizes, average = [], np.average
+    monkeypatch.setattr(np, "average", lambda x, axis=None, weights=None: sizes.append(weights) or average(x, axis, weights))
+    model = quality.learn_quality(examples, part_examples=300)
+    assert len(sizes[0]) == 4 and sum(sizes[0]) == len(rows)
+    assert all((r.quality_score >= quality.THRESHOLD) == (r.doc_id % 3 > 0) for r in quality.score_quality(docs, model).collect())
+
+
 def test_nearest_examples_are_exact(spark):
     """Block bounds skip no neighbour, and texts without a telling word find theirs over all words."""
     # Made-up examples: every fifth is toxic and holds "grumpf"; all share frequent words.
