@@ -48,52 +48,57 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels.select("id", "label")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-6, check_every: int = 5) -> DataFrame:
+def _laid_out(df: DataFrame, key: str) -> DataFrame:
+    """``df`` checkpointed in hash partitions of ``key``, so that joins on it do not move its rows again.
+
+    Spark remembers the layout only of plans that it does not adapt while they run.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return cut_lineage(df.repartition(int(conf.get("spark.sql.shuffle.partitions")), key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Weighted PageRank with the mass of edgeless nodes spread evenly.
 
     p(v) = (1 - d)/N + d * (sum_u p(u) w(u,v) / W(u) + D/N), where W(u) is
     u's total edge weight and D the total rank of nodes without edges.
-    ``edges`` has src, dst, w in both directions.
-
-    Edgeless nodes receive no inflow, so D follows a scalar recurrence that
-    the driver tracks without touching the data.  Every ``check_every``
-    iterations the ranks are checkpointed and the largest relative change of
-    any node since the previous check is measured; iteration stops below
-    ``tolerance``.  The remaining error is then at most about
-    tolerance / (1 - damping**check_every), about 2e-6 relative by default.
+    ``edges`` has src, dst, w in both directions, with the same weight.
+
+    Edgeless nodes receive no inflow, so their rank, and with it D, has a
+    closed form.  The others are found by Chebyshev's iteration, which in
+    such a symmetric graph needs about a third of the rounds of plain
+    repetition.  Nodes go by number in the rounds, and only their ranks and
+    inflows move.  Rounds end when no rank changes by ``tolerance`` or more, relatively.
     """
-    n = nodes.count()
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("wsum"))
+    named = cut_lineage(nodes.join(out_w.withColumnRenamed("src", "id"), "id", "left")
+                        .select("id", F.monotonically_increasing_id().alias("no"), "wsum"))
+    n, linked, weight = named.agg(F.count(F.lit(1)), F.count("wsum"), F.sum("wsum")).first()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("pagerank"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("wsum"))
-    # Hash-partitioned by src and checkpointed with that layout, so the
-    # per-iteration join with the ranks does not move the edges again.
-    share = cut_lineage(edges.join(out_w, "src")
-                        .select("src", "dst", (F.col("w") / F.col("wsum")).alias("f"))
-                        .repartition("src"))
-    flags = cut_lineage(nodes.join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("linked")), "id", "left")
-                        .select("id", F.coalesce("linked", F.lit(False)).alias("linked")))
-    edgeless = flags.filter(~F.col("linked")).count()
-    rank = flags.select("id", F.lit(1.0 / n).alias("p"))
-    dangling = edgeless / n
-    base = (1.0 - damping) / n
-    checked = None
+    # The rank of an edgeless node is also what every node has before any inflow.
+    least = (1.0 - damping) / (n - damping * (n - linked))
+    share = cut_lineage(edges.join(named.select(F.col("id").alias("src"), F.col("no").alias("a"), "wsum"), "src")
+                        .join(named.select(F.col("id").alias("dst"), F.col("no").alias("b")), "dst")
+                        .select("a", "b", (F.col("w") / F.col("wsum")).alias("f")))
+    share = _laid_out(share, "a")
+    # A walk without jumps is at each node in proportion to its weight: a close first guess.
+    left = 1.0 - least * (n - linked)
+    rank = named.filter("wsum IS NOT NULL").select("no", (F.col("wsum") * F.lit(left / (weight or 1))).alias("p"), F.lit(0.0).alias("before"))
+    omega = 1.0
     for i in itertools.count(1):
-        # The previous ranks appear once in the plan (through the inflow), so
-        # a chain of iterations between checkpoints stays linear.
-        inflow = (share.join(rank.withColumnRenamed("id", "src"), "src")
-                  .groupBy("dst").agg(F.sum(F.col("p") * F.col("f")).alias("s")))
-        rank = (flags.join(inflow.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", (F.lit(base) + F.lit(damping) * (F.coalesce("s", F.lit(0.0))
-                                                                + F.lit(dangling / n))).alias("p")))
-        dangling = edgeless * (base + damping * dangling / n)
-        if i % check_every == 0:
-            rank = cut_lineage(rank)
-            if checked is not None:
-                delta = (rank.join(checked.withColumnRenamed("p", "old"), "id")
-                         .agg(F.max(F.abs(F.col("p") - F.col("old")) / F.col("p"))).first()[0])
-                if delta is not None and delta < tolerance:
-                    break
-            checked = rank
-    return rank.select("id", F.col("p").alias("pagerank"))
+        inflow = (share.join(rank.select(F.col("no").alias("a"), "p"), "a")
+                  .groupBy("b").agg(F.sum(F.col("p") * F.col("f")).alias("s")).withColumnRenamed("b", "no"))
+        step = F.lit(least) + F.lit(damping) * F.coalesce("s", F.lit(0.0)) - F.col("before")
+        rank = cut_lineage(rank.join(inflow, "no", "left")
+                           .select("no", (F.lit(omega) * step + F.col("before")).alias("p"), F.col("p").alias("before")))
+        omega = 1 / (1 - damping ** 2 * omega / (2 if i == 1 else 4))
+        change = rank.agg(F.max(F.abs(F.col("p") - F.col("before")) / F.abs("p"))).first()[0]
+        if change is None or change < tolerance:
+            break
+    return named.join(rank, "no", "left").select("id", F.coalesce("p", F.lit(least)).alias("pagerank"))

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows
 
 from reelframe.operators import catalogue as CAT
+from reelframe.operators import graph as G
 from reelframe.plans import catalogue as P
 
 SQL_CHECKS = [
@@ -87,3 +88,21 @@ def test_actor_pagerank_power_iteration(spark, tables_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for a in nodes:
         assert got[a] == pytest.approx(p[idx[a]], rel=1e-4)
+
+
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    """A path, a star and a node without edges against the linear equations; every round writes the ranks once."""
+    pairs = [(i, i + 1, 1 + i % 3) for i in range(40)] + [(50, i, 2) for i in range(51, 70)]
+    names = sorted({x for a, b, _ in pairs for x in (a, b)} | {99})
+    w = np.zeros((len(names), len(names)))
+    for a, b, f in pairs:
+        w[names.index(a), names.index(b)] = w[names.index(b), names.index(a)] = f
+    out, n = w.sum(axis=1), len(names)
+    flow = np.where(out[:, None] > 0, w / np.maximum(out, 1)[:, None], 1 / n).T
+    expected = np.linalg.solve(np.eye(n) - 0.85 * flow, np.full(n, 0.15 / n))
+    writes, cut = [], G.cut_lineage
+    monkeypatch.setattr(G, "cut_lineage", lambda df: writes.append(1) or cut(df))
+    edges = G.undirected(spark.createDataFrame(pairs, "actor_a long, actor_b long, films long"), weight="films")
+    got = {r.id: r.pagerank for r in G.pagerank(spark.createDataFrame([(x,) for x in names], "id long"), edges).collect()}
+    assert [got[x] for x in names] == pytest.approx(expected, rel=1e-5)
+    assert len(writes) <= 35
