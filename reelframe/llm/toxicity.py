@@ -2,11 +2,12 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors: over the words
 that tell toxic examples from others, or over all words if a text has no
-telling one.  Examples lie in an inverted index whose postings are cut into
-blocks of examples.  Each block knows its largest weight per word, which
-bounds the cosine of all its examples, so that blocks without near enough
-examples are skipped.  Neighbours vote with their cosines, and the vote is
-calibrated on the examples themselves, each scored without itself.
+telling one.  Examples lie in an inverted index, where words that very many
+examples have come last.  Each block of examples knows its largest weight per
+such word, which bounds what these words can add to the cosines of its
+examples, so that examples that stay too far away are skipped.  Neighbours vote
+with their cosines, and the vote is calibrated on the examples themselves, each
+scored without itself.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from reelframe.llm import text as T
 # At most so many labelled texts are learned from.
 MOST_EXAMPLES = 20_000
 NEIGHBOURS = 15
-BLOCK = 2048
+BLOCK = 64
+# Words that more than this share of the examples have are frequent.
+FREQUENT = 0.25
 THRESHOLD = 0.3
 # A word is telling if chance alone would make it this toxic in fewer than exp(-8) of all words (a Chernoff bound).
 LEAST_SURPRISE = 8.0
@@ -41,13 +44,6 @@ def word_counts(hashes: np.ndarray, owner: np.ndarray, vocabulary: np.ndarray) -
     return cells // size, cells % size, times
 
 
-def stretches(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions from each start to before its end, and the number of the stretch that each is in."""
-    sizes = ends - starts
-    which = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(which)) + (starts - np.cumsum(sizes) + sizes)[which], which
-
-
 class Neighbours:
     """Block-max inverted index over the unit TF-IDF vectors of examples.
 
@@ -57,30 +53,29 @@ class Neighbours:
 
     def __init__(self, vocabulary: np.ndarray, ids: np.ndarray, labels: np.ndarray, owner: np.ndarray, word: np.ndarray, times: np.ndarray):
         n, self.vocabulary = len(ids), vocabulary
-        self.idf = np.log((1 + n) / np.maximum(np.bincount(word, minlength=len(vocabulary)), 1)).astype(np.float32)
+        held = np.bincount(word, minlength=len(vocabulary))
+        self.idf = np.log((1 + n) / np.maximum(held, 1)).astype(np.float32)
         weight = np.log1p(times).astype(np.float32) * self.idf[word]
         norm = np.sqrt(np.bincount(owner, weight * weight, minlength=n)).astype(np.float32)
         weight /= np.maximum(norm, 1e-9)[owner]
-        # Examples with the same strongest word share a block, which keeps the bounds tight.
-        strongest, leading = np.zeros(n, np.float32), np.zeros(n, np.int64)
-        np.maximum.at(strongest, owner, weight)
-        top = np.flatnonzero(weight == strongest[owner])
-        leading[owner[top]] = word[top]
-        order = np.lexsort((ids, leading))
-        self.ids, self.labels, number = ids[order], labels[order], np.empty(n, np.int64)
-        number[order] = np.arange(n)
-        place = word * max(n, 1) + number[owner]
-        order = np.argsort(place)
-        place, example = place[order] // max(n, 1), place[order] % max(n, 1)
-        self.example, self.weight = example.astype(np.min_scalar_type(n)), weight[order]
-        # A run holds the postings of one word in one block.
-        self.blocks = -(-n // BLOCK)
-        run = place * max(self.blocks, 1) + example // BLOCK
-        starts = np.flatnonzero(np.diff(run, prepend=-1))
-        self.starts = np.append(starts, len(run)).astype(np.int32)
-        self.block = (run[starts] % max(self.blocks, 1)).astype(np.min_scalar_type(self.blocks))
-        self.highest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0, np.float32)
-        self.runs = np.searchsorted(run[starts] // max(self.blocks, 1), np.arange(len(vocabulary) + 1)).astype(np.int32)
+        frequent = held > n * FREQUENT
+        # Examples on which frequent words weigh about the same share a block, which keeps the bounds tight.
+        order = np.lexsort((ids, np.bincount(owner, weight * weight * frequent[word], minlength=n)))
+        # The members of a block are ``blocks`` numbers apart, so that numpy compares whole rows of blocks at a time.
+        self.blocks, number = -(-n // BLOCK), np.empty(n, np.int64)
+        number[order] = np.arange(n) % BLOCK * self.blocks + np.arange(n) // BLOCK
+        self.ids, self.labels = np.full(self.blocks * BLOCK, -1, np.int64), np.zeros(self.blocks * BLOCK)
+        self.ids[number], self.labels[number] = ids, labels
+        # Frequent words have a column of weights each, and their largest weight in each block; the others have postings.
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
+        self.columns = np.zeros((self.blocks * BLOCK, int(frequent.sum())), np.float32)
+        often = frequent[word]
+        self.columns[number[owner[often]], self.column[word[often]]] = weight[often]
+        self.highest = self.columns.reshape(BLOCK, self.blocks, self.columns.shape[1]).max(axis=0)
+        word, example, weight = word[~often], number[owner[~often]], weight[~often]
+        order = np.argsort(word * len(self.ids) + example)
+        self.example, self.weight = example[order].astype(np.min_scalar_type(len(self.ids))), weight[order]
+        self.starts = np.append(0, np.cumsum(np.where(frequent, 0, held)))
 
     @classmethod
     def of(cls, attributes: dict) -> Neighbours:
@@ -91,27 +86,36 @@ class Neighbours:
 
     def nearest(self, words: np.ndarray, times: np.ndarray, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(cosines, example numbers) of the examples nearest to a text, descending, equal ones by id; never the id ``without``."""
+        if not self.blocks:
+            return np.zeros(0), np.zeros(0, np.int64)
         weights = np.log1p(times) * self.idf[words]
         weights /= max(np.linalg.norm(weights), 1e-9)
-        runs, which = stretches(self.runs[words], self.runs[words + 1])
-        if not len(runs):
-            return np.zeros(0), np.zeros(0, np.int64)
-        weights, block = weights[which], self.block[runs]
-        bounds = np.bincount(block, self.highest[runs] * weights, minlength=self.blocks)
-        cosines = np.zeros(len(self.ids))
-        # The most promising block shows how near neighbours are; of the others, only those that may hold nearer ones are read.
-        first = chosen = np.arange(self.blocks) == bounds.argmax()
-        for _ in range(2):
-            read = chosen[block]
-            at, of = stretches(self.starts[runs[read]], self.starts[runs[read] + 1])
-            cosines += np.bincount(self.example[at], self.weight[at] * weights[read][of], minlength=len(cosines))
-            if without is not None:
-                cosines[self.ids == without] = 0
-            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
-            chosen = ~first & (bounds * 1.0001 >= least)
-        near = np.flatnonzero((cosines >= least) & (cosines > 0))
-        near = near[np.lexsort((self.ids[near], -cosines[near]))][:NEIGHBOURS]
-        return cosines[near], near
+        column = self.column[words]
+        often, rare = column >= 0, words[column < 0]
+        starts, ends = self.starts[rare], self.starts[rare + 1]
+        stretches = [slice(*ends) for ends in zip(starts.tolist(), ends.tolist())] or [slice(0, 0)]
+        cosines = np.bincount(np.concatenate([self.example[s] for s in stretches]),
+                              np.concatenate([self.weight[s] for s in stretches]) * np.repeat(weights[~often], ends - starts),
+                              minlength=self.blocks * BLOCK).astype(float, copy=False)
+        if without is not None:
+            cosines[self.ids == without] = -np.inf
+        # So near are the nearest without their frequent words; these matter only where they may lift an example that far.
+        blocks = cosines.reshape(BLOCK, self.blocks)
+        least = _least(cosines[cosines >= _least(blocks.max(axis=0))])
+        column, weights = column[often], weights[often]
+        near = np.flatnonzero(blocks >= least - self.highest[:, column] @ weights - 1e-6)
+        cosines = cosines[near]
+        if len(column):
+            cosines += (self.columns[near][:, column] * weights).sum(axis=1)
+        kept = (cosines > 0) & (cosines >= _least(cosines))
+        near, cosines = near[kept], cosines[kept]
+        order = np.lexsort((self.ids[near], -cosines))[:NEIGHBOURS]
+        return cosines[order], near[order]
+
+
+def _least(values: np.ndarray) -> float:
+    """The least of the ``NEIGHBOURS`` largest values; 0 if there are fewer or it is negative."""
+    return max(np.partition(values, -NEIGHBOURS)[-NEIGHBOURS], 0.0) if len(values) >= NEIGHBOURS else 0.0
 
 
 class ToxicityModel:

@@ -282,6 +282,26 @@ def test_nearest_examples_are_exact(spark):
     assert got[3].toxicity_evidence == got[4].toxicity_evidence == [] and got[3].toxicity == got[4].toxicity < toxicity.THRESHOLD
 
 
+def test_frequent_words_are_compared_for_near_examples_only():
+    # 20,000 examples hold about half of 40 frequent words each, and up to three of 100 rarer ones.
+    rng, n = np.random.default_rng(3), 20_000
+    times = np.zeros((n, 140), np.int64)
+    times[:, :40] = rng.integers(0, 2, (n, 40)) * rng.integers(1, 4, (n, 40))
+    times[np.repeat(np.arange(n), 3), rng.integers(40, 140, 3 * n)] = 2
+    owner, word = np.nonzero(times)
+    index = toxicity.Neighbours(np.arange(140, dtype=np.uint64), np.arange(n), np.zeros(n), owner, word, times[owner, word])
+    idf = np.log((1 + n) / (times > 0).sum(axis=0))
+    vectors = np.log1p(times) * idf
+    expected = np.sort(vectors @ vectors[7] / np.linalg.norm(vectors, axis=1) / np.linalg.norm(vectors[7]))[::-1][:toxicity.NEIGHBOURS]
+    words = np.flatnonzero(times[7])
+    tracemalloc.start()
+    cosines, near = index.nearest(words, times[7][words])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(cosines, expected, atol=1e-5) and index.ids[near[0]] == 7
+    assert peak < 2 << 20
+
+
 def test_language_model(spark, docs, empty):
     from pyspark.sql import functions as F
 
