@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir, norm_rows
 
 from reelframe.operators import catalogue as CAT
+from reelframe.operators import similar as SIM
 from reelframe.operators.similar import PLACEHOLDERS, similar_films
 from reelframe.plans import catalogue as P
 from reelframe.plans.reports import clean_table
@@ -39,6 +40,22 @@ def test_similar_films_brute_force(spark, tables_dir, common_from):
     assert total >= (1 - 1e-9 if common_from == 200 else 0.95) * best
 
 
+@pytest.mark.parametrize("common_from", [20, 200])
+def test_only_the_best_partners_of_a_tag_travel(spark, common_from):
+    """150 films that share an actor are 22,350 pairs; ten partners for each film and tag are enough."""
+    rows = [(f"film{i:03}", ["Drama"] * (i % 2), ["An", f"actor {i % 7}"], f"director {i % 30}") for i in range(150)]
+    films = spark.createDataFrame(rows, "link string, Genres array<string>, Actors array<string>, Director string")
+    tags = SIM.film_tags(films).selectExpr("xxhash64(link) AS id", "size", "tags", "explode(tags) AS tag")
+    sets = tags.groupBy("id", "size").agg({"tag": "collect_set"}).toDF("id", "size", "common").selectExpr("id", "size", "sort_array(common) AS common")
+    for found in (SIM._sharing_rare(tags, 10), SIM._sharing_common(sets, 10)):
+        assert {len(r.best) for r in found.collect() if r.best} <= set(range(1, 11)) and found.count() <= tags.count()
+    own, got = tag_sets(films.collect()), {}
+    for r in similar_films(films, common_from=common_from).collect():
+        got.setdefault(r.link, []).append((-r.similarity, r.similar_link))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        k: sorted((-len(t & o) / len(t | o), other) for other, o in own.items() if other != k and t & o)[:10] for k, t in own.items()}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_best_known_brute_force(spark, scale):
     raw = spark.read.parquet(f"{data_dir(scale)}/film_records.parquet")
