incremental_raw_ingest: pick first copies for a block of places at once

Symptom: incremental_raw_ingest took 14,969 CPU seconds per GB of landed JSON, 95% of it in Python workers.
Evidence: the stateful step called pandas once per film object (39,835 times for 39,835 rows out); per GB, Python took 14,203 s, the JVM 695 s and GC 47 s.
Fix: 256 neighbouring places of a file share one call and one state row, which lists the places taken; copies are reduced chunk by chunk, so a place with very many copies is not gathered in memory. A checkpoint of the old version can't be resumed, as its state has another key. Files that hold a single object gain nothing from this (not measured).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2687 -> 331 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 68 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12746 -> 823 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.60 GB, longest task 278 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2049 -> 331 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 48 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,6 +6,9 @@ item_index) is cleaned and appended to the clean folder.  Which keys were taken
 is kept in the query's state, so a batch costs the same however much was
 ingested before, and both folders are written by Spark's file sink: a stop and
 a restart lose and repeat no row.
+
+The objects of a file land together, so neighbouring ones share a row of the
+state and are looked at in one call of Python.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
@@ -26,17 +30,30 @@ KEYS = ["doc_id", "file_name", "item_index", "landed_at"]
 INGEST_COLUMNS = [*KEYS, *CLEAN_COLUMNS]
 
 
-def _first_copy(key: tuple, copies: Iterator[pd.DataFrame], taken: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest landed copy (then the smaller doc_id) of a key that was never seen before."""
-    if not taken.exists:
-        taken.update((True,))
-        yield pd.concat(copies).sort_values(["landed_at", "doc_id"]).head(1)
+# Places of a file that share a row of the state; that row lists at most as many numbers.
+BLOCK_PLACES = 256
+
+
+def _first_copies(key: tuple, chunks: Iterator[pd.DataFrame], taken: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest landed copy (then the smaller doc_id) of every place of a block that was never seen before."""
+    def places(rows: pd.DataFrame) -> pd.Series:
+        return rows["item_index"].fillna(-1).astype("int64")  # rows without a place have a block of their own
+
+    seen = list(taken.get[0]) if taken.exists else []
+    first = None
+    for chunk in chunks:
+        new = chunk[~places(chunk).isin(seen)]
+        first = pd.concat([first, new]).sort_values(["landed_at", "doc_id"]).drop_duplicates("item_index")
+    if len(first):
+        taken.update((seen + places(first).tolist(),))
+        yield first
 
 
 def ingested_stream(landed: DataFrame) -> DataFrame:
     """Clean rows of newly landed film objects, each (file_name, item_index) once."""
-    raw = RJ.parse_landed(landed).filter("p.valid").select(*KEYS, *RJ.fields_from_parsed())
-    first = raw.groupBy("file_name", "item_index").applyInPandasWithState(_first_copy, raw.schema, "taken boolean", "append", "NoTimeout")
+    raw = (RJ.parse_landed(landed).filter("p.valid").select(*KEYS, *RJ.fields_from_parsed())
+           .withColumn("block", F.floor(F.col("item_index") / BLOCK_PLACES)))
+    first = raw.groupBy("file_name", "block").applyInPandasWithState(_first_copies, raw.schema, "taken array<bigint>", "append", "NoTimeout")
     return clean_films(first, keep=KEYS).select(*INGEST_COLUMNS)
 
 

@@ -119,6 +119,29 @@ def test_raw_ingest_stream_with_restart(spark, tables_dir, run_dir):
         sorted(norm_rows(exp.select(*cols).collect()), key=repr)
 
 
+def test_raw_ingest_takes_each_place_once(spark, run_dir):
+    """Copies within a batch and across batches, rows without a file or a place, and one state row for many places."""
+    # Made-up landed rows for the test: (doc_id, file_name, item_index, body, landed_at).
+    day = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    film = '{"name": "Made up"}'
+    first = [(10 + i, "a.json", i, film, day[2]) for i in range(200)]
+    first += [(1, "a.json", 7, film, day[1]), (2, "a.json", 8, film, day[3]), (4, "a.json", 100_000, film, day[2]), (3, "a.json", 100_000, film, day[2]),
+              (5, "a.json", -1, film, day[2]), (6, "a.json", None, film, day[3]), (7, "a.json", None, film, day[2]), (8, None, 7, film, day[2]),
+              (9, "a.json", 300, "[]", day[1])]
+    second = [(301, "a.json", 7, film, day[0]), (302, "a.json", None, film, day[0]), (303, None, 7, film, day[0]), (304, "a.json", 300, film, day[4]),
+              (305, "a.json", 200, film, day[4]), (306, "a.json", 200, film, day[3])]
+    schema = "doc_id long, file_name string, item_index int, body string, landed_at timestamp"
+    out = f"{run_dir}/out"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run_dir}/landing/{i}")
+        clean, quarantine = RI.start_raw_ingest(FS.landing_stream(spark, f"{run_dir}/landing/*/*.parquet", spark.createDataFrame([], schema).schema), out)
+        FS.await_all(clean, quarantine)
+    taken = [10 + i for i in range(200) if i != 7] + [1, 3, 5, 7, 8, 304, 306]
+    assert sorted(r.doc_id for r in spark.read.parquet(f"{out}/clean").collect()) == sorted(taken)
+    assert [r.doc_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [9]
+    assert clean.lastProgress["stateOperators"][0]["numRowsTotal"] < 10
+
+
 def test_live_catalogue_in_any_order(spark, run_dir):
     """Pages land as detail pages first, then listing pages, then all of them again."""
     pages = {n: spark.read.parquet(f"{data_dir('sf0.001')}/{n}.parquet") for n in ("listing_pages", "detail_pages")}
