@@ -1,7 +1,8 @@
 """The current film catalogue, kept up to date while the crawler is still fetching.
 
-Listing and detail pages arrive as two streams, in any order.  What a batch holds
-about a film link is merged into a table of what was seen: per crawl the newest
+Listing and detail pages arrive as two streams, in any order.  Their markup is
+parsed once, in the stream, and only what it held is kept for a batch.  What a batch
+holds about a film link is merged into a table of what was seen: per crawl the newest
 listing header and the newest detail page.  The catalogue's rows for those
 links are then made anew from that table.  Both steps are maxima, so the
 order of arrival, the split into batches and a batch that runs twice do not change
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelframe.operators import extraction as X
 from reelframe.operators.clean import TRACKED_COLUMNS, clean_films
-from reelframe.operators.records import rejected_pages, tagged_pages
+from reelframe.operators.records import rejected_pages
 from reelframe.sources import outputs
 from reelframe.streaming.film_stream import append_to, start
 
@@ -29,14 +30,22 @@ def _newest(seen: DataFrame) -> DataFrame:
     return seen.groupBy("link", "crawl_id").agg(F.max("header").alias("header"), F.max("detail").alias("detail"))
 
 
-def seen_on_pages(listing: DataFrame, detail: DataFrame) -> DataFrame:
+def page_contents(listing: DataFrame, detail: DataFrame) -> DataFrame:
+    """What pages hold, without their markup: rows of listing pages (``listed``), film headers (``header_index``) and detail pages (``detail``)."""
+    listed = listing.select(F.col("page_id").alias("listing_page_id"), F.struct("fetched_at").alias("listed"))
+    parts = X.detail_parts(detail).withColumn("pairs", X.field_pairs(F.col("rows")))
+    details = parts.select(F.col("url").alias("link"), "crawl_id", F.struct(*_DETAIL).alias("detail"))
+    return (listed.unionByName(X.listing_headers(listing), allowMissingColumns=True)
+            .unionByName(details, allowMissingColumns=True))
+
+
+def seen_on_pages(contents: DataFrame) -> DataFrame:
     """(link, crawl_id, header, detail): the newest header and detail page of every link, null where these pages have none."""
-    fetched = listing.select(F.col("page_id").alias("listing_page_id"), "fetched_at")
-    headers = (X.listing_headers(listing).join(fetched, "listing_page_id")
+    fetched = contents.filter("listed IS NOT NULL").select("listing_page_id", "listed.fetched_at")
+    headers = (contents.filter("header_index IS NOT NULL").join(fetched, "listing_page_id")
                .withColumns({"kind": X.listing_kind(F.col("url")), "page_id": F.col("listing_page_id")})
                .select("link", "crawl_id", F.struct(*_HEADER).alias("header")))
-    parts = X.detail_parts(detail).withColumn("pairs", X.field_pairs(F.col("rows")))
-    details = parts.select(F.col("url").alias("link"), "crawl_id", F.struct(*_DETAIL).alias("detail"))
+    details = contents.filter("detail IS NOT NULL").select("link", "crawl_id", "detail")
     return _newest(headers.unionByName(details, allowMissingColumns=True))
 
 
@@ -50,21 +59,24 @@ def _films(seen: DataFrame) -> DataFrame:
     return clean_films(raw, keep=("of_link", "crawl_id", "fetched_at")).withColumnRenamed("of_link", "link").select(*LIVE_COLUMNS)
 
 
-def merge_pages(pages: DataFrame, prefix: str, buckets: int = 16) -> None:
-    """Merge a batch of tagged pages into the tables ``seen`` and ``films`` behind ``prefix``."""
-    new = seen_on_pages(*(pages.filter(F.col("page_kind") == kind) for kind in ("listing", "detail"))).persist()
+def merge_pages(contents: DataFrame, prefix: str, buckets: int = 16) -> None:
+    """Merge what a batch of pages holds into the tables ``seen`` and ``films`` behind ``prefix``."""
+    contents = contents.persist()
+    new = seen_on_pages(contents).persist()
     try:
+        contents.count()  # Otherwise the stages that read it start together, and each may parse the pages.
         seen = outputs.merge(new, f"{prefix}seen", "link", lambda old, _: new if old is None else _newest(old.unionByName(new)), buckets)
         outputs.merge(new, f"{prefix}films", "link", lambda _, touched: _films(seen.filter(touched)), buckets)
     finally:
         new.unpersist()
+        contents.unpersist()
 
 
 def start_live_catalogue(listing: DataFrame, detail: DataFrame, prefix: str, output_dir: str,
                          available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Two queries: the catalogue table (``films`` behind ``prefix``), and skipped pages (output_dir/skipped)."""
     base = output_dir.rstrip("/")
-    films = tagged_pages(listing, detail, "fetched_at", "html").writeStream.foreachBatch(lambda df, _: merge_pages(df, prefix))
+    films = page_contents(listing, detail).writeStream.foreachBatch(lambda df, _: merge_pages(df, prefix))
     return (start(films, f"{base}/_checkpoint_films", available_now),
             start(append_to(rejected_pages(listing, detail), f"{base}/skipped"), f"{base}/_checkpoint_skipped", available_now))
 

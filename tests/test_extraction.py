@@ -47,6 +47,11 @@ def test_fragment_fields(spark, inner, expected):
     assert got == expected
 
 
+def test_field_pairs_walk_the_rows_once(spark):
+    """Spark evaluates an expression as often as it is named."""
+    assert str(X.field_pairs(F.col("info_rows"))).count("info_rows") == 1
+
+
 def test_listing_fragments():
     html = ('<h4 class="title big"><a href="/p/1"> A &amp; B </a></h4>'
             '<h4 class="subtitle"><a href="/p/2">X</a></h4>'

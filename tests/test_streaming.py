@@ -149,7 +149,10 @@ def test_live_catalogue_in_any_order(spark, run_dir):
         for name, table in pages.items():
             (table if name in landed else table.limit(0)).write.parquet(f"{run_dir}/{name}/{i}")
         streams = [FS.landing_stream(spark, f"{run_dir}/{n}/*/*.parquet", t.schema, files_per_trigger=None) for n, t in pages.items()]
-        FS.await_all(*SS.start_live_catalogue(*streams, "live_test_", f"{run_dir}/out"))
+        films, skipped = SS.start_live_catalogue(*streams, "live_test_", f"{run_dir}/out")
+        FS.await_all(films, skipped)
+    # The markup of the last batch, which holds every page, was read once.
+    assert films.lastProgress["sources"][1]["numInputRows"] == pages["detail_pages"].count()
     got = SS.live_catalogue(spark, "live_test_")
 
     films = {(r.listing_page_id, r.header_index): r for r in assemble_raw_films(*pages.values()).collect()}
@@ -170,3 +173,21 @@ def test_live_catalogue_in_any_order(spark, run_dir):
     assert sorted(norm_rows(got.collect()), key=repr) == sorted(norm_rows(expected), key=repr) and expected
     rejected = sum(t.filter("status_code IS NULL OR status_code <> 200").count() for t in pages.values())
     assert spark.read.parquet(f"{run_dir}/out/skipped").count() == 2 * rejected
+
+
+def test_live_catalogue_with_repeated_pages(spark, run_dir):
+    """A page id that comes twice counts with its latest fetch; a page without markup or id and a failed fetch hold nothing."""
+    # Made-up pages for the test.
+    day = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    heading = '<h4 class="title"><a href="/f">{}</a></h4>'
+    listing = [(1, 1, "/phim-le", day[0], 200, heading.format("Old")), (1, 1, "/phim-le", day[3], 500, None),
+               (2, 1, "/phim-bo", day[2], 200, heading.format("Newer page")), (None, 1, "/phim-bo", day[4], 200, heading.format("No id")),
+               (3, 1, "/phim-bo", day[4], 200, None)]
+    detail = [(7, 1, "/f", day[0], 200, '<div class="info-block"><h6>Số tập: 4</h6><h6>Số tập: 5</h6></div>'), (8, 1, "/f", day[4], 500, None)]
+    schema = "page_id long, crawl_id long, url string, fetched_at timestamp, status_code int, html string"
+    for name, rows in (("listing", listing), ("detail", detail)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{run_dir}/{name}/0")
+    streams = [FS.landing_stream(spark, f"{run_dir}/{n}/*/*.parquet", spark.createDataFrame([], schema).schema, files_per_trigger=None)
+               for n in ("listing", "detail")]
+    FS.await_all(*SS.start_live_catalogue(*streams, "live_repeats_", f"{run_dir}/out"))
+    assert [(r.link, r.FilmName, r.IsMovies, r.EpisodeCount) for r in SS.live_catalogue(spark, "live_repeats_").collect()] == [("/f", "Old", 0, 5)]
