@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import math
 
+import pandas as pd
 import pytest
 from conftest import assert_same_rows, data_dir, norm_rows
 from pyspark.sql import functions as F
 
-from reelframe.functions.jsontext import parse_object
+from reelframe.functions.jsontext import parse_json_object, parse_object
 from reelframe.operators import reports as R
 from reelframe.plans import batch_job as B
 from reelframe.plans import io as IO
@@ -38,6 +39,16 @@ def test_parse_object_rules():
         assert not parse_object(bad)["valid"], bad
 
 
+def test_bodies_share_a_decoder(monkeypatch):
+    made, decoder = [], json.JSONDecoder
+    monkeypatch.setattr(json, "JSONDecoder", lambda **options: made.append(options) or decoder(**options))
+    # Made-up bodies for the test: broken ones must not disturb those after them.
+    bodies = ['{"a": "x"}', '{"a": [1', None, "\ufeff{}", "[" * 100_000, "", '{"a": "y", "b": NaN}', ' {"b": {"a": 1.0}} ']
+    parsed = parse_json_object.func(pd.Series(bodies))
+    assert parsed["valid"].tolist() == [True, *[False] * 6, True] and parsed["vals"].iloc[-1] == ['{"a":1.0}']
+    assert len(made) == 1
+
+
 def test_quarantine_matches_sql(spark, duck, tables_dir):
     assert_same_rows(IO.json_quarantine(spark, tables_dir), duck, RJ.JSON_QUARANTINE_SQL)
 
